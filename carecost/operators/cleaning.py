@@ -42,17 +42,20 @@ def with_patient_payment(df: DataFrame) -> DataFrame:
     return df.withColumn(PATIENT, F.col(ALLOWED) - F.col(PAYMENT))
 
 
-def typed_services(raw: DataFrame, keep_order_column: str | None = SRC_LINE) -> DataFrame:
+def typed_services(raw: DataFrame, keep_order_column: str | None = SRC_LINE,
+                   carry: dict[str, str] | None = None) -> DataFrame:
     """The thirteen loaded columns chosen by name, typed, with missing-value tokens as null.
 
     Text equal to a missing-value token (exact match) becomes null; everything else stays as
     typed, ZIPs included. Numeric columns read as text are cast with ``try_cast``. The patient
-    payment is added. ``keep_order_column`` (file order) is carried in front when present.
+    payment is added. ``keep_order_column`` (file order) is carried in front when present;
+    ``carry`` maps further output names to source columns copied untouched.
     """
     cols = []
     if keep_order_column and keep_order_column in raw.columns:
         cols.append(F.col(keep_order_column).cast("long").alias(keep_order_column))
     cols += [_typed(raw, name, t) for name, t in LOADED_TYPES.items()]
+    cols += [F.col(src).alias(out) for out, src in (carry or {}).items()]
     return with_patient_payment(raw.select(*cols))
 
 
@@ -117,9 +120,9 @@ def reject_reasons(raw: DataFrame, code_list: DataFrame) -> DataFrame:
     Order of checks: ``missing``, ``placeholder_zip``, ``listed_code``. The code-list check
     is a left join against the distinct listed codes (a few dozen rows, broadcast by size).
     """
-    typed = typed_services(raw)
-    listed = listed_codes(code_list).withColumn("_listed", F.lit(True))
-    flagged = typed.join(listed, on=CODE, how="left")
+    typed = typed_services(raw, carry={"raw_zip": ZIP, "_raw_code": CODE})
+    listed = listed_codes(code_list).select(F.col(CODE).alias("_raw_code"), F.lit(True).alias("_listed"))
+    flagged = typed.join(listed, on="_raw_code", how="left")
     reason = (
         F.when(~_nan_free(typed, LOADED_COLUMNS), F.lit("missing"))
         .when(clean_zip(ZIP).isin(list(PLACEHOLDER_ZIPS)), F.lit("placeholder_zip"))
@@ -132,8 +135,7 @@ def cleaning_rejects(raw: DataFrame, code_list: DataFrame) -> DataFrame:
     """Rows the load drops, each with its first failing reason."""
     flagged = reject_reasons(raw, code_list)
     return flagged.where(F.col("reason").isNotNull()).select(
-        SRC_LINE, "reason", "Rndrng_NPI", F.col(ZIP).alias("raw_zip"), CODE
-    )
+        SRC_LINE, "reason", "Rndrng_NPI", "raw_zip", F.col("_raw_code").alias(CODE))
 
 
 __all__ = [

@@ -44,7 +44,7 @@ def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | Non
     src = Inputs(spark, base_dir)
     flagged = cleaning.reject_reasons(src.services, src.code_list)
     rejects = flagged.where(F.col("reason").isNotNull()).select(
-        "src_line", "reason", "Rndrng_NPI", F.col("Rndrng_Prvdr_Zip5").alias("raw_zip"), "HCPCS_Cd")
+        "src_line", "reason", "Rndrng_NPI", "raw_zip", F.col("_raw_code").alias("HCPCS_Cd"))
     store.replace(rejects, QUARANTINE_TABLE)
     accepted = cleaning.clean_zips(flagged.where(F.col("reason").isNull()).drop("reason"))
     return store.replace(pricing.street_code_stats(accepted), PRICE_TABLE)

@@ -154,3 +154,267 @@ def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` price rows ordered by street, then code (binary order)."""
     return Inputs(spark, base_dir).price_stats.orderBy("Rndrng_Prvdr_St1", CODE).limit(n)
+
+
+# ---------------------------------------------------------------- lookups and requests
+
+
+def popular_request(spark: SparkSession, base_dir: str) -> tuple[str | None, str | None]:
+    """The most requested (ZIP, code) pair among requests with both parts (ties by ZIP, code).
+
+    Used as the default question of the single-lookup queries; one small aggregate whose
+    single result row is fetched.
+    """
+    reqs = lookup.distinct_requests(Inputs(spark, base_dir).requests)
+    top = (reqs.where(F.col("zip").isNotNull() & F.col("code").isNotNull())
+               .groupBy("zip", "code").agg(F.count(F.lit(1)).alias("n"))
+               .orderBy(F.col("n").desc(), "zip", "code").limit(1).collect())
+    return (top[0]["zip"], top[0]["code"]) if top else (None, None)
+
+
+def lookup_price(spark: SparkSession, base_dir: str, zip_code: str | None = None,
+                 code: str | None = None) -> DataFrame:
+    """Answer one price request against the price table.
+
+    Without arguments the most requested (ZIP, code) pair of ``price_requests`` is asked.
+    Use :func:`carecost.operators.lookup.lookup` directly for the no-request default answer.
+    """
+    if zip_code is None and code is None:
+        zip_code, code = popular_request(spark, base_dir)
+    return lookup.lookup(Inputs(spark, base_dir).price_stats, zip_code, code)
+
+
+def lookup_many(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every distinct request of ``price_requests`` against the price table."""
+    src = Inputs(spark, base_dir)
+    return lookup.lookup_many(src.price_stats, src.requests)
+
+
+def unanswered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests with no stored price and the reason."""
+    src = Inputs(spark, base_dir)
+    return lookup.unanswered_requests(src.price_stats, src.requests)
+
+
+def popular_codes_by_zip(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The k most requested codes of every ZIP."""
+    return lookup.popular_codes_by_zip(Inputs(spark, base_dir).requests, k)
+
+
+def late_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests that arrived more than two hours after the end of their clock hour."""
+    return lookup.late_requests(Inputs(spark, base_dir).requests, 2)
+
+
+# ---------------------------------------------------------------- catalog and descriptions
+
+
+def _generated(src: Inputs) -> DataFrame:
+    return generation.generated_descriptions(generation.parse_responses(src.responses))
+
+
+def load_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the catalog's three description columns as ``hcpcs_reference``."""
+    return jobs.load_catalog(spark, base_dir)
+
+
+def codes_in_use(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct codes of the price table."""
+    return catalog.distinct_codes(Inputs(spark, base_dir).price_stats, CODE)
+
+
+def missing_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes in use that the catalog does not describe."""
+    src = Inputs(spark, base_dir)
+    return catalog.missing_codes(src.price_stats, src.catalog)
+
+
+def unused_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog codes no price row uses."""
+    src = Inputs(spark, base_dir)
+    return catalog.unused_codes(src.price_stats, src.catalog)
+
+
+def code_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row count of codes in use, missing from the catalog and described."""
+    src = Inputs(spark, base_dir)
+    return catalog.code_coverage(src.price_stats, src.catalog)
+
+
+def describe_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalog row with its chosen description."""
+    src = Inputs(spark, base_dir)
+    return catalog.describe_catalog(src.catalog, _generated(src))
+
+
+def generated_only(spark: SparkSession, base_dir: str, null_aware: bool = True) -> DataFrame:
+    """Generated descriptions of codes the catalog lacks (SQL NOT IN semantics by default)."""
+    src = Inputs(spark, base_dir)
+    return catalog.generated_only(_generated(src), src.catalog, null_aware)
+
+
+def merge_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The merged code and description table, stored as ``hcpcs_full``."""
+    from carecost.sources.sinks import TableStore
+
+    src = Inputs(spark, base_dir)
+    return TableStore(spark).replace(catalog.merge_descriptions(src.catalog, _generated(src)), jobs.FULL_TABLE)
+
+
+def attach_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Street, code and the description each price row receives (a new table version)."""
+    from carecost.sources.sinks import TableStore
+
+    src = Inputs(spark, base_dir)
+    pairs = catalog.merge_descriptions(src.catalog, _generated(src))
+    described = catalog.attach_descriptions(src.price_stats, pairs)
+    stored = TableStore(spark).replace(described, jobs.DESCRIBED_TABLE)
+    return stored.select("Rndrng_Prvdr_St1", CODE, "HCPCS_Description")
+
+
+def catalog_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes with two or more different merged descriptions."""
+    src = Inputs(spark, base_dir)
+    return catalog.catalog_conflicts(catalog.merge_descriptions(src.catalog, _generated(src)))
+
+
+def enrich_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole description job over the recorded model answers."""
+    return jobs.enrich_descriptions(spark, base_dir)
+
+
+def code_list_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The short code list as a dictionary, the last line of a code winning."""
+    return catalog.code_list_map(Inputs(spark, base_dir).code_list)
+
+
+# ---------------------------------------------------------------- description generation
+
+
+def batch_codes(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
+    """Missing codes cut into sorted batches."""
+    return generation.batch_codes(missing_codes(spark, base_dir), size)
+
+
+def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One model prompt per batch of missing codes."""
+    return generation.build_prompts(batch_codes(spark, base_dir))
+
+
+def repair_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repaired text of the recorded model answers."""
+    return generation.repair_responses(Inputs(spark, base_dir).responses)
+
+
+def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and description pairs of the answers that are one strict JSON object."""
+    return generation.parse_responses(Inputs(spark, base_dir).responses)
+
+
+def parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed calls and unparseable answers."""
+    return generation.parse_failures(Inputs(spark, base_dir).responses)
+
+
+def generated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The generated dictionary, stored as ``hcpcs_generated``."""
+    return jobs.generated_dictionary(spark, base_dir)
+
+
+def export_generated_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the generated dictionary as JSON records and return them read back."""
+    from carecost.sources.sinks import TableStore, write_records
+
+    store = TableStore(spark)
+    path = jobs.export_path(store, "generated_records")
+    write_records(_generated(Inputs(spark, base_dir)), path)
+    return spark.read.schema("HCPCS_Cd string, short_description string").json(path)
+
+
+# ---------------------------------------------------------------- code list text
+
+
+def split_code_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and description of every line with a tab."""
+    return codelines.split_code_lines(Inputs(spark, base_dir).code_lines)
+
+
+def export_description_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the raw descriptions one per line in file order; return line numbers and texts."""
+    from carecost.sources.sinks import TableStore, write_lines
+
+    split = codelines.split_code_lines(Inputs(spark, base_dir).code_lines)
+    write_lines(split, "description", jobs.export_path(TableStore(spark), "description_lines"), "line_no")
+    return split.select("line_no", "description")
+
+
+def expand_abbreviations(spark: SparkSession, base_dir: str, leading_space: bool = True,
+                         ignore_case: bool = False) -> DataFrame:
+    """Each split line with its description's abbreviations expanded."""
+    src = Inputs(spark, base_dir)
+    return codelines.expand_descriptions(codelines.split_code_lines(src.code_lines),
+                                         dictionary_map(src.abbreviations), leading_space, ignore_case)
+
+
+def build_code_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole text job; returns one expanded description per code."""
+    return jobs.build_code_mapping(spark, base_dir)
+
+
+def unknown_abbreviations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Description words the dictionary does not cover, with counts."""
+    src = Inputs(spark, base_dir)
+    return codelines.unknown_words(src.code_lines, src.abbreviations)
+
+
+def expand_catalog_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog short descriptions with abbreviations expanded."""
+    from carecost.functions.words import expand_words
+
+    src = Inputs(spark, base_dir)
+    mapping = dictionary_map(src.abbreviations)
+    return (src.catalog.where(F.col("short_description").isNotNull())
+               .select(F.col("HCPC").alias("hcpcs_cd"), "short_description",
+                       expand_words("short_description", mapping).alias("expanded")))
+
+
+def code_line_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Codes on several lines and the line that wins."""
+    return codelines.code_line_repeats(Inputs(spark, base_dir).code_lines)
+
+
+# ---------------------------------------------------------------- providers and places
+
+
+def provider_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per provider as first given in the extract."""
+    return geo.provider_directory(Inputs(spark, base_dir).located)
+
+
+def format_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-line postal address per provider."""
+    return geo.format_address(provider_directory(spark, base_dir))
+
+
+def geocode_providers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place providers by address, else ZIP centroid; stored as ``provider_locations``."""
+    return jobs.geocode_providers(spark, base_dir)
+
+
+def geocode_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-row count of providers placed by address, by ZIP, and not placed."""
+    src = Inputs(spark, base_dir)
+    placed = geo.geocode(geo.provider_directory(src.located), src.address_points, src.zip_centroids)
+    return geo.geocode_summary(placed)
+
+
+def prices_near_zip(spark: SparkSession, base_dir: str, zip_code: str | None = None,
+                    code: str | None = None, radius_km: float = 100.0) -> DataFrame:
+    """Prices of one code at stored locations within ``radius_km`` of a ZIP's centroid.
+
+    Without arguments the most requested (ZIP, code) pair of ``price_requests`` is used.
+    """
+    if zip_code is None and code is None:
+        zip_code, code = popular_request(spark, base_dir)
+    src = Inputs(spark, base_dir)
+    return geo.prices_near_zip(src.price_stats, src.zip_centroids, zip_code, code, radius_km)
