@@ -418,3 +418,95 @@ def prices_near_zip(spark: SparkSession, base_dir: str, zip_code: str | None = N
         zip_code, code = popular_request(spark, base_dir)
     src = Inputs(spark, base_dir)
     return geo.prices_near_zip(src.price_stats, src.zip_centroids, zip_code, code, radius_km)
+
+
+def provider_sites(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Practice sites: providers linked through shared street and ZIP, transitively."""
+    from carecost.operators import sites
+
+    return sites.provider_sites(Inputs(spark, base_dir).located)
+
+
+def provider_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
+    """Geocoded providers clustered into ``k`` service areas."""
+    from carecost.operators import clusters
+
+    src = Inputs(spark, base_dir)
+    placed = geo.geocode(geo.provider_directory(src.located), src.address_points, src.zip_centroids)
+    return clusters.provider_clusters(placed, k)
+
+
+# ---------------------------------------------------------------- models and estimates
+
+
+def predict_patient_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out service rows with their patient cost and the model's prediction."""
+    from carecost.operators import model
+
+    return model.predict_patient_cost(Inputs(spark, base_dir).kept)
+
+
+def estimate_missing_prices(spark: SparkSession, base_dir: str, radius_km: float = 100.0) -> DataFrame:
+    """Estimated prices for requested pairs without a stored price."""
+    from carecost.operators import estimate
+
+    src = Inputs(spark, base_dir)
+    return estimate.estimate_missing_prices(src.price_stats, src.kept, src.requests, src.zip_centroids,
+                                            radius_km)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_source(spark: SparkSession, base_dir: str, name: str):
+    from carecost.sources.tables import table_path
+    from carecost.streaming.common import file_stream
+
+    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    return file_stream(spark, base_dir, schema, glob=f"{name}.parquet")
+
+
+def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer ``price_requests`` as a stream against the stored price table; returns all
+    answers written so far (a rerun resumes from the saved progress)."""
+    from carecost.sources.sinks import TableStore
+    from carecost.streaming import common, requests
+
+    prices = TableStore(spark).replace(Inputs(spark, base_dir).price_stats, jobs.PRICE_TABLE)
+    checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir)
+    requests.answer_requests(_stream_source(spark, base_dir, "price_requests"), prices, output, checkpoint)
+    return spark.read.parquet(output).select(*requests.ANSWER_COLUMNS)
+
+
+def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest ``provider_services`` files as a stream; returns the accepted rows."""
+    from carecost.streaming import common, services
+
+    checkpoint, output = common.stream_locations(spark, "ingest_services", base_dir)
+    services.ingest_services(_stream_source(spark, base_dir, "provider_services"),
+                             Inputs(spark, base_dir).code_list, output, checkpoint)
+    return services.accepted_rows(spark, output)
+
+
+def price_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the price table current from a stream of service files; returns its current version."""
+    from carecost.streaming import common, services
+
+    checkpoint, output = common.stream_locations(spark, "price_stats", base_dir)
+    services.maintain_price_stats(_stream_source(spark, base_dir, "provider_services"),
+                                  Inputs(spark, base_dir).code_list, output, checkpoint)
+    table = services.current_table(spark, output)
+    if table is None:
+        return pricing.street_code_stats(Inputs(spark, base_dir).kept).where(F.lit(False))
+    return table
+
+
+def request_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly request counts from the request stream, plus the hours still open at the end of
+    the input (final, since the folder is complete)."""
+    from carecost.streaming import common, requests
+
+    checkpoint, output = common.stream_locations(spark, "request_volume", base_dir)
+    requests.request_volume(_stream_source(spark, base_dir, "price_requests"), output, checkpoint)
+    emitted = spark.read.parquet(output).select("window_start", "window_end", "n_requests", "n_zips")
+    return emitted.unionByName(requests.open_hours(Inputs(spark, base_dir).requests, emitted))
