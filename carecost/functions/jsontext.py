@@ -8,13 +8,20 @@ pandas UDF around Python's ``json`` module.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecost.functions.text import strip
 
+# Python workers may not have this package on their path, so the functions that run inside
+# them are shipped by value rather than by module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIRS_TYPE = T.ArrayType(
     T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
 )

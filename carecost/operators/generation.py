@@ -12,9 +12,11 @@ parse go to a rejects table with the start of their text.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from carecost.operators.catalog import last_per_key
 from carecost.operators.ranking import global_rank
 from carecost.schema import CODE
 
+# Python workers may not have this package on their path, so the functions that run inside
+# them are shipped by value rather than by module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROMPT_TEMPLATE = (
     "You are helping to label medical procedure codes. For each HCPCS code listed below, "
     "write a plain-language description of at most 15 words. Answer with a single JSON "

@@ -7,11 +7,18 @@ their reference because blank cells are left out of the XML.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Python workers may not have this package on their path, so the functions that run inside
+# them are shipped by value rather than by module reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CATALOG_HEADERS = {"HCPC": "HCPC", "LONG DESCRIPTION": "long_description",
                    "SHORT DESCRIPTION": "short_description"}
 CATALOG_SCHEMA = "HCPC string, long_description string, short_description string"
