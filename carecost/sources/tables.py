@@ -75,16 +75,15 @@ def read_code_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a tab-separated code list as ``line_no``, ``value``.
 
     A Parquet table is used as it is. A text file gets a 1-based line number from its file
-    position; this needs one pass that ranks the lines, which is cheap for a code list.
+    position, ranked with a range-partitioned sort rather than a one-task window.
     """
     if path.lower().endswith(".parquet"):
         return spark.read.parquet(path).select("line_no", "value")
-    lines = spark.read.text(path).select(_file_order().alias("pos"), "value")
-    from pyspark.sql import Window
+    from carecost.operators.ranking import global_rank
 
-    return lines.select(
-        F.row_number().over(Window.orderBy("pos")).cast("long").alias("line_no"), "value"
-    )
+    lines = spark.read.text(path).select(_file_order().alias("pos"), "value")
+    ranked = global_rank(lines, ["pos"], "_rank")
+    return ranked.select((F.col("_rank") + 1).cast("long").alias("line_no"), "value")
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +93,7 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.lower().endswith(".parquet"):
         return spark.read.parquet(path).select("abbr", "expansion")
-    text = spark.read.option("wholetext", True).text(path)
+    text = spark.read.text(path, wholetext=True)
     as_map = F.from_json("value", T.MapType(T.StringType(), T.StringType()))
     return text.select(F.explode(as_map).alias("abbr", "expansion"))
 
