@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from carecost.schema import MISSING_TOKENS
 
-# White space as Python's str.strip sees it: Unicode White_Space plus the four ASCII
-# separator controls (0x1C to 0x1F). \z anchors at the very end, unlike $, which also matches
-# before a final line break.
-_WS = r"[\s\x{1C}-\x{1F}]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+\z"
+# The characters Python's str.strip removes (those for which str.isspace is true), in code
+# point order: tab, line feed, vertical tab, form feed, carriage return, the four ASCII
+# separators, space, next line, no-break space, ogham space, the en quad to hair space block,
+# line and paragraph separators, narrow no-break space, medium mathematical space, ideographic
+# space.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -21,8 +26,11 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove white space (Unicode, tabs and line breaks included) at both ends."""
-    return F.regexp_replace(_col(c).cast("string"), STRIP_PATTERN, "")
+    """Remove white space (Unicode, tabs and line breaks included) at both ends.
+
+    ``btrim`` with an explicit character set avoids a regular expression per row.
+    """
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
 
 
 def null_if_missing(c: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:

@@ -1,12 +1,15 @@
 """Price statistics per location and procedure code.
 
-``price_stats`` is a two-level aggregate. The first level groups by (keys, provider) and
-keeps sums, row counts and the earliest row's attributes; the second groups by the keys
-alone, so the distinct provider count is the number of first-level rows. Both levels use
-partial (map-side) aggregation, so a hot location or code is combined inside each map task
-before any shuffle, and no group is ever collected into one task. The earliest row is found
-with ``min`` over a struct that starts with the file position, which is exact and merges
-associatively across partial aggregates.
+``price_stats`` aggregates with map-side partial aggregation, so a hot location or code is
+combined inside each map task before any shuffle and no group is ever collected row by row
+into one task. The earliest row's attributes come from ``min`` over a struct that starts with
+the file position, which is exact and merges associatively across partial aggregates.
+
+Distinct providers are counted in one of two ways. For fine keys (street or ZIP and code) a
+group holds the providers of one address, so the set of provider ids per group is small and
+one shuffle suffices (``distinct="set"``). For coarse keys (state and code) the sets could be
+large, so the rows are first reduced to (keys, provider) partials and the provider count is
+the number of those (``distinct="two_level"``), at the cost of a second shuffle.
 """
 
 from __future__ import annotations
@@ -25,7 +28,6 @@ from carecost.schema import (
     NAME,
     NPI,
     PATIENT,
-    PAYMENT,
     PRICE_STATS_COLUMNS,
     SRC_LINE,
     STATE,
@@ -37,29 +39,40 @@ _ATTRIBUTES = [ZIP, CITY, STATE, NAME, STREET]
 
 
 def price_stats(rows: DataFrame, keys: Sequence[str] = (STREET, CODE),
-                attributes: Sequence[str] | None = None, service_rows: bool = False) -> DataFrame:
+                attributes: Sequence[str] | None = None, service_rows: bool = False,
+                distinct: str = "set") -> DataFrame:
     """Unweighted mean prices, distinct providers and first-row attributes per key.
 
     ``rows`` are cleaned service rows with ``src_line`` (file order) and the patient payment.
     ``attributes`` are taken from the group's row with the least ``src_line``; by default the
     ZIP, city, state, name and street columns that are not keys. With ``service_rows`` the
-    group's row count is added.
+    group's row count is added. ``distinct`` is ``"set"`` or ``"two_level"`` (see above).
     """
     keys = list(keys)
     attrs = [a for a in (attributes if attributes is not None else _ATTRIBUTES) if a not in keys]
     first = F.struct(F.col(SRC_LINE).alias("_pos"), *[F.col(a) for a in attrs])
-    per_provider = rows.groupBy(*keys, NPI).agg(
-        *[F.sum(a).alias(f"_s_{a}") for a in AMOUNTS],
-        *[F.count(a).alias(f"_n_{a}") for a in AMOUNTS],
-        F.count(F.lit(1)).alias("_rows"),
-        F.min(first).alias("_first") if attrs else F.lit(None).alias("_first"),
-    )
-    per_key = per_provider.groupBy(*keys).agg(
-        *[F.try_divide(F.sum(f"_s_{a}"), F.sum(f"_n_{a}")).alias(a) for a in AMOUNTS],
-        F.count(F.lit(1)).alias("provider_count"),
-        F.sum("_rows").alias("service_rows"),
-        F.min("_first").alias("_first") if attrs else F.lit(None).alias("_first"),
-    )
+    if distinct == "set":
+        per_key = rows.groupBy(*keys).agg(
+            *[F.avg(a).alias(a) for a in AMOUNTS],
+            F.size(F.collect_set(NPI)).cast("long").alias("provider_count"),
+            F.count(F.lit(1)).alias("service_rows"),
+            *([F.min(first).alias("_first")] if attrs else []),
+        )
+    elif distinct == "two_level":
+        per_provider = rows.groupBy(*keys, NPI).agg(
+            *[F.sum(a).alias(f"_s_{a}") for a in AMOUNTS],
+            *[F.count(a).alias(f"_n_{a}") for a in AMOUNTS],
+            F.count(F.lit(1)).alias("_rows"),
+            *([F.min(first).alias("_first")] if attrs else []),
+        )
+        per_key = per_provider.groupBy(*keys).agg(
+            *[F.try_divide(F.sum(f"_s_{a}"), F.sum(f"_n_{a}")).alias(a) for a in AMOUNTS],
+            F.count(F.lit(1)).alias("provider_count"),
+            F.sum("_rows").alias("service_rows"),
+            *([F.min("_first").alias("_first")] if attrs else []),
+        )
+    else:
+        raise ValueError(f"unknown distinct method {distinct!r}")
     out = [*keys, *AMOUNTS, "provider_count", *[F.col(f"_first.{a}").alias(a) for a in attrs]]
     if service_rows:
         out.append("service_rows")
@@ -79,7 +92,7 @@ def zip_code_stats(rows: DataFrame) -> DataFrame:
 
 def state_code_stats(rows: DataFrame) -> DataFrame:
     """Statistics per state and code, with the group's row count."""
-    stats = price_stats(rows, (STATE, CODE), attributes=[], service_rows=True)
+    stats = price_stats(rows, (STATE, CODE), attributes=[], service_rows=True, distinct="two_level")
     return stats.select(STATE, CODE, *AMOUNTS, "provider_count", "service_rows")
 
 
@@ -91,20 +104,17 @@ def with_min_providers(stats: DataFrame, n: int = 3) -> DataFrame:
 def code_price_summary(rows: DataFrame) -> DataFrame:
     """National figures per code: mean prices, rows, distinct providers and streets.
 
-    The two distinct counts come from one pass: rows are first reduced to distinct
-    (code, provider) and (code, street) pairs with partial aggregation, so a hot code is
-    spread over many tasks by the second column.
+    Codes are coarse keys, so both distinct counts are two-level: rows are reduced to
+    (code, provider) partials, which also carry the sums and counts of the means, and to
+    distinct (code, street) pairs, each with map-side combining, so a hot code is spread over
+    many tasks by its second column before the per-code step.
     """
-    base = rows.groupBy(CODE).agg(
-        *[F.avg(a).alias(a) for a in AMOUNTS],
-        F.count(F.lit(1)).alias("service_rows"),
-    )
-    providers = rows.select(CODE, NPI).distinct().groupBy(CODE).agg(F.count(F.lit(1)).alias("n_providers"))
-    streets = rows.select(CODE, STREET).distinct().groupBy(CODE).agg(F.count(F.lit(1)).alias("n_streets"))
-    return (base.join(providers, CODE, "left").join(streets, CODE, "left")
-            .select(CODE, *AMOUNTS, "service_rows",
-                    F.coalesce("n_providers", F.lit(0)).alias("n_providers"),
-                    F.coalesce("n_streets", F.lit(0)).alias("n_streets")))
+    per_code = price_stats(rows, (CODE,), attributes=[], service_rows=True, distinct="two_level")
+    streets = (rows.select(CODE, STREET).distinct()
+                   .groupBy(CODE).agg(F.count(F.lit(1)).alias("n_streets")))
+    return (per_code.join(streets, CODE, "left")
+                    .select(CODE, *AMOUNTS, "service_rows", F.col("provider_count").alias("n_providers"),
+                            F.coalesce("n_streets", F.lit(0)).cast("long").alias("n_streets")))
 
 
 def price_spread_by_code(stats: DataFrame) -> DataFrame:
