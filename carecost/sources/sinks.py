@@ -109,11 +109,21 @@ def write_lines(df: DataFrame, column: str, path: str, order: str) -> None:
 
 
 def write_mapping(df: DataFrame, key: str, value: str, path: str) -> None:
-    """Write one JSON object from ``key`` to ``value`` (keys unique, sorted) as a text file.
+    """Write one JSON object from ``key`` to ``value`` as a single text file, keys sorted.
 
-    The object is built by one aggregate over a key space of procedure codes, which is
-    bounded by the code system, not by the data volume.
+    Keys must be unique. Each pair becomes one line (``"key": "value"``, a comma before every
+    pair but the first) between a line ``{`` and a line ``}``, so the object is never built in
+    memory: the sorted pairs stream through the one task that writes the file.
     """
-    pairs = F.sort_array(F.collect_list(F.struct(F.col(key).alias("k"), F.col(value).alias("v"))))
-    obj = F.to_json(F.map_from_entries(pairs))
-    df.agg(obj.alias("value")).coalesce(1).write.mode("errorifexists").text(path)
+    from carecost.operators.ranking import global_rank
+
+    pair = F.regexp_replace(F.to_json(F.create_map(F.col(key).cast("string"), F.col(value).cast("string"))),
+                            r"^\{|\}$", "")
+    ranked = global_rank(df.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), pair.alias("_p")),
+                         ["_k"], "_r")
+    lines = ranked.select(F.lit(1).alias("_section"), "_k",
+                          F.when(F.col("_r") == 0, F.col("_p")).otherwise(F.concat(F.lit(","), "_p")).alias("value"))
+    spark = df.sparkSession
+    frame = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_section int, _k string, value string")
+    (lines.unionByName(frame).orderBy("_section", "_k").select("value")
+          .coalesce(1).write.mode("errorifexists").text(path))
