@@ -220,3 +220,28 @@ __all__ = [
     "price_spread_by_code", "price_stats", "state_code_stats", "street_code_stats",
     "with_min_providers", "zip_code_stats",
 ]
+
+
+def state_price_index(rows: DataFrame) -> DataFrame:
+    """How much each state's allowed amounts differ from the nation's for the same codes.
+
+    For every (state, code) the ratio of the state's mean allowed amount to the national
+    mean of that code is weighted by the state's rows of the code; the index is the weighted
+    mean ratio (1.0 means national prices). ``patient_index`` does the same for the patient
+    cost, over codes whose national mean patient cost is positive. Both inputs of the ratio
+    are per-code aggregates, so the join is on a table with one row per code.
+    """
+    state = rows.groupBy(STATE, CODE).agg(
+        F.avg(ALLOWED).alias("_allowed"), F.avg(PATIENT).alias("_patient"), F.count(F.lit(1)).alias("_n"))
+    nation = rows.groupBy(CODE).agg(F.avg(ALLOWED).alias("_nat_allowed"), F.avg(PATIENT).alias("_nat_patient"))
+    joined = state.join(nation, CODE)
+    allowed_ok = F.col("_nat_allowed") > 0
+    patient_ok = F.col("_nat_patient") > 0
+    return joined.groupBy(STATE).agg(
+        F.count(F.lit(1)).alias("n_codes"),
+        F.sum("_n").alias("service_rows"),
+        F.try_divide(F.sum(F.when(allowed_ok, F.col("_n") * F.col("_allowed") / F.col("_nat_allowed"))),
+                     F.sum(F.when(allowed_ok, F.col("_n")))).alias("allowed_index"),
+        F.try_divide(F.sum(F.when(patient_ok, F.col("_n") * F.col("_patient") / F.col("_nat_patient"))),
+                     F.sum(F.when(patient_ok, F.col("_n")))).alias("patient_index"),
+    )

@@ -43,3 +43,9 @@ def attribute_variants(rows: DataFrame) -> DataFrame:
     counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_names", "n_streets", "n_zips")]
     out = joined.select(NPI, *counts)
     return out.where((F.col("n_names") > 1) | (F.col("n_streets") > 1) | (F.col("n_zips") > 1))
+
+
+def preview(df: DataFrame, order: list[str] | str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order`` (binary string order), planned as a top-k."""
+    cols = [order] if isinstance(order, str) else list(order)
+    return df.orderBy(*cols).limit(n)

@@ -153,7 +153,9 @@ def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` price rows ordered by street, then code (binary order)."""
-    return Inputs(spark, base_dir).price_stats.orderBy("Rndrng_Prvdr_St1", CODE).limit(n)
+    from carecost.operators.quality import preview
+
+    return preview(Inputs(spark, base_dir).price_stats, ["Rndrng_Prvdr_St1", CODE], n)
 
 
 # ---------------------------------------------------------------- lookups and requests
@@ -510,3 +512,8 @@ def request_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     requests.request_volume(_stream_source(spark, base_dir, "price_requests"), output, checkpoint)
     emitted = spark.read.parquet(output).select("window_start", "window_end", "n_requests", "n_zips")
     return emitted.unionByName(requests.open_hours(Inputs(spark, base_dir).requests, emitted))
+
+
+def price_index_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allowed-amount and patient-cost price index of every state against national prices."""
+    return pricing.state_price_index(Inputs(spark, base_dir).kept)

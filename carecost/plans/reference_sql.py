@@ -321,3 +321,13 @@ SELECT count(*) AS providers, count(*) FILTER (WHERE matched_by = 'address') AS
        count(*) FILTER (WHERE matched_by = 'zip') AS by_zip,
        count(*) FILTER (WHERE error = 'Unable to geocode') AS failed
 FROM placed"""
+
+STATE_PRICE_INDEX_SQL = "WITH " + SERVICE_ROWS_CTE + """,
+s AS (SELECT Rndrng_Prvdr_State_Abrvtn AS st, HCPCS_Cd, avg(Avg_Mdcr_Alowd_Amt) AS a,
+             avg(Estimated_Average_Payment) AS p, count(*) AS n FROM kept GROUP BY ALL),
+nat AS (SELECT HCPCS_Cd, avg(Avg_Mdcr_Alowd_Amt) AS na, avg(Estimated_Average_Payment) AS np
+        FROM kept GROUP BY ALL)
+SELECT st AS Rndrng_Prvdr_State_Abrvtn, count(*) AS n_codes, sum(n) AS service_rows,
+       sum(n * a / na) FILTER (WHERE na > 0) / sum(n) FILTER (WHERE na > 0) AS allowed_index,
+       sum(n * p / np) FILTER (WHERE np > 0) / sum(n) FILTER (WHERE np > 0) AS patient_index
+FROM s JOIN nat USING (HCPCS_Cd) GROUP BY st"""

@@ -127,3 +127,10 @@ def write_mapping(df: DataFrame, key: str, value: str, path: str) -> None:
     frame = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_section int, _k string, value string")
     (lines.unionByName(frame).orderBy("_section", "_k").select("value")
           .coalesce(1).write.mode("errorifexists").text(path))
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               mode: str = "errorifexists") -> None:
+    """Store ``df`` in a database table through JDBC. ``mode="overwrite"`` replaces the table
+    (as the loader does); the default refuses to touch an existing one."""
+    df.write.jdbc(url, table, mode=mode, properties=properties or {})

@@ -111,3 +111,17 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
     return catalog_from_workbooks(files)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Scan a database table through JDBC, split into ranges of ``partition_column`` when given.
+
+    Filters and column choices on the result are pushed into the database's query.
+    """
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                               upperBound=upper_bound, numPartitions=num_partitions,
+                               properties=properties or {})
+    return spark.read.jdbc(url, table, properties=properties or {})
