@@ -37,10 +37,11 @@ def geocode(directory: DataFrame, address_points: DataFrame, zip_centroids: Data
     """Place each provider by exact address, else by ZIP centroid, else report an error."""
     addressed = directory.select(
         NPI, "zip", join_nonempty(["street", "city", "state", "zip"]).alias("address"))
-    points = (address_points.groupBy("address")
-              .agg(F.min(F.struct("latitude", "longitude")).alias("_by_address")))
-    centroids = (zip_centroids.groupBy("zip")
-                 .agg(F.min(F.struct("latitude", "longitude")).alias("_by_zip")))
+    # Rows repeating an address (or ZIP) are copies, so any one of them is the point.
+    points = (address_points.dropDuplicates(["address"])
+              .select("address", F.struct("latitude", "longitude").alias("_by_address")))
+    centroids = (zip_centroids.dropDuplicates(["zip"])
+                 .select("zip", F.struct("latitude", "longitude").alias("_by_zip")))
     joined = addressed.join(points, "address", "left").join(centroids, "zip", "left")
     point = F.coalesce("_by_address", "_by_zip")
     matched = (F.when(F.col("_by_address").isNotNull(), F.lit("address"))

@@ -461,10 +461,16 @@ def estimate_missing_prices(spark: SparkSession, base_dir: str, radius_km: float
 
 
 def _stream_source(spark: SparkSession, base_dir: str, name: str):
+    """A table of the folder read as a stream of files with its declared schema: the table's
+    own folder when it is one, else the table's file picked out of the shared folder."""
+    from carecost.sources.sinks import is_directory
     from carecost.sources.tables import table_path
     from carecost.streaming.common import file_stream
 
-    schema = spark.read.parquet(table_path(base_dir, name)).schema
+    path = table_path(base_dir, name)
+    schema = spark.read.parquet(path).schema
+    if is_directory(spark, path):
+        return file_stream(spark, path, schema)
     return file_stream(spark, base_dir, schema, glob=f"{name}.parquet")
 
 

@@ -27,6 +27,12 @@ def _jvm_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    fs, hpath = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     """Committed version folders of a table (those with a ``_SUCCESS`` marker), oldest first."""
     fs, root = _jvm_fs(spark, table_root)
