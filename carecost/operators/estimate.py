@@ -28,7 +28,7 @@ _PREFIX = 4
 def estimate_missing_prices(stats: DataFrame, kept_rows: DataFrame, requests: DataFrame,
                             zip_centroids: DataFrame, radius_km: float = 100.0) -> DataFrame:
     """One row per requested (zip, code) without a stored price, with an estimate."""
-    wanted = (distinct_requests(requests)
+    wanted = (distinct_requests(requests, ["request_id", "zip", "code"])
               .where(F.col("zip").isNotNull() & F.col("code").isNotNull())
               .groupBy("zip", "code").agg(F.count(F.lit(1)).alias("n_requests")))
     priced = stats.select(F.col(ZIP).alias("zip"), F.col(CODE).alias("code")).distinct()

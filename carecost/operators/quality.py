@@ -29,20 +29,22 @@ def duplicate_rows_by_value(services: DataFrame) -> DataFrame:
 def attribute_variants(rows: DataFrame) -> DataFrame:
     """Providers with more than one distinct name, street or cleaned ZIP across their rows.
 
-    Each attribute is first reduced to distinct (provider, value) pairs map-side, so a
-    provider present everywhere is combined before the shuffle.
+    The three attributes are unpivoted into (provider, attribute, value) rows and made
+    distinct with map-side combining, then counted per provider in one aggregate: two
+    shuffles, however many attributes are compared.
     """
-    def distinct_count(col: str, alias: str) -> DataFrame:
-        return (rows.select(NPI, col).where(F.col(col).isNotNull()).distinct()
-                    .groupBy(NPI).agg(F.count(F.lit(1)).alias(alias)))
-
-    names = distinct_count(NAME, "n_names")
-    streets = distinct_count(STREET, "n_streets")
-    zips = distinct_count(ZIP, "n_zips")
-    joined = names.join(streets, NPI, "full").join(zips, NPI, "full")
-    counts = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("n_names", "n_streets", "n_zips")]
-    out = joined.select(NPI, *counts)
-    return out.where((F.col("n_names") > 1) | (F.col("n_streets") > 1) | (F.col("n_zips") > 1))
+    pairs = F.array(
+        F.struct(F.lit("n").alias("attr"), F.col(NAME).alias("value")),
+        F.struct(F.lit("s").alias("attr"), F.col(STREET).alias("value")),
+        F.struct(F.lit("z").alias("attr"), F.col(ZIP).alias("value")),
+    )
+    distinct = (rows.select(NPI, F.inline(pairs)).where(F.col("value").isNotNull()).distinct())
+    counts = distinct.groupBy(NPI).agg(
+        F.count_if(F.col("attr") == "n").alias("n_names"),
+        F.count_if(F.col("attr") == "s").alias("n_streets"),
+        F.count_if(F.col("attr") == "z").alias("n_zips"),
+    )
+    return counts.where((F.col("n_names") > 1) | (F.col("n_streets") > 1) | (F.col("n_zips") > 1))
 
 
 def preview(df: DataFrame, order: list[str] | str, n: int = 5) -> DataFrame:

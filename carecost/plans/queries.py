@@ -167,7 +167,7 @@ def popular_request(spark: SparkSession, base_dir: str) -> tuple[str | None, str
     Used as the default question of the single-lookup queries; one small aggregate whose
     single result row is fetched.
     """
-    reqs = lookup.distinct_requests(Inputs(spark, base_dir).requests)
+    reqs = lookup.distinct_requests(Inputs(spark, base_dir).requests, ["request_id", "zip", "code"])
     top = (reqs.where(F.col("zip").isNotNull() & F.col("code").isNotNull())
                .groupBy("zip", "code").agg(F.count(F.lit(1)).alias("n"))
                .orderBy(F.col("n").desc(), "zip", "code").limit(1).collect())
