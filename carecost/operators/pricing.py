@@ -145,37 +145,22 @@ def cheapest_locations(stats: DataFrame, k: int = 5) -> DataFrame:
 def exact_medians(df: DataFrame, group: str, values: Sequence[str]) -> DataFrame:
     """Exact medians of several value columns per group, without gathering a group in one task.
 
-    The rows are unpivoted to (group, metric, value), range-partitioned and sorted on that
-    triple, so a large group is spread over many tasks by value. Each row's rank in its
-    (group, metric) comes from the per-partition counts, which form a small table of prefix
-    sums. Only the one or two middle rows of each group survive, and their mean is the
-    median. Null values are ignored.
+    The value columns are unpivoted to (group, metric, value) rows and each row's position in
+    its (group, metric) comes from a range-partitioned sort (``ranking.group_positions``).
+    Only the one or two middle rows of each group survive, and their mean is the median.
+    Null values are ignored.
     """
+    from carecost.operators.ranking import group_positions
+
     metrics = F.array(*[F.struct(F.lit(v).alias("m"), F.col(v).cast("double").alias("x"))
                         for v in values])
-    long = (df.select(F.col(group).alias("g"), F.inline(metrics))
-              .where(F.col("x").isNotNull()))
-    ordered = (long.repartitionByRange("g", "m", "x").sortWithinPartitions("g", "m", "x")
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_id", F.monotonically_increasing_id()))
-    blocks = ordered.groupBy("g", "m", "_pid").agg(F.min("_id").alias("_first"),
-                                                   F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("g", "m").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    total = Window.partitionBy("g", "m")
-    offsets = blocks.select(
-        "g", "m", "_pid", "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
-        F.sum("_cnt").over(total).alias("n"),
-    )
-    ranked = ordered.join(offsets, ["g", "m", "_pid"]).withColumn(
-        "_rank", F.col("_start") + F.col("_id") - F.col("_first"))
-    middle = ranked.where(
-        (F.col("_rank") == F.floor((F.col("n") - 1) / 2)) | (F.col("_rank") == F.ceil((F.col("n") - 1) / 2))
-    )
-    med = middle.groupBy("g", "m").agg(F.avg("x").alias("median"), F.first("n").alias("n"))
+    long = df.select(F.col(group).alias("g"), F.inline(metrics))
+    pos = group_positions(long, ["g", "m"], "x")
+    middle = pos.where((F.col("_pos") == F.floor((F.col("_n") - 1) / 2))
+                       | (F.col("_pos") == F.ceil((F.col("_n") - 1) / 2)))
+    med = middle.groupBy("g", "m").agg(F.avg("x").alias("median"))
     pivoted = med.groupBy("g").pivot("m", list(values)).agg(F.first("median"))
-    counts = med.groupBy("g").agg(F.max("n").alias("n"))
-    return pivoted.join(counts, "g").withColumnRenamed("g", group)
+    return pivoted.withColumnRenamed("g", group)
 
 
 def median_patient_cost(rows: DataFrame) -> DataFrame:
@@ -217,7 +202,8 @@ def approx_charge_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFram
 __all__ = [
     "approx_charge_quantiles", "approx_distinct_providers", "charge_outliers",
     "cheapest_locations", "code_price_summary", "exact_medians", "median_patient_cost",
-    "price_spread_by_code", "price_stats", "state_code_stats", "street_code_stats",
+    "price_spread_by_code", "price_stats", "provider_price_rank", "state_code_stats",
+    "state_price_index", "street_code_stats",
     "with_min_providers", "zip_code_stats",
 ]
 
@@ -245,3 +231,18 @@ def state_price_index(rows: DataFrame) -> DataFrame:
         F.try_divide(F.sum(F.when(patient_ok, F.col("_n") * F.col("_patient") / F.col("_nat_patient"))),
                      F.sum(F.when(patient_ok, F.col("_n")))).alias("patient_index"),
     )
+
+
+def provider_price_rank(rows: DataFrame) -> DataFrame:
+    """Where each provider's patient cost ranks among the providers of its state and code.
+
+    A provider's cost is the mean patient cost of its rows for that state and code. ``rank``
+    is 1 for the cheapest (ties share a rank), ``percent_rank`` runs from 0 to 1, and
+    ``group_size`` is the number of providers compared. Ranks come from a range-partitioned
+    sort, so a national code with many providers is not ranked in one task.
+    """
+    from carecost.operators.ranking import group_ranks
+
+    per_provider = rows.groupBy(STATE, CODE, NPI).agg(
+        F.avg(PATIENT).alias("patient_cost"), F.count(F.lit(1)).alias("service_rows"))
+    return group_ranks(per_provider, [STATE, CODE], "patient_cost")

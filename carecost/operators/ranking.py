@@ -31,3 +31,40 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
     ranked = ordered.join(F.broadcast(offsets), "_pid")
     return ranked.withColumn(name, F.col("_start") + F.col("_id") - F.col("_first")).drop(
         "_pid", "_id", "_first", "_start")
+
+
+def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add ``_pos`` (0-based position of the row in ascending ``value`` within its group) and
+    ``_n`` (rows in the group), without moving a group into one task.
+
+    Rows are range-partitioned and sorted on (group, value), so a large group is spread over
+    many tasks by value; a small table of per-(group, partition) counts gives each block's
+    offset. Rows with a null ``value`` are dropped. Tied values get consecutive positions.
+    """
+    g = F.struct(*[F.col(c) for c in group]).alias("_g")
+    base = df.where(F.col(value).isNotNull()).withColumn("_g", g)
+    ordered = (base.repartitionByRange("_g", value).sortWithinPartitions("_g", value)
+                   .withColumn("_pid", F.spark_partition_id())
+                   .withColumn("_id", F.monotonically_increasing_id()))
+    blocks = ordered.groupBy("_g", "_pid").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "_g", "_pid", "_first",
+        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
+        F.sum("_cnt").over(Window.partitionBy("_g")).alias("_n"),
+    )
+    ranked = ordered.join(offsets, ["_g", "_pid"])
+    return ranked.withColumn("_pos", F.col("_start") + F.col("_id") - F.col("_first")).drop(
+        "_g", "_pid", "_id", "_first", "_start")
+
+
+def group_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Add SQL-style ``rank`` (1-based, ties share the lowest rank), ``percent_rank`` and
+    ``group_size`` of ``value`` within each group."""
+    pos = group_positions(df, group, value)
+    ties = pos.groupBy(*group, value).agg(F.min("_pos").alias("_tie"))
+    out = pos.join(ties, [*group, value])
+    rank = (F.col("_tie") + 1).cast("int")
+    pct = F.when(F.col("_n") > 1, F.col("_tie") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return out.select(*df.columns, rank.alias("rank"), pct.alias("percent_rank"),
+                      F.col("_n").alias("group_size")).drop("_pos")

@@ -523,3 +523,8 @@ def request_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_index_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allowed-amount and patient-cost price index of every state against national prices."""
     return pricing.state_price_index(Inputs(spark, base_dir).kept)
+
+
+def provider_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each provider's patient cost rank among the providers of its state and code."""
+    return pricing.provider_price_rank(Inputs(spark, base_dir).kept)

@@ -331,3 +331,11 @@ SELECT st AS Rndrng_Prvdr_State_Abrvtn, count(*) AS n_codes, sum(n) AS service_r
        sum(n * a / na) FILTER (WHERE na > 0) / sum(n) FILTER (WHERE na > 0) AS allowed_index,
        sum(n * p / np) FILTER (WHERE np > 0) / sum(n) FILTER (WHERE np > 0) AS patient_index
 FROM s JOIN nat USING (HCPCS_Cd) GROUP BY st"""
+
+PROVIDER_PRICE_RANK_SQL = "WITH " + SERVICE_ROWS_CTE + """,
+per AS (SELECT Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd, Rndrng_NPI,
+               avg(Estimated_Average_Payment) AS patient_cost, count(*) AS service_rows
+        FROM kept GROUP BY ALL)
+SELECT *, CAST(rank() OVER w AS INTEGER) AS rank, percent_rank() OVER w AS percent_rank,
+       count(*) OVER (PARTITION BY Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd) AS group_size
+FROM per WINDOW w AS (PARTITION BY Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd ORDER BY patient_cost)"""

@@ -57,3 +57,26 @@ def test_price_stats_do_not_depend_on_partitioning(spark, small_dir):
         assert ra.provider_count == rb.provider_count and ra.Rndrng_Prvdr_Zip5 == rb.Rndrng_Prvdr_Zip5
         assert ra.Rndrng_Prvdr_Last_Org_Name == rb.Rndrng_Prvdr_Last_Org_Name
         assert abs(ra.Avg_Sbmtd_Chrg - rb.Avg_Sbmtd_Chrg) <= 1e-9 * max(1.0, abs(ra.Avg_Sbmtd_Chrg))
+
+
+def test_group_ranks_across_partitions_match_sql_rank(spark):
+    from carecost.operators.ranking import group_ranks
+
+    # One hot group spread over every range partition, one small group, many ties.
+    rows = [("hot", i, float(i % 37)) for i in range(3000)] + [("small", i, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, id long, x double").repartition(5)
+    got = {(r.g, r.id): (r.rank, r.group_size) for r in group_ranks(df, ["g"], "x").collect()}
+    want = {}
+    for g in ("hot", "small"):
+        xs = sorted(x for gg, _, x in rows if gg == g)
+        for gg, i, x in rows:
+            if gg == g:
+                want[(g, i)] = (xs.index(x) + 1, len(xs))
+    assert got == want
+
+
+def test_exact_median_of_a_hot_group(spark):
+    rows = [("hot", float(v)) for v in range(10_001)] + [("even", 1.0), ("even", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    got = {r.g: r.x for r in pricing.exact_medians(df, "g", ["x"]).collect()}
+    assert got == {"hot": 5000.0, "even": 2.5}
