@@ -7,11 +7,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.functions.words import dictionary_map
-from carecost.operators import catalog, cleaning, codelines, generation, geo, lookup, pricing
+from carecost.functions.words import dictionary_map, expand_words
+from carecost.operators import (
+    catalog,
+    cleaning,
+    clusters,
+    codelines,
+    estimate,
+    generation,
+    geo,
+    lookup,
+    model,
+    pricing,
+    quality,
+    sites,
+)
 from carecost.plans import jobs
 from carecost.plans.inputs import Inputs
 from carecost.schema import CODE, PATIENT, SRC_LINE, TYPED_SERVICE_COLUMNS, ZIP
+from carecost.sources.sinks import TableStore, is_directory, write_lines, write_records
+from carecost.sources.tables import table_path
+from carecost.streaming import common, requests, services
+from carecost.streaming.common import file_stream
 
 # ---------------------------------------------------------------- cleaning
 
@@ -53,8 +70,6 @@ def keep_listed_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined rows with their first failing reason (stored with the load)."""
-    from carecost.sources.sinks import TableStore
-
     store = TableStore(spark)
     jobs.load_price_stats(spark, base_dir, store)
     return store.read(jobs.QUARANTINE_TABLE)
@@ -62,15 +77,11 @@ def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_services(spark: SparkSession, base_dir: str) -> DataFrame:
     """Service rows present more than once, with their number of copies."""
-    from carecost.operators import quality
-
     return quality.duplicate_rows(Inputs(spark, base_dir).services)
 
 
 def provider_attribute_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Providers spelled differently across rows (name, street or cleaned ZIP)."""
-    from carecost.operators import quality
-
     return quality.attribute_variants(Inputs(spark, base_dir).located)
 
 
@@ -153,9 +164,7 @@ def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` price rows ordered by street, then code (binary order)."""
-    from carecost.operators.quality import preview
-
-    return preview(Inputs(spark, base_dir).price_stats, ["Rndrng_Prvdr_St1", CODE], n)
+    return quality.preview(Inputs(spark, base_dir).price_stats, ["Rndrng_Prvdr_St1", CODE], n)
 
 
 # ---------------------------------------------------------------- lookups and requests
@@ -257,16 +266,12 @@ def generated_only(spark: SparkSession, base_dir: str, null_aware: bool = True)
 
 def merge_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """The merged code and description table, stored as ``hcpcs_full``."""
-    from carecost.sources.sinks import TableStore
-
     src = Inputs(spark, base_dir)
     return TableStore(spark).replace(catalog.merge_descriptions(src.catalog, _generated(src)), jobs.FULL_TABLE)
 
 
 def attach_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Street, code and the description each price row receives (a new table version)."""
-    from carecost.sources.sinks import TableStore
-
     src = Inputs(spark, base_dir)
     pairs = catalog.merge_descriptions(src.catalog, _generated(src))
     described = catalog.attach_descriptions(src.price_stats, pairs)
@@ -325,8 +330,6 @@ def generated_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_generated_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the generated dictionary as JSON records and return them read back."""
-    from carecost.sources.sinks import TableStore, write_records
-
     store = TableStore(spark)
     path = jobs.export_path(store, "generated_records")
     write_records(_generated(Inputs(spark, base_dir)), path)
@@ -343,8 +346,6 @@ def split_code_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_description_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the raw descriptions one per line in file order; return line numbers and texts."""
-    from carecost.sources.sinks import TableStore, write_lines
-
     split = codelines.split_code_lines(Inputs(spark, base_dir).code_lines)
     write_lines(split, "description", jobs.export_path(TableStore(spark), "description_lines"), "line_no")
     return split.select("line_no", "description")
@@ -371,8 +372,6 @@ def unknown_abbreviations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def expand_catalog_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog short descriptions with abbreviations expanded."""
-    from carecost.functions.words import expand_words
-
     src = Inputs(spark, base_dir)
     mapping = dictionary_map(src.abbreviations)
     return (src.catalog.where(F.col("short_description").isNotNull())
@@ -424,15 +423,11 @@ def prices_near_zip(spark: SparkSession, base_dir: str, zip_code: str | None = N
 
 def provider_sites(spark: SparkSession, base_dir: str) -> DataFrame:
     """Practice sites: providers linked through shared street and ZIP, transitively."""
-    from carecost.operators import sites
-
     return sites.provider_sites(Inputs(spark, base_dir).located)
 
 
 def provider_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFrame:
     """Geocoded providers clustered into ``k`` service areas."""
-    from carecost.operators import clusters
-
     src = Inputs(spark, base_dir)
     placed = geo.geocode(geo.provider_directory(src.located), src.address_points, src.zip_centroids)
     return clusters.provider_clusters(placed, k)
@@ -443,15 +438,11 @@ def provider_clusters(spark: SparkSession, base_dir: str, k: int = 12) -> DataFr
 
 def predict_patient_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Held-out service rows with their patient cost and the model's prediction."""
-    from carecost.operators import model
-
     return model.predict_patient_cost(Inputs(spark, base_dir).kept)
 
 
 def estimate_missing_prices(spark: SparkSession, base_dir: str, radius_km: float = 100.0) -> DataFrame:
     """Estimated prices for requested pairs without a stored price."""
-    from carecost.operators import estimate
-
     src = Inputs(spark, base_dir)
     return estimate.estimate_missing_prices(src.price_stats, src.kept, src.requests, src.zip_centroids,
                                             radius_km)
@@ -463,10 +454,6 @@ def estimate_missing_prices(spark: SparkSession, base_dir: str, radius_km: float
 def _stream_source(spark: SparkSession, base_dir: str, name: str):
     """A table of the folder read as a stream of files with its declared schema: the table's
     own folder when it is one, else the table's file picked out of the shared folder."""
-    from carecost.sources.sinks import is_directory
-    from carecost.sources.tables import table_path
-    from carecost.streaming.common import file_stream
-
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
     if is_directory(spark, path):
@@ -477,9 +464,6 @@ def _stream_source(spark: SparkSession, base_dir: str, name: str):
 def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer ``price_requests`` as a stream against the stored price table; returns all
     answers written so far (a rerun resumes from the saved progress)."""
-    from carecost.sources.sinks import TableStore
-    from carecost.streaming import common, requests
-
     prices = TableStore(spark).replace(Inputs(spark, base_dir).price_stats, jobs.PRICE_TABLE)
     checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir)
     requests.answer_requests(_stream_source(spark, base_dir, "price_requests"), prices, output, checkpoint)
@@ -488,8 +472,6 @@ def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest ``provider_services`` files as a stream; returns the accepted rows."""
-    from carecost.streaming import common, services
-
     checkpoint, output = common.stream_locations(spark, "ingest_services", base_dir)
     services.ingest_services(_stream_source(spark, base_dir, "provider_services"),
                              Inputs(spark, base_dir).code_list, output, checkpoint)
@@ -498,8 +480,6 @@ def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the price table current from a stream of service files; returns its current version."""
-    from carecost.streaming import common, services
-
     checkpoint, output = common.stream_locations(spark, "price_stats", base_dir)
     services.maintain_price_stats(_stream_source(spark, base_dir, "provider_services"),
                                   Inputs(spark, base_dir).code_list, output, checkpoint)
@@ -512,8 +492,6 @@ def price_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly request counts from the request stream, plus the hours still open at the end of
     the input (final, since the folder is complete)."""
-    from carecost.streaming import common, requests
-
     checkpoint, output = common.stream_locations(spark, "request_volume", base_dir)
     requests.request_volume(_stream_source(spark, base_dir, "price_requests"), output, checkpoint)
     emitted = spark.read.parquet(output).select("window_start", "window_end", "n_requests", "n_zips")

@@ -17,10 +17,8 @@ from carecost.sources.sinks import TableStore
 
 
 def _fake_model(prompt: str) -> str:
-    # A made-up model for the test: describes every listed code, fails on one batch.
+    # A made-up model for the test: it describes every listed code, inside a code fence.
     codes = re.search(r"Codes: (.*)\Z", prompt, flags=re.S).group(1).split(", ")
-    if codes[0] == "__never__":
-        raise RuntimeError("unreachable")
     return "```json\n" + json.dumps({c: f"Made-up text for {c}" for c in codes}) + "\n```"
 
 
