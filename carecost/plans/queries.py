@@ -465,14 +465,16 @@ def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer ``price_requests`` as a stream against the stored price table; returns all
     answers written so far (a rerun resumes from the saved progress)."""
     prices = TableStore(spark).replace(Inputs(spark, base_dir).price_stats, jobs.PRICE_TABLE)
-    checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir)
+    checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir,
+                                                 requests.ANSWERS_REVISION)
     requests.answer_requests(_stream_source(spark, base_dir, "price_requests"), prices, output, checkpoint)
     return spark.read.parquet(output).select(*requests.ANSWER_COLUMNS)
 
 
 def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ingest ``provider_services`` files as a stream; returns the accepted rows."""
-    checkpoint, output = common.stream_locations(spark, "ingest_services", base_dir)
+    checkpoint, output = common.stream_locations(spark, "ingest_services", base_dir,
+                                                 services.INGEST_REVISION)
     services.ingest_services(_stream_source(spark, base_dir, "provider_services"),
                              Inputs(spark, base_dir).code_list, output, checkpoint)
     return services.accepted_rows(spark, output)
@@ -480,7 +482,8 @@ def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the price table current from a stream of service files; returns its current version."""
-    checkpoint, output = common.stream_locations(spark, "price_stats", base_dir)
+    checkpoint, output = common.stream_locations(spark, "price_stats", base_dir,
+                                                 services.PRICE_TABLE_REVISION)
     services.maintain_price_stats(_stream_source(spark, base_dir, "provider_services"),
                                   Inputs(spark, base_dir).code_list, output, checkpoint)
     table = services.current_table(spark, output)
@@ -492,7 +495,8 @@ def price_stats_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_volume_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly request counts from the request stream, plus the hours still open at the end of
     the input (final, since the folder is complete)."""
-    checkpoint, output = common.stream_locations(spark, "request_volume", base_dir)
+    checkpoint, output = common.stream_locations(spark, "request_volume", base_dir,
+                                                 requests.VOLUME_REVISION)
     requests.request_volume(_stream_source(spark, base_dir, "price_requests"), output, checkpoint)
     emitted = spark.read.parquet(output).select("window_start", "window_end", "n_requests", "n_zips")
     return emitted.unionByName(requests.open_hours(Inputs(spark, base_dir).requests, emitted))
