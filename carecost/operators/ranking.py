@@ -38,14 +38,21 @@ def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFram
     ``_n`` (rows in the group), without moving a group into one task.
 
     Rows are range-partitioned and sorted on (group, value), so a large group is spread over
-    many tasks by value; a small table of per-(group, partition) counts gives each block's
-    offset. Rows with a null ``value`` are dropped. Tied values get consecutive positions.
+    many tasks by value. The sorted rows are checkpointed (to the session's checkpoint
+    folder) because they are read twice: once for the per-(group, partition) counts and once
+    for the positions. The counts form a table with at most one row per group plus one per
+    partition; it is broadcast, so the sorted rows are never shuffled again. Callers group by
+    keys of the code system (codes, states), which bounds that table. Rows with a null
+    ``value`` are dropped. Tied values get consecutive positions.
     """
+    from carecost.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     g = F.struct(*[F.col(c) for c in group]).alias("_g")
     base = df.where(F.col(value).isNotNull()).withColumn("_g", g)
     ordered = (base.repartitionByRange("_g", value).sortWithinPartitions("_g", value)
                    .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_id", F.monotonically_increasing_id()))
+                   .withColumn("_id", F.monotonically_increasing_id())).checkpoint()
     blocks = ordered.groupBy("_g", "_pid").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
@@ -53,7 +60,7 @@ def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFram
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
         F.sum("_cnt").over(Window.partitionBy("_g")).alias("_n"),
     )
-    ranked = ordered.join(offsets, ["_g", "_pid"])
+    ranked = ordered.join(F.broadcast(offsets), ["_g", "_pid"])
     return ranked.withColumn("_pos", F.col("_start") + F.col("_id") - F.col("_first")).drop(
         "_g", "_pid", "_id", "_first", "_start")
 
