@@ -45,8 +45,12 @@ def estimate_missing_prices(stats: DataFrame, kept_rows: DataFrame, requests: Da
 
     national = kept_rows.groupBy(F.col(CODE).alias("code")).agg(
         *[F.avg(a).alias(f"nat_{a}") for a in AMOUNTS], F.count(F.lit(1)).alias("nat_n"))
-    similar = (kept_rows.groupBy(F.substring(CODE, 1, _PREFIX).alias("_prefix"))
-               .agg(*[F.avg(a).alias(f"sim_{a}") for a in AMOUNTS], F.count(F.lit(1)).alias("sim_n")))
+    # Means over a code prefix, derived from the per-code means weighted by their rows, so
+    # the service rows are aggregated only once.
+    similar = (national.groupBy(F.substring("code", 1, _PREFIX).alias("_prefix"))
+               .agg(*[(F.sum(F.col(f"nat_{a}") * F.col("nat_n")) / F.sum("nat_n")).alias(f"sim_{a}")
+                      for a in AMOUNTS],
+                    F.sum("nat_n").alias("sim_n")))
 
     joined = (gaps.join(nearby, ["zip", "code"], "left")
                   .join(national, "code", "left")

@@ -68,6 +68,7 @@ def test_merge_attach_conflicts(spark, request, folder):
 
 
 def test_generated_only_follows_not_in(spark):
+    # Made-up codes and descriptions for the test.
     gen = spark.createDataFrame([("A", "a"), ("B", "b")], "HCPCS_Cd string, short_description string")
     with_null = spark.createDataFrame([("A", None, None), (None, "x", "y")],
                                       "HCPC string, long_description string, short_description string")
@@ -76,6 +77,7 @@ def test_generated_only_follows_not_in(spark):
 
 
 def test_attach_keeps_old_value_when_unmatched_and_takes_null_when_matched(spark):
+    # Made-up price rows and descriptions for the test.
     stats = spark.createDataFrame([("s1", "A", "old"), ("s2", "B", "keep")],
                                   "Rndrng_Prvdr_St1 string, HCPCS_Cd string, HCPCS_Description string")
     pairs = spark.createDataFrame([("A", None)], "hcpcs_cd string, descr string")
@@ -84,6 +86,7 @@ def test_attach_keeps_old_value_when_unmatched_and_takes_null_when_matched(spark
 
 
 def test_describe_prefers_long_then_short_then_generated(spark):
+    # Made-up catalog rows for the test.
     cat = spark.createDataFrame([("A", None, "s"), ("B", None, None), ("C", "", "s"), (None, None, None)],
                                 "HCPC string, long_description string, short_description string")
     gen = spark.createDataFrame([("B", "g"), ("A", "g2")], "HCPCS_Cd string, short_description string")

@@ -98,6 +98,7 @@ def test_parse_object_cases(text, ok, pairs):
 
 
 def test_repair_edge_cases(spark):
+    # Made-up model answers for the test, in the broken shapes the repair must handle.
     rows = [(1, 1, '["A":"x"]', None), (2, 1, "[]", None), (3, 1, '```{"A":"x"}```', None),
             (4, 1, '  ```json\n{"A":"x"}\n```  ', None), (5, 1, None, "timeout")]
     df = spark.createDataFrame(rows, "batch_id long, attempt int, response string, error string")
@@ -130,6 +131,7 @@ def test_batches_follow_code_point_order(spark, small_dir):
 
 
 def test_a_failing_call_does_not_stop_the_others(spark):
+    # Made-up prompts and a made-up model that times out on one of them.
     prompts = spark.createDataFrame([(0, "Codes: A"), (1, "Codes: B")], "batch_id long, prompt string")
 
     def flaky(prompt: str) -> str:
