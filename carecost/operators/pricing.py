@@ -181,14 +181,20 @@ def charge_outliers(rows: DataFrame, factor: float = 10.0) -> DataFrame:
                           (F.col(CHARGE) / F.col("code_median")).alias("ratio")))
 
 
-def approx_distinct_providers(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct providers per (state, code): fixed-size sketches
-    merge map-side, so even a national code costs a few kilobytes per task."""
+def approx_distinct_providers(rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct providers per (state, code) from HyperLogLog sketches.
+
+    The sketches (Apache DataSketches HLL, ``2**lg_config_k`` buckets, relative standard
+    error about ``1.04 / 2**(lg_config_k / 2)``: 0.8% at the default) merge map-side. Small
+    groups stay in the sketch's sparse list mode, so they cost a few bytes and are counted
+    almost exactly; a large group never costs more than the fixed sketch size.
+    """
+    sketch = F.hll_sketch_agg(NPI, lg_config_k)
     return rows.groupBy(STATE, CODE).agg(
-        F.approx_count_distinct(NPI, rsd=rsd).cast("long").alias("approx_providers"))
+        F.hll_sketch_estimate(sketch).cast("long").alias("approx_providers"))
 
 
-def approx_charge_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_charge_quantiles(rows: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile of the submitted charge per code.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group; ``accuracy`` bounds the
