@@ -31,13 +31,14 @@ def estimate_missing_prices(stats: DataFrame, kept_rows: DataFrame, requests: Da
     wanted = (distinct_requests(requests, ["request_id", "zip", "code"])
               .where(F.col("zip").isNotNull() & F.col("code").isNotNull())
               .groupBy("zip", "code").agg(F.count(F.lit(1)).alias("n_requests")))
-    priced = stats.select(F.col(ZIP).alias("zip"), F.col(CODE).alias("code")).distinct()
+    # One projection of the price table serves both uses, so its aggregate is computed once
+    # and the second use reads the same shuffle output.
+    table = stats.select(F.col(ZIP).alias("near_zip"), F.col(CODE).alias("code"), "provider_count", *AMOUNTS)
+    priced = table.select(F.col("near_zip").alias("zip"), "code").distinct()
     gaps = wanted.join(priced, ["zip", "code"], "left_anti")
 
     near = zips_within(gaps.select("zip"), zip_centroids, radius_km)
-    local = (gaps.select("zip", "code").join(near, "zip")
-             .join(stats.select(F.col(ZIP).alias("near_zip"), F.col(CODE).alias("code"),
-                                "provider_count", *AMOUNTS), ["near_zip", "code"]))
+    local = gaps.select("zip", "code").join(near, "zip").join(table, ["near_zip", "code"])
     weight = F.col("provider_count") / (1.0 + F.col("distance_km"))
     nearby = local.groupBy("zip", "code").agg(
         *[(F.sum(F.col(a) * weight) / F.sum(weight)).alias(f"near_{a}") for a in AMOUNTS],
