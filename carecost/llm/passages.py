@@ -142,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and the struct ``kept``, which
-    carries the columns named in ``keep``. A text from which words go has its other words joined
+    carries the columns in ``keep`` (by default the id). A text from which words go has its other words joined
     by one space; any other text stays as it is. A null text has no words and stays null. A null
     id counts as larger than any other; rows with the same id remove nothing from each other.
     ``largest_bits`` bounds the sketch to two rows of that many counters (as a power of two),
@@ -198,7 +198,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
                  pa.array(kept, pa.string()), batch.column("kept")],
                 ["doc_id", "n_words", "n_removed", "kept_text", "kept"])
 
-    carried = F.struct(F.col(id_col).alias(id_col), *(keep or []))
+    carried = F.struct(*(keep or [id_col]))
     whole = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("first_id"),
                         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         carried.alias("kept"))

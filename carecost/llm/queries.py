@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.llm import edits, exact, language, packing, passages, simhash, toxicity
+from carecost.llm import edits, exact, language, packing, passages, simhash, subwords, toxicity, warc
 from carecost.llm.batches import held_out, stored
+from carecost.session import checkpoint_dir
 from carecost.sources.tables import read_table
 
 
@@ -64,3 +66,18 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     prints = stored(found.select("*", F.sha2("edited_text", 256).alias("edited_sha256")).drop("edited_text"), "edits")
     return prints.join(edits.near_copies(prints), "fingerprint").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "near_id")
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as WARC archives under the shared checkpoint folder and read them back."""
+    path = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    warc.write_archives(read_table(spark, sf_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents as SentencePiece ids and decode them again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = subwords.encode(read_table(spark, sf_dir, "documents"), model)
+    return subwords.decode(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
