@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions, stored, text_bytes
+from carecost.llm.batches import LOWER, identified, portions, stored, text_bytes
 
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 # One scattered 32-bit value for each byte.
 SCATTER = (((np.arange(256, dtype=np.uint64) + 1) * 0x9E3779B97F4A7C15) >> np.uint64(29)).astype(np.uint32)
 SHORTEST, LONGEST, MASK_BITS = 2048, 65536, 12

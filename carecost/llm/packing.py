@@ -13,13 +13,14 @@ import functools
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions, text_bytes
+from carecost.llm.batches import LOWER, identified, portions, text_bytes
 
 SPANS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = f"{SPANS}, sequence_id long, offset long"
@@ -30,11 +31,12 @@ class WordEncoder:
 
     For tokenizers whose pre-tokenizer never joins characters across white space and drops it,
     a text's ids are those of its words in order. Words are cut at ASCII white space only, so
-    any rarer space stays inside its word and is left to the tokenizer. About ``capacity`` words
+    any rarer space stays inside its word and is left to the tokenizer. The tokenizer ignores
+    case, so A-Z are made small first, but for texts that may hold a special token. About ``capacity`` words
     are remembered before all are forgotten.
     """
 
-    def __init__(self, path: str, capacity: int = 700_000):
+    def __init__(self, path: str, capacity: int = 1_200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -48,23 +50,23 @@ class WordEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
         used, total = self.ends[-1], self.ends[-1] + sizes.sum()
         if total > len(self.ids):
             self.ids = np.concatenate([self.ids[:used], np.zeros(total, np.uint32)])
-        self.ids[used:total] = np.fromiter((i for ids in encoded for i in ids), np.uint32, total - used)
+        self.ids[used:total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total - used)
         self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate([self.ends, used + np.cumsum(sizes)])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """One array of ids for each text."""
-        split = [text.split() for text in texts]
-        words = [word for own in split for word in own]
+        split = [(text if b"<|" in text else text.translate(LOWER)).split() for text in texts]
+        words = list(chain.from_iterable(split))
         if len(self.known) > self.capacity:
             self._forget()
         if new := set(words).difference(self.known):
-            self._learn(sorted(new))
+            self._learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts = self.ends[at]
         sizes = self.ends[at + 1] - starts

@@ -3,7 +3,7 @@
 Every run of ``window`` words is counted in a count-min sketch: tasks send the counters they
 touch, slice by slice, and the slices are merged. The sketch may overestimate a count but never
 underestimates it, so a window it has seen once cannot be repeated. A second pass groups only
-the other windows, exactly, by a 128-bit hash, and finds the smallest document id of each. What
+the other windows, by two hashes with 95 bits together, and finds the smallest document id of each. What
 each document has first is joined back to it, and its other repeated windows are removed.
 
 The sketch has a fixed largest size. Beyond it, more windows reach the exact grouping, which
@@ -12,7 +12,9 @@ costs time but changes no result.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,8 @@ UNBASE = pow(BASE, -1, 1 << 64)
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SLICE_BITS = 22
-FLUSH_WINDOWS = 4_000_000
+FLUSH_WINDOWS = 2_500_000
+PORTION = 1 << 20
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -38,33 +41,43 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+POWERS = functools.cache(lambda size: (_powers(BASE, size), _powers(UNBASE, size)))
+
+
 class Windows:
-    """The word windows of a text, hashed all at once from sums over its bytes."""
+    """The word windows of some texts, hashed all at once from sums over their bytes.
 
-    def __init__(self, text: bytes, window: int):
-        self.text = b" ".join(text.split())
+    The words of all texts lie in one row, joined by one space. ``first`` has the place of each
+    text's first word, and ``at`` the places where a window starts and ends in the same text.
+    """
+
+    def __init__(self, texts: list[bytes], window: int):
+        split = [text.split() for text in texts]
+        self.first = np.cumsum([0, *map(len, split)])
+        self.text = b" ".join(chain.from_iterable(split))
         codes = np.frombuffer(self.text, np.uint8)
         self.ends = np.append(np.flatnonzero(codes == 32), len(codes)) if len(codes) else np.zeros(0, np.int64)
-        self.starts = np.concatenate([[0], self.ends[:-1] + 1])[:len(self.ends)].astype(np.int64)
-        self.count = max(0, len(self.ends) - window + 1)
+        self.starts = np.append(0, self.ends[:-1] + 1)[:len(self.ends)]
         self.window = window
-
-    def hashes(self, powers: np.ndarray, inverse: np.ndarray) -> np.ndarray:
-        if not self.count:
-            return np.zeros(0, np.uint64)
-        codes = np.frombuffer(self.text, np.uint8)
-        if len(codes) > len(powers):
-            powers, inverse = _powers(BASE, len(codes)), _powers(UNBASE, len(codes))
+        inside = np.ones(len(self.ends), bool)
+        for back in range(1, window):
+            inside[np.maximum(self.first[:-1], self.first[1:] - back)[np.diff(self.first) > 0]] = False
+        self.at = np.flatnonzero(inside)
+        if not len(self.at):
+            self.hashes = np.zeros(0, np.uint64)
+            return
+        powers, inverse = POWERS(1 << max(22, len(codes).bit_length()))
         sums = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
-        first = self.starts[:self.count]
-        raw = (sums[self.ends[self.window - 1:]] - sums[first]) * inverse[first]
-        return raw ^ (raw >> np.uint64(32))
+        np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
+        begins = self.starts[self.at]
+        raw = (sums[self.ends[self.at + window - 1]] - sums[begins]) * inverse[begins]
+        self.hashes = raw ^ (raw >> np.uint64(32))
 
-    def digests(self, at: np.ndarray) -> bytes:
-        """The 128-bit hashes of the windows starting at the words ``at``, one after another."""
-        ends = self.ends[at + self.window - 1].tolist()
-        return b"".join([xxhash.xxh3_128_digest(self.text[a:b]) for a, b in zip(self.starts[at].tolist(), ends)])
+    def digests(self, which: np.ndarray) -> np.ndarray:
+        """A second hash, 32 bits and of another kind, of some of the windows."""
+        at = self.at[which]
+        spans = zip(self.starts[at].tolist(), self.ends[at + self.window - 1].tolist())
+        return np.fromiter((xxhash.xxh3_64_intdigest(self.text[a:b]) & 0x7FFFFFFF for a, b in spans), np.int32, len(at))
 
 
 def _counters(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -75,6 +88,8 @@ def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
     """The merged sketch: for each row, a bit for each of 2**bits counters that reached two."""
     slice_bits = min(bits, SLICE_BITS)
 
+    blocks = 1 << max(0, slice_bits - 8)
+
     def send(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         hashes = np.concatenate(pending)
         for row in range(len(ROWS)):
@@ -83,18 +98,18 @@ def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
             edges = np.flatnonzero(np.diff(part, prepend=-1))
             slices, seen = [], []
             for a, b in zip(edges, [*edges[1:], len(at)]):
-                planes = np.zeros((2, 1 << slice_bits), bool)
                 inside = (at[a:b] & np.uint64((1 << slice_bits) - 1)).astype(np.int64)
-                planes[0, inside], planes[1, inside] = True, counts[a:b] > 1
+                # A counter is its last byte, in order, with the number of them in each block of 256.
+                sizes = np.bincount(inside >> 8, minlength=blocks).astype("<u2")
                 slices.append((row << (bits - slice_bits)) + int(part[a]))
-                seen.append(zstandard.compress(np.packbits(planes).tobytes(), 1))
+                seen.append(zstandard.compress(sizes.tobytes() + np.packbits(counts[a:b] > 1).tobytes()
+                                               + (inside & 255).astype(np.uint8).tobytes(), 1))
             yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(seen, pa.binary())], ["slice", "seen"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, inverse = _powers(BASE, 1 << 17), _powers(UNBASE, 1 << 17)
         pending: list[np.ndarray] = []
-        for batch in portions(batches):
-            pending += [Windows(text, window).hashes(powers, inverse) for text in text_bytes(batch)]
+        for batch in portions(batches, limit=PORTION):
+            pending.append(Windows(text_bytes(batch), window).hashes)
             if sum(map(len, pending)) >= FLUSH_WINDOWS:
                 yield from send(pending)
                 pending = []
@@ -105,7 +120,13 @@ def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
         merged: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, seen in zip(batch.column("slice").to_pylist(), batch.column("seen").to_pylist()):
-                once, twice = np.frombuffer(zstandard.decompress(seen), np.uint8).reshape(2, -1)
+                data = np.frombuffer(zstandard.decompress(seen), np.uint8)
+                sizes = data[:2 * blocks].view("<u2").astype(np.int64)
+                inside = data[len(data) - sizes.sum():] + 256 * np.repeat(np.arange(blocks), sizes)
+                planes = np.zeros((2, 1 << slice_bits), bool)
+                planes[0, inside] = True
+                planes[1, inside] = np.unpackbits(data[2 * blocks:len(data) - len(inside)], count=len(inside))
+                once, twice = np.packbits(planes, axis=1)
                 own = merged.setdefault(number, np.zeros((2, len(once)), np.uint8))
                 own[1] |= twice | (own[0] & once)
                 own[0] |= once
@@ -137,13 +158,13 @@ def sketch_bits(text_chars: int, largest: int) -> int:
     return max(12, min(largest, int(text_chars * 2 // 3).bit_length()))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: int = 28, id_col: str = "doc_id",
+def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: int = 29, id_col: str = "doc_id",
                              text_col: str = "text", keep: list[str | Column] | None = None) -> DataFrame:
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and the struct ``kept``, which
-    carries the columns in ``keep`` (by default the id). A text from which words go has its other words joined
-    by one space; any other text stays as it is. A null text has no words and stays null. A null
+    carries the columns in ``keep`` (by default the id). ``kept_text`` has the kept words joined
+    by one space. A null text has no words. A null
     id counts as larger than any other; rows with the same id remove nothing from each other.
     ``largest_bits`` bounds the sketch to two rows of that many counters (as a power of two),
     one bit each, in every task.
@@ -154,49 +175,44 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
     sketch = spark.sparkContext.broadcast(repeated_counters(texts, window, bits))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, inverse = _powers(BASE, 1 << 17), _powers(UNBASE, 1 << 17)
-        for batch in portions(batches):
-            ids, found = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), text_bytes(batch)):
-                own = Windows(text, window)
-                at = _maybe_repeated(sketch.value, own.hashes(powers, inverse), bits)
-                digests = np.unique(np.frombuffer(own.digests(at), "<i8").reshape(-1, 2), axis=0)
-                ids.append(np.full(len(digests), doc_id, np.int64))
-                found.append(digests)
-            both = np.concatenate(found)
+        for batch in portions(batches, limit=PORTION):
+            own = Windows(text_bytes(batch), window)
+            which = _maybe_repeated(sketch.value, own.hashes, bits)
+            ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(own.first))[own.at[which]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.concatenate(ids))], ["high", "low", "doc_id"])
+                [pa.array(own.hashes[which].view(np.int64)), pa.array(own.digests(which)), pa.array(ids)],
+                ["hash", "check", "doc_id"])
 
-    firsts = (texts.mapInArrow(candidates, "high long, low long, doc_id long")
-                   .groupBy("high", "low").agg(F.min("doc_id").alias("first_id"))
-                   .groupBy("first_id").agg(F.collect_list("high").alias("first_here")))
+    firsts = (texts.mapInArrow(candidates, "hash long, check int, doc_id long")
+                   .groupBy("hash", "check").agg(F.min("doc_id").alias("first_id"))
+                   .groupBy("first_id").agg(F.collect_list("hash").alias("first_here")))
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, inverse = _powers(BASE, 1 << 17), _powers(UNBASE, 1 << 17)
-        for batch in portions(batches):
-            words, removed, kept = [], [], []
-            firsts_here = batch.column("first_here")
-            for i, text in enumerate(text_bytes(batch)):
-                own = Windows(text, window)
-                at = _maybe_repeated(sketch.value, own.hashes(powers, inverse), bits)
-                if len(at) and firsts_here[i].is_valid:
-                    highs = np.frombuffer(own.digests(at), "<i8").reshape(-1, 2)[:, 0]
-                    at = at[~np.isin(highs, firsts_here[i].values.to_numpy())]
-                edges = np.zeros(len(own.ends) + 1, np.int64)
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + window, -1)
-                gone = np.cumsum(edges[:-1]) > 0
-                words.append(len(gone))
-                removed.append(int(gone.sum()))
-                if removed[-1]:
-                    split = own.text.split(b" ")
-                    kept.append(b" ".join([split[w] for w in np.flatnonzero(~gone).tolist()]).decode())
-                else:
-                    kept.append(batch.column("text")[i].as_py())
+        for batch in portions(batches, limit=PORTION):
+            own = Windows(text_bytes(batch), window)
+            which = _maybe_repeated(sketch.value, own.hashes, bits)
+            edges = np.zeros(len(own.ends) + 1, np.int64)
+            # ``which`` is in the order of the texts, so each has a range of it.
+            ranges = np.searchsorted(own.at[which], own.first)
+            for i, (a, b) in enumerate(zip(ranges[:-1].tolist(), ranges[1:].tolist())):
+                if a < b:
+                    here = batch.column("first_here")[i]
+                    known = here.values.to_numpy() if here.is_valid else np.zeros(0, np.int64)
+                    gone = which[a:b][~np.isin(own.hashes[which[a:b]].view(np.int64), known)]
+                    edges[own.at[gone]] += 1
+                    edges[own.at[gone] + window] -= 1
+            covered = np.cumsum(edges[:-1]) > 0
+            removed = np.diff(np.append(0, np.cumsum(covered))[own.first])
+            kept = []
+            for a, b, n in zip(own.first[:-1].tolist(), own.first[1:].tolist(), removed.tolist()):
+                words = own.text[own.starts[a]:own.ends[b - 1]] if a < b else b""
+                if n:
+                    split = words.split(b" ")
+                    words = b" ".join([split[w] for w in np.flatnonzero(~covered[a:b]).tolist()])
+                kept.append(words.decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.string()), batch.column("kept")],
-                ["doc_id", "n_words", "n_removed", "kept_text", "kept"])
+                [batch.column("doc_id"), pa.array(np.diff(own.first)), pa.array(removed), pa.array(kept, pa.string()),
+                 batch.column("kept")], ["doc_id", "n_words", "n_removed", "kept_text", "kept"])
 
     carried = F.struct(*(keep or [id_col]))
     whole = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("first_id"),

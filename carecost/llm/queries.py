@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.llm import edits, exact, language, packing, passages, simhash, subwords, toxicity, warc
@@ -19,11 +19,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _joined_words(text: Column) -> Column:
-    """The words of a text joined by one space."""
-    return F.btrim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]+", " "))
-
-
 def pack_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens."""
     return packing.pack(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
@@ -45,7 +40,7 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove passages of 13 words or more that an earlier document has."""
     kept = passages.remove_repeated_passages(read_table(spark, sf_dir, "documents"), window=13)
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(_joined_words(F.col("kept_text")), 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,8 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions, stored, text_bytes
-from carecost.llm.exact import LOWER
+from carecost.llm.batches import LOWER, identified, portions, stored, text_bytes
 from carecost.operators.sites import connected_components
 
 BITS = 64

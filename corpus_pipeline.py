@@ -50,10 +50,13 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages of 13 words or more that an earlier one has."""
-    others = [column for column in docs.columns if column != "text"]
-    cut = remove_repeated_passages(docs, window=13, keep=others)
-    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    """All documents, without the passages of 13 words or more that an earlier one has.
+
+    A text that loses words has the others joined by one space; any other stays as it is.
+    """
+    cut = remove_repeated_passages(docs, window=13, keep=docs.columns)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("kept.text"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
     return cut.select(*[new.get(c, F.col("kept")[c]).alias(c) for c in docs.columns])
 
 
