@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -50,12 +51,14 @@ class WordEncoder:
         self.ends = np.zeros(1, np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        used, total = self.ends[-1], self.ends[-1] + sizes.sum()
-        if total > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.zeros(total, np.uint32)])
-        self.ids[used:total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total - used)
+        flat, sizes = array("I"), []
+        for encoded in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
+            flat.fromlist(ids := encoded.ids)
+            sizes.append(len(ids))
+        used = self.ends[-1]
+        if used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:used], np.zeros(used + len(flat), np.uint32)])
+        self.ids[used:used + len(flat)] = flat
         self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
         self.ends = np.concatenate([self.ends, used + np.cumsum(sizes)])
 
