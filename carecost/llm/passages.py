@@ -31,8 +31,8 @@ UNBASE = pow(BASE, -1, 1 << 64)
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SLICE_BITS = 22
-FLUSH_WINDOWS = 2_500_000
-PORTION = 1 << 20
+FLUSH_WINDOWS = 1_000_000
+PORTION = 1_000_000
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -66,7 +66,7 @@ class Windows:
         if not len(self.at):
             self.hashes = np.zeros(0, np.uint64)
             return
-        powers, inverse = POWERS(1 << max(22, len(codes).bit_length()))
+        powers, inverse = POWERS(1 << max(20, len(codes).bit_length()))
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
         begins = self.starts[self.at]
