@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +58,25 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def held_out(id_col: str) -> Column:
     """Whether a row belongs to the fifth of the documents that no model learns from."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
+
+
+def pressed(df: DataFrame) -> DataFrame:
+    """``df`` with its ``text`` column as compressed UTF-8, to move long texts at half the size.
+
+    ``unpressed`` gives the texts back inside a task. A null text becomes an empty one.
+    """
+
+    def press(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressor = zstandard.ZstdCompressor(level=3, write_content_size=True)
+        for batch in portions(batches):
+            small = pa.array([compressor.compress(text) for text in text_bytes(batch)], pa.binary())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", small)
+
+    fields = [f"`{f.name}` {'binary' if f.name == 'text' else f.dataType.simpleString()}" for f in df.schema]
+    return df.mapInArrow(press, ", ".join(fields))
+
+
+def unpressed(batch: pa.RecordBatch) -> list[bytes]:
+    """The texts of a batch whose ``text`` was compressed by ``pressed``."""
+    reader = zstandard.ZstdDecompressor()
+    return [reader.decompress(text) for text in batch.column("text").to_pylist()]

@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions, stored, text_bytes
+from carecost.llm.batches import identified, portions, pressed, text_bytes, unpressed
 
 # An odd multiplier gives powers that can be undone modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -31,8 +31,8 @@ UNBASE = pow(BASE, -1, 1 << 64)
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SLICE_BITS = 22
-FLUSH_WINDOWS = 1_000_000
-PORTION = 1_000_000
+FLUSH_WINDOWS = 2_000_000
+PORTION = 1_000_000  # bytes of text hashed at a time
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -162,9 +162,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
                              text_col: str = "text", keep: list[str | Column] | None = None) -> DataFrame:
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
-    Returns ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and the struct ``kept``, which
+    Returns ``doc_id``, the whole ``text``, ``n_words``, ``n_removed``, ``kept_text`` and the struct ``kept``, which
     carries the columns in ``keep`` (by default the id). ``kept_text`` has the kept words joined
-    by one space. A null text has no words. A null
+    by one space. A null text counts as empty. A null
     id counts as larger than any other; rows with the same id remove nothing from each other.
     ``largest_bits`` bounds the sketch to two rows of that many counters (as a power of two),
     one bit each, in every task.
@@ -189,7 +189,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, limit=PORTION):
-            own = Windows(text_bytes(batch), window)
+            texts_here = unpressed(batch)
+            own = Windows(texts_here, window)
             which = _maybe_repeated(sketch.value, own.hashes, bits)
             edges = np.zeros(len(own.ends) + 1, np.int64)
             # ``which`` is in the order of the texts, so each has a range of it.
@@ -211,13 +212,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
                     words = b" ".join([split[w] for w in np.flatnonzero(~covered[a:b]).tolist()])
                 kept.append(words.decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(own.first)), pa.array(removed), pa.array(kept, pa.string()),
-                 batch.column("kept")], ["doc_id", "n_words", "n_removed", "kept_text", "kept"])
+                [batch.column("doc_id"), pa.array([text.decode() for text in texts_here], pa.string()), pa.array(np.diff(own.first)), pa.array(removed), pa.array(kept, pa.string()),
+                 batch.column("kept")], ["doc_id", "text", "n_words", "n_removed", "kept_text", "kept"])
 
     carried = F.struct(*(keep or [id_col]))
     whole = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("first_id"),
                         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         carried.alias("kept"))
-    joined = whole.join(stored(firsts, "first-windows"), "first_id", "left").drop("first_id")
+    joined = pressed(whole).join(firsts, "first_id", "left").drop("first_id")
     kept_type = whole.schema["kept"].dataType.simpleString()
-    return joined.mapInArrow(remove, f"doc_id long, n_words long, n_removed long, kept_text string, kept {kept_type}")
+    return joined.mapInArrow(remove, f"doc_id long, text string, n_words long, n_removed long, kept_text string, kept {kept_type}")

@@ -54,10 +54,11 @@ def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     A text that loses words has the others joined by one space; any other stays as it is.
     """
-    cut = remove_repeated_passages(docs, window=13, keep=docs.columns)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("kept.text"))
+    others = [column for column in docs.columns if column != "text"]
+    cut = remove_repeated_passages(docs, window=13, keep=others)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
-    return cut.select(*[new.get(c, F.col("kept")[c]).alias(c) for c in docs.columns])
+    return cut.select(*[(new[c] if c in new else F.col("kept")[c]).alias(c) for c in docs.columns])
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
