@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions, stored
+from carecost.llm.batches import identified, portions, pressed, stored, unpressed
 from carecost.operators.sites import connected_components
 
 # Sampled steps in each doubling of the walk; each gives half a byte of the fingerprint.
@@ -114,9 +114,9 @@ def from_hex(texts: list[str]) -> np.ndarray:
 def with_next(docs: DataFrame, id_col: str, text_col: str, bucket_chars: int) -> DataFrame:
     """Documents in buckets of consecutive ids, each followed by the first one of the next bucket.
 
-    Returns ``bucket``, ``guest`` (true for that extra row), ``doc_id`` and ``text``, sorted in
-    each partition. The last bucket is followed by the very first document. A null id comes
-    first; rows with equal ids are in the order of their texts.
+    Returns ``bucket``, ``guest`` (true for that extra row), ``doc_id`` and ``text`` (compressed),
+    sorted in each partition. The last bucket is followed by the very first document. A null id comes
+    first; rows with equal ids are in the order of a hash of their texts.
     """
     texts = identified(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     texts = texts.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63))))
@@ -131,7 +131,8 @@ def with_next(docs: DataFrame, id_col: str, text_col: str, bucket_chars: int) ->
         hosts = F.create_map(*[F.lit(x) for item in before.items() for x in item])
         guests = texts.where(F.col("key").isin(list(before))).withColumn("bucket", hosts[F.col("key")])
         own = own.unionByName(guests.withColumn("guest", F.lit(True)))
-    return (own.repartition(len(firsts) or 1, "bucket").sortWithinPartitions("bucket", "guest", "key", "text")
+    own = pressed(own.withColumn("tie", F.xxhash64("text")))
+    return (own.repartition(len(firsts) or 1, "bucket").sortWithinPartitions("bucket", "guest", "key", "tie")
                .select("bucket", "guest", "doc_id", "text"))
 
 
@@ -165,8 +166,9 @@ def edited_fingerprints(docs: DataFrame, share: int = 4, id_col: str = "doc_id",
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
-        for batch in portions(batches, limit=16 << 20):
-            waiting += zip(*[batch.column(c).to_pylist() for c in ("bucket", "guest", "doc_id", "text")])
+        for batch in portions(batches, limit=6 << 20):
+            waiting += zip(*[batch.column(c).to_pylist() for c in ("bucket", "guest", "doc_id")],
+                           [text.decode() for text in unpressed(batch)])
             if any(not row[1] for row in waiting[:-1]):
                 yield compare(waiting)
             waiting = waiting[-1:]
@@ -177,7 +179,8 @@ def edited_fingerprints(docs: DataFrame, share: int = 4, id_col: str = "doc_id",
 
 
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
-    """Group documents whose fingerprints are alike: ``fingerprint`` and ``near_id``.
+    """Group documents whose fingerprints are alike: ``doc_id`` and ``near_id``, for those with
+    a smaller id in their group.
 
     ``prints`` has ``doc_id`` and ``fingerprint``. Bands of sampled digits from the last two
     blocks but one, which stand for most of a text, bring candidates together; each is verified
@@ -191,11 +194,11 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
         lambda block: F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - BAND), F.lit(BAND)), lambda at: F.struct(
             (block * SAMPLES + at).alias("at"),
             F.substring(F.col("fingerprint"), block * SAMPLES + at + 1, F.lit(BAND)).alias("digits"))))))
-    banded = values.select("node", "fingerprint", bands.alias("band")).where("node IS NOT NULL").distinct()
-    heads = banded.groupBy("band").agg(F.min(F.struct("node", "fingerprint")).alias("head"), F.count(F.lit(1)).alias("n"))
-    pairs = (banded.join(heads.where("n > 1"), "band").where("node > head.node")
-                   .select("node", "fingerprint", F.col("head.node").alias("loc"), F.col("head.fingerprint").alias("other"))
-                   .distinct())
+    banded = values.select("node", bands.alias("band")).where("node IS NOT NULL").select(
+        "node", F.xxhash64("band").alias("band")).distinct()
+    heads = banded.groupBy("band").agg(F.min("node").alias("loc"), F.count(F.lit(1)).alias("n"))
+    pairs = banded.join(heads.where("n > 1"), "band").where("node > loc").select("node", "loc").distinct()
+    pairs = pairs.join(values, "node").join(values.select(F.col("node").alias("loc"), F.col("fingerprint").alias("other")), "loc")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "fingerprint"):
@@ -205,4 +208,6 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
     alike = stored(pairs.mapInArrow(verify, "node long, loc long"), "edit-links")
     labels = connected_components(alike.unionByName(alike.select(F.col("loc").alias("node"), "loc")).distinct())
-    return values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
+    groups = values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
+    return prints.select("doc_id", "fingerprint").join(groups, "fingerprint").where("doc_id > near_id").select(
+        "doc_id", "near_id").distinct()

@@ -59,8 +59,10 @@ def edit_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint all documents and an edited copy of each, and group near copies."""
     found = edits.edited_fingerprints(read_table(spark, sf_dir, "documents"))
     prints = stored(found.select("*", F.sha2("edited_text", 256).alias("edited_sha256")).drop("edited_text"), "edits")
-    return prints.join(edits.near_copies(prints), "fingerprint").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "near_id")
+    near = stored(edits.near_copies(prints), "near-copies")
+    return prints.join(near, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+        F.coalesce("near_id", "doc_id").alias("near_id"))
 
 
 def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
