@@ -66,16 +66,12 @@ def parse_object(text: str | None) -> tuple[bool, list[tuple[str, str | None]]]:
     if text is None:
         return False, []
     try:
-        obj = json.loads(text, object_pairs_hook=lambda kv: kv, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return False, []
-    if not isinstance(obj, list) or (obj and not isinstance(obj[0], tuple)):
+    if not isinstance(obj, dict):
         return False, []
-    if not text.lstrip(" \t\n\r").startswith("{"):
-        return False, []
-    merged: dict[str, str | None] = {}
-    for name, value in obj:
-        merged[name] = _as_text(value)
+    merged = {name: _as_text(value) for name, value in obj.items()}
     try:
         for name, value in merged.items():
             name.encode("utf-8")

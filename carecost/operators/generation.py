@@ -56,11 +56,11 @@ def build_prompts(batches: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFr
 
 
 def generate_descriptions(prompts: DataFrame, complete: Callable[[str], str],
-                          partitions: int | None = None) -> DataFrame:
+                          partitions: int = 8) -> DataFrame:
     """Call ``complete`` once per prompt on the executors.
 
     Returns ``batch_id``, ``attempt`` (1), ``response`` and ``error``: a failed call records
-    its error and the other batches go on. ``partitions`` caps concurrent calls. The result
+    its error and the other batches go on. ``partitions`` is the number of concurrent calls. The result
     is not cached here; store it before reading it twice.
     """
 
@@ -81,9 +81,7 @@ def generate_descriptions(prompts: DataFrame, complete: Callable[[str], str],
                 "error": errors,
             })
 
-    src = prompts.select("batch_id", "prompt")
-    if partitions:
-        src = src.repartition(partitions, "batch_id")
+    src = prompts.select("batch_id", "prompt").repartition(partitions)
     return src.mapInPandas(call, "batch_id long, attempt int, response string, error string")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carecost.schema import (
@@ -38,6 +38,15 @@ from carecost.schema import (
 _ATTRIBUTES = [ZIP, CITY, STATE, NAME, STREET]
 
 
+def _exact_sum(amount: str) -> Column:
+    """A sum of amounts that doesn't depend on the order of the rows, to nine decimals."""
+    return F.sum(F.col(amount).cast("decimal(20,9)"))
+
+
+def _mean(total: Column, count: Column) -> Column:
+    return F.try_divide(total.cast("double"), count)
+
+
 def price_stats(rows: DataFrame, keys: Sequence[str] = (STREET, CODE),
                 attributes: Sequence[str] | None = None, service_rows: bool = False,
                 distinct: str = "set") -> DataFrame:
@@ -53,20 +62,20 @@ def price_stats(rows: DataFrame, keys: Sequence[str] = (STREET, CODE),
     first = F.struct(F.col(SRC_LINE).alias("_pos"), *[F.col(a) for a in attrs])
     if distinct == "set":
         per_key = rows.groupBy(*keys).agg(
-            *[F.avg(a).alias(a) for a in AMOUNTS],
+            *[_mean(_exact_sum(a), F.count(a)).alias(a) for a in AMOUNTS],
             F.size(F.collect_set(NPI)).cast("long").alias("provider_count"),
             F.count(F.lit(1)).alias("service_rows"),
             *([F.min(first).alias("_first")] if attrs else []),
         )
     elif distinct == "two_level":
         per_provider = rows.groupBy(*keys, NPI).agg(
-            *[F.sum(a).alias(f"_s_{a}") for a in AMOUNTS],
+            *[_exact_sum(a).alias(f"_s_{a}") for a in AMOUNTS],
             *[F.count(a).alias(f"_n_{a}") for a in AMOUNTS],
             F.count(F.lit(1)).alias("_rows"),
             *([F.min(first).alias("_first")] if attrs else []),
         )
         per_key = per_provider.groupBy(*keys).agg(
-            *[F.try_divide(F.sum(f"_s_{a}"), F.sum(f"_n_{a}")).alias(a) for a in AMOUNTS],
+            *[_mean(F.sum(f"_s_{a}"), F.sum(f"_n_{a}")).alias(a) for a in AMOUNTS],
             F.count(F.lit(1)).alias("provider_count"),
             F.sum("_rows").alias("service_rows"),
             *([F.min("_first").alias("_first")] if attrs else []),

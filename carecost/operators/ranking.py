@@ -1,7 +1,8 @@
 """Global row ranks without a single-partition window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task. Here the rows
-are range-partitioned and sorted instead; each partition's row count gives a prefix sum
+are range-partitioned, sorted and checkpointed, so that the counts and the ranks come from the
+same partitions; each partition's row count gives a prefix sum
 (a table with one row per partition), and a row's rank is its partition's offset plus its
 position inside the partition.
 """
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carecost.session import checkpoint_dir
+
 
 def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> DataFrame:
     """Add a 0-based rank column in ascending ``order`` (ties in an arbitrary order).
@@ -21,9 +24,10 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
     be reproducible.
     """
     cols = list(order)
+    checkpoint_dir(df.sparkSession)
     ordered = (df.repartitionByRange(*cols).sortWithinPartitions(*cols)
                  .withColumn("_pid", F.spark_partition_id())
-                 .withColumn("_id", F.monotonically_increasing_id()))
+                 .withColumn("_id", F.monotonically_increasing_id())).checkpoint()
     blocks = ordered.groupBy("_pid").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     prefix = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_pid", "_first",
@@ -41,12 +45,9 @@ def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFram
     many tasks by value. The sorted rows are checkpointed (to the session's checkpoint
     folder) because they are read twice: once for the per-(group, partition) counts and once
     for the positions. The counts form a table with at most one row per group plus one per
-    partition; it is broadcast, so the sorted rows are never shuffled again. Callers group by
-    keys of the code system (codes, states), which bounds that table. Rows with a null
+    partition; Spark broadcasts it if it is small. Rows with a null
     ``value`` are dropped. Tied values get consecutive positions.
     """
-    from carecost.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     g = F.struct(*[F.col(c) for c in group]).alias("_g")
     base = df.where(F.col(value).isNotNull()).withColumn("_g", g)
@@ -60,7 +61,7 @@ def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFram
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
         F.sum("_cnt").over(Window.partitionBy("_g")).alias("_n"),
     )
-    ranked = ordered.join(F.broadcast(offsets), ["_g", "_pid"])
+    ranked = ordered.join(offsets, ["_g", "_pid"])
     return ranked.withColumn("_pos", F.col("_start") + F.col("_id") - F.col("_first")).drop(
         "_g", "_pid", "_id", "_first", "_start")
 

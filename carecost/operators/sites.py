@@ -27,18 +27,17 @@ def provider_locations(rows: DataFrame) -> DataFrame:
                 .where(F.col("loc").isNotNull()).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component labels for a bipartite edge table (``node`` long, ``loc`` any type).
 
-    Returns ``node`` and ``label`` (the least node of its component). ``max_rounds`` only
-    guards against a non-converging input; reaching it raises instead of returning labels
-    that are not final.
+    Returns ``node`` and ``label`` (the least node of its component). Labels only ever
+    fall, so the rounds end when none changes.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
     edges = edges.checkpoint()
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         loc_label = (edges.join(labels, "node").groupBy("loc").agg(F.min("label").alias("loc_label")))
         spread = (edges.join(loc_label, "loc").groupBy("node").agg(F.min("loc_label").alias("label")))
         parent = spread.select(F.col("node").alias("label"), F.col("label").alias("parent"))
@@ -50,7 +49,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = new_labels
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def provider_sites(rows: DataFrame) -> DataFrame:

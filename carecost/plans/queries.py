@@ -24,7 +24,7 @@ from carecost.operators import (
 )
 from carecost.plans import jobs
 from carecost.plans.inputs import Inputs
-from carecost.schema import CODE, PATIENT, SRC_LINE, TYPED_SERVICE_COLUMNS, ZIP
+from carecost.schema import CODE, PATIENT, REQUESTS_SCHEMA, SERVICES_SCHEMA, SRC_LINE, TYPED_SERVICE_COLUMNS, ZIP
 from carecost.sources.sinks import TableStore, is_directory, write_lines, write_records
 from carecost.sources.tables import table_path
 from carecost.streaming import common, requests, services
@@ -157,9 +157,9 @@ def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                                   (F.col("provider_count") >= 3).cast("long"))))
     raw_columns = len(TYPED_SERVICE_COLUMNS) - 1
     return counts.agg(
-        F.sum("r").alias("raw_rows"), F.lit(raw_columns).cast("int").alias("raw_columns"),
-        F.sum("k").alias("kept_rows"), F.sum("g").alias("groups"),
-        F.sum("w").alias("well_served_groups"))
+        F.coalesce(F.sum("r"), zero).alias("raw_rows"), F.lit(raw_columns).cast("int").alias("raw_columns"),
+        F.coalesce(F.sum("k"), zero).alias("kept_rows"), F.coalesce(F.sum("g"), zero).alias("groups"),
+        F.coalesce(F.sum("w"), zero).alias("well_served_groups"))
 
 
 def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -170,6 +170,10 @@ def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataF
 # ---------------------------------------------------------------- lookups and requests
 
 
+# Stands for the parts of the most requested pair where no question is given.
+MOST_REQUESTED = "<most requested>"
+
+
 def popular_request(spark: SparkSession, base_dir: str) -> tuple[str | None, str | None]:
     """The most requested (ZIP, code) pair among requests with both parts (ties by ZIP, code).
 
@@ -183,14 +187,14 @@ def popular_request(spark: SparkSession, base_dir: str) -> tuple[str | None, str
     return (top[0]["zip"], top[0]["code"]) if top else (None, None)
 
 
-def lookup_price(spark: SparkSession, base_dir: str, zip_code: str | None = None,
-                 code: str | None = None) -> DataFrame:
+def lookup_price(spark: SparkSession, base_dir: str, zip_code: str | None = MOST_REQUESTED,
+                 code: str | None = MOST_REQUESTED) -> DataFrame:
     """Answer one price request against the price table.
 
-    Without arguments the most requested (ZIP, code) pair of ``price_requests`` is asked.
-    Use :func:`carecost.operators.lookup.lookup` directly for the no-request default answer.
+    By default the most requested (ZIP, code) pair of ``price_requests`` is asked. ``None`` for
+    both says that no request was made, which gives one row of zeros.
     """
-    if zip_code is None and code is None:
+    if zip_code == code == MOST_REQUESTED:
         zip_code, code = popular_request(spark, base_dir)
     return lookup.lookup(Inputs(spark, base_dir).price_stats, zip_code, code)
 
@@ -455,7 +459,7 @@ def _stream_source(spark: SparkSession, base_dir: str, name: str):
     """A table of the folder read as a stream of files with its declared schema: the table's
     own folder when it is one, else the table's file picked out of the shared folder."""
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
+    schema = {"provider_services": SERVICES_SCHEMA, "price_requests": REQUESTS_SCHEMA}[name]
     if is_directory(spark, path):
         return file_stream(spark, path, schema)
     return file_stream(spark, base_dir, schema, glob=f"{name}.parquet")
@@ -468,7 +472,9 @@ def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir,
                                                  requests.ANSWERS_REVISION)
     requests.answer_requests(_stream_source(spark, base_dir, "price_requests"), prices, output, checkpoint)
-    return spark.read.parquet(output).select(*requests.ANSWER_COLUMNS)
+    answered = requests.stored_answers(spark, output)
+    return (requests.answers(Inputs(spark, base_dir).requests.limit(0), prices) if answered is None
+            else answered.select(*requests.ANSWER_COLUMNS))
 
 
 def ingest_services_stream(spark: SparkSession, base_dir: str) -> DataFrame:

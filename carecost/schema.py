@@ -52,6 +52,18 @@ MISSING_TOKENS: list[str] = [
 # ZIP values the loader treats as placeholders, compared after stripping and before padding.
 PLACEHOLDER_ZIPS: tuple[str, ...] = ("99999", "000000")
 
+# The columns of the service extract and of price requests, as their files declare them.
+SERVICES_SCHEMA = (
+    "Rndrng_NPI long, Rndrng_Prvdr_Last_Org_Name string, Rndrng_Prvdr_First_Name string, "
+    "Rndrng_Prvdr_Crdntls string, Rndrng_Prvdr_Ent_Cd string, Rndrng_Prvdr_St1 string, "
+    "Rndrng_Prvdr_St2 string, Rndrng_Prvdr_City string, Rndrng_Prvdr_State_Abrvtn string, "
+    "Rndrng_Prvdr_Zip5 string, Rndrng_Prvdr_Type string, Place_Of_Srvc string, HCPCS_Cd string, "
+    "HCPCS_Desc string, HCPCS_Drug_Ind string, Tot_Benes long, Tot_Srvcs double, "
+    "Tot_Bene_Day_Srvcs long, Avg_Sbmtd_Chrg double, Avg_Mdcr_Alowd_Amt double, "
+    "Avg_Mdcr_Pymt_Amt double, Avg_Mdcr_Stdzd_Amt double, src_line long"
+)
+REQUESTS_SCHEMA = "request_id long, zip string, code string, requested_at timestamp, received_at timestamp"
+
 # Output columns of the street and code price table, in order.
 PRICE_STATS_COLUMNS: list[str] = [
     STREET, CODE, CHARGE, ALLOWED, PAYMENT, PATIENT, "provider_count", ZIP, CITY, STATE, NAME,

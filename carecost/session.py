@@ -58,6 +58,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder for the tables that jobs store (``spark.sql.warehouse.dir``)."""
+    """Root folder for the tables that jobs store (``spark.sql.warehouse.dir``).
+
+    Its default lies in the driver's working directory, which other machines don't see, so a
+    cluster session has to name one.
+    """
+    if not _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder shared by the cluster")
     root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")

@@ -107,11 +107,11 @@ def write_records(df: DataFrame, path: str) -> None:
 def write_lines(df: DataFrame, column: str, path: str, order: str) -> None:
     """Write one text column as a single file, one value per line, ordered by ``order``.
 
-    The sort is global; the final single-file write is one task, which suits line lists such
-    as the description list this is used for.
+    One task sorts and writes the file, which suits line lists such as the description list
+    this is used for.
     """
-    (df.orderBy(order).select(F.col(column).cast("string"))
-       .coalesce(1).write.mode("errorifexists").text(path))
+    (df.select(F.col(column).cast("string").alias("value"), F.col(order).alias("_order"))
+       .repartition(1).sortWithinPartitions("_order").select("value").write.mode("errorifexists").text(path))
 
 
 def write_mapping(df: DataFrame, key: str, value: str, path: str) -> None:
@@ -121,18 +121,16 @@ def write_mapping(df: DataFrame, key: str, value: str, path: str) -> None:
     pair but the first) between a line ``{`` and a line ``}``, so the object is never built in
     memory: the sorted pairs stream through the one task that writes the file.
     """
-    from carecost.operators.ranking import global_rank
-
     pair = F.regexp_replace(F.to_json(F.create_map(F.col(key).cast("string"), F.col(value).cast("string"))),
                             r"^\{|\}$", "")
-    ranked = global_rank(df.where(F.col(key).isNotNull()).select(F.col(key).alias("_k"), pair.alias("_p")),
-                         ["_k"], "_r")
-    lines = ranked.select(F.lit(1).alias("_section"), "_k",
-                          F.when(F.col("_r") == 0, F.col("_p")).otherwise(F.concat(F.lit(","), "_p")).alias("value"))
+    pairs = df.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("_k"), pair.alias("_p"))
+    first = pairs.agg(F.min("_k")).first()[0]
+    lines = pairs.select(F.lit(1).alias("_section"), "_k",
+                         F.when(F.col("_k") == F.lit(first), F.col("_p")).otherwise(F.concat(F.lit(","), "_p")).alias("value"))
     spark = df.sparkSession
     frame = spark.createDataFrame([(0, "", "{"), (2, "", "}")], "_section int, _k string, value string")
-    (lines.unionByName(frame).orderBy("_section", "_k").select("value")
-          .coalesce(1).write.mode("errorifexists").text(path))
+    (lines.unionByName(frame).repartition(1).sortWithinPartitions("_section", "_k").select("value")
+          .write.mode("errorifexists").text(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,

@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carecost.operators.ranking import global_rank
+from carecost.schema import SRC_LINE
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a folder of tables."""
@@ -38,11 +41,15 @@ def read_services(spark: SparkSession, path: str, fmt: str | None = None,
 
     CSV columns all arrive as strings; ``operators.cleaning.typed_services`` picks the loaded
     columns by name and casts them. ``multiline`` handles quoted line breaks at the cost of
-    file splitting, so it is off by default.
+    file splitting, so it is off by default. A CSV without a ``src_line`` column gets one: the
+    row's place in file order, from 0.
     """
     kind = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
     if kind == "csv":
-        return _csv(spark, path, multiline)
+        rows = _csv(spark, path, multiline)
+        if SRC_LINE in rows.columns:
+            return rows
+        return global_rank(rows.select("*", _file_order().alias("_position")), ["_position"], SRC_LINE).drop("_position")
     return spark.read.parquet(path)
 
 
@@ -79,8 +86,6 @@ def read_code_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.lower().endswith(".parquet"):
         return spark.read.parquet(path).select("line_no", "value")
-    from carecost.operators.ranking import global_rank
-
     lines = spark.read.text(path).select(_file_order().alias("pos"), "value")
     ranked = global_rank(lines, ["pos"], "_rank")
     return ranked.select((F.col("_rank") + 1).cast("long").alias("line_no"), "value")

@@ -80,3 +80,34 @@ def test_exact_median_of_a_hot_group(spark):
     df = spark.createDataFrame(rows, "g string, x double").repartition(6)
     got = {r.g: r.x for r in pricing.exact_medians(df, "g", ["x"]).collect()}
     assert got == {"hot": 5000.0, "even": 2.5}
+
+
+def test_global_rank_keeps_every_row(spark):
+    from carecost.operators.ranking import global_rank
+
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        for rows in (50_000, 400_000):
+            df = spark.range(rows).selectExpr("hash(id) * 4294967296 + id AS k", "concat('v', id) AS v")
+            ranked = global_rank(df, ["k"], "r").selectExpr("count(*) n", "count(DISTINCT r) d", "min(r) a", "max(r) b", "count(v) v")
+            assert tuple(ranked.first()) == (rows, rows, 0, rows - 1, rows)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_prices_do_not_depend_on_partitioning(spark, small_dir):
+    from carecost.operators.pricing import street_code_stats
+    from carecost.plans.inputs import Inputs
+
+    kept = Inputs(spark, small_dir).kept
+    one, other = street_code_stats(kept.repartition(1)), street_code_stats(kept.repartition(7, "src_line"))
+    assert sorted(map(str, one.collect())) == sorted(map(str, other.collect()))
+
+
+def test_no_request_gives_zeros_and_nested_answers_stay_json(spark, small_dir):
+    from carecost.functions.jsontext import parse_object
+    from carecost.plans import queries
+
+    assert tuple(queries.lookup_price(spark, small_dir, None, None).first()) == (0.0, 0.0, 0.0, 0.0)
+    assert parse_object('{"A": {"x": 1}, "B": "b", "B": "c"}') == (True, [("A", '{"x": 1}'), ("B", "c")])
