@@ -84,8 +84,29 @@ def _counters(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (hashes * np.uint64(ROWS[row])) >> np.uint64(64 - bits)
 
 
-def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
-    """The merged sketch: for each row, a bit for each of 2**bits counters that reached two."""
+class Sketch:
+    """The merged sketch: for each row, a bit for each of 2**bits counters that reached two.
+
+    Few of the bits are set, so it travels compressed.
+    """
+
+    def __init__(self, packed: list[bytes], bits: int):
+        self.rows, self.bits = [np.frombuffer(zstandard.decompress(row), np.uint8) for row in packed], bits
+
+    def __reduce__(self):
+        return Sketch, ([zstandard.compress(row.data, 1) for row in self.rows], self.bits)
+
+    def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of all hashes that were counted twice or more, and of a few others."""
+        found = np.ones(len(hashes), bool)
+        for number, row in enumerate(self.rows):
+            at = _counters(hashes, number, self.bits).astype(np.int64)
+            found &= (row[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+        return np.flatnonzero(found)
+
+
+def repeated_counters(texts: DataFrame, window: int, bits: int) -> Sketch:
+    """Count all windows of ``texts``: each task sends slices of its sketch, which are merged."""
     slice_bits = min(bits, SLICE_BITS)
 
     blocks = 1 << max(0, slice_bits - 8)
@@ -123,16 +144,15 @@ def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
                 data = np.frombuffer(zstandard.decompress(seen), np.uint8)
                 sizes = data[:2 * blocks].view("<u2").astype(np.int64)
                 inside = data[len(data) - sizes.sum():] + 256 * np.repeat(np.arange(blocks), sizes)
-                planes = np.zeros((2, 1 << slice_bits), bool)
-                planes[0, inside] = True
-                planes[1, inside] = np.unpackbits(data[2 * blocks:len(data) - len(inside)], count=len(inside))
-                once, twice = np.packbits(planes, axis=1)
-                own = merged.setdefault(number, np.zeros((2, len(once)), np.uint8))
-                own[1] |= twice | (own[0] & once)
-                own[0] |= once
+                twice = np.unpackbits(data[2 * blocks:len(data) - len(inside)], count=len(inside)).astype(bool)
+                if number not in merged:
+                    merged[number] = np.zeros((2, 1 << slice_bits), bool)
+                once_before, twice_before = merged[number]
+                twice_before[inside] |= twice | once_before[inside]
+                once_before[inside] = True
         yield pa.RecordBatch.from_arrays([
             pa.array(list(merged), pa.int64()),
-            pa.array([zstandard.compress(own[1].tobytes(), 1) for own in merged.values()], pa.binary()),
+            pa.array([zstandard.compress(np.packbits(own[1]).tobytes(), 1) for own in merged.values()], pa.binary()),
         ], ["slice", "seen"])
 
     slices = len(ROWS) << (bits - slice_bits)
@@ -142,15 +162,7 @@ def repeated_counters(texts: DataFrame, window: int, bits: int) -> list[bytes]:
     sketch = np.zeros((slices, max(1, (1 << slice_bits) // 8)), np.uint8)
     for row in whole.collect():
         sketch[row["slice"]] = np.frombuffer(zstandard.decompress(row["seen"]), np.uint8)
-    return [part.tobytes() for part in sketch.reshape(len(ROWS), -1)]
-
-
-def _maybe_repeated(sketch: list[bytes], hashes: np.ndarray, bits: int) -> np.ndarray:
-    found = np.ones(len(hashes), bool)
-    for row, planes in enumerate(sketch):
-        at = _counters(hashes, row, bits).astype(np.int64)
-        found &= (np.frombuffer(planes, np.uint8)[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-    return np.flatnonzero(found)
+    return Sketch([zstandard.compress(row.data, 1) for row in sketch.reshape(len(ROWS), -1)], bits)
 
 
 def sketch_bits(text_chars: int, largest: int) -> int:
@@ -177,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, limit=PORTION):
             own = Windows(text_bytes(batch), window)
-            which = _maybe_repeated(sketch.value, own.hashes, bits)
+            which = sketch.value.maybe_repeated(own.hashes)
             ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(own.first))[own.at[which]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own.hashes[which].view(np.int64)), pa.array(own.digests(which)), pa.array(ids)],
@@ -191,7 +203,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: in
         for batch in portions(batches, limit=PORTION):
             texts_here = unpressed(batch)
             own = Windows(texts_here, window)
-            which = _maybe_repeated(sketch.value, own.hashes, bits)
+            which = sketch.value.maybe_repeated(own.hashes)
             edges = np.zeros(len(own.ends) + 1, np.int64)
             # ``which`` is in the order of the texts, so each has a range of it.
             ranges = np.searchsorted(own.at[which], own.first)
