@@ -32,6 +32,7 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

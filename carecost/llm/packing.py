@@ -37,15 +37,15 @@ class WordEncoder:
     are remembered before all are forgotten.
     """
 
-    def __init__(self, path: str, capacity: int = 1_200_000):
+    def __init__(self, path: str, capacity: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.capacity = capacity
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(1, np.int64)
@@ -67,7 +67,7 @@ class WordEncoder:
         split = [(text if b"<|" in text else text.translate(LOWER)).split() for text in texts]
         words = list(chain.from_iterable(split))
         if len(self.known) > self.capacity:
-            self._forget()
+            self.forget()
         if new := set(words).difference(self.known):
             self._learn(list(new))
         at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
@@ -81,7 +81,7 @@ class WordEncoder:
 
 @functools.cache
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker, so that its words serve all of the worker's tasks."""
+    """One encoder for each Python worker. Tasks forget its words at their end."""
     return WordEncoder(path)
 
 
@@ -99,6 +99,7 @@ def token_spans(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id
                          for at in range(0, len(ids), length) for piece in [ids[at:at + length]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        encoder.forget()
 
     return identified(docs, id_col, text_col).mapInArrow(cut, SPANS)
 
