@@ -52,7 +52,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Only the id and the text, as ``doc_id`` and ``text``; no other column can interfere."""
+    """Only the id and the text, as ``doc_id`` and ``text``; no other column can interfere.
+
+    Texts are long, so a session that has Spark's default of 10,000 rows in an Arrow batch gets
+    1,000: the batches that a task holds then stay small.
+    """
+    conf = docs.sparkSession.conf
+    if conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 

@@ -31,8 +31,8 @@ UNBASE = pow(BASE, -1, 1 << 64)
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 SLICE_BITS = 22
-FLUSH_WINDOWS = 2_000_000
-PORTION = 1_000_000  # bytes of text hashed at a time
+FLUSH_WINDOWS = 1_000_000
+PORTION = 800_000  # bytes of text hashed at a time
 
 
 def _powers(base: int, count: int) -> np.ndarray:
