@@ -38,7 +38,8 @@ class Subwords:
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.ids = {names[i]: i for i in plain}
         self.scores = [model.get_score(i) for i in range(size)]
-        self.longest = max(map(len, self.ids), default=1)
+        # Going back from a place, a piece can only begin while what is passed ends some piece.
+        self.tails = {name[at:] for name in self.ids for at in range(len(name))}
         self.bytes = {int(names[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
         self.content = [b"" if model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in range(size)]
@@ -75,16 +76,19 @@ class Subwords:
             del path[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 best = None
-                for start in range(max(0, end - self.longest), end):
-                    piece = word[start:end]
+                pieces, start = [], end - 1
+                while start >= 0 and (piece := word[start:end]) in self.tails:
                     if piece in self.ids:
-                        score, before = path[start]
-                        if self.merges:
-                            if self.stays(before if before in self.ids else "", piece):
-                                best = (0.0, piece)
-                                break
-                        elif best is None or score + self.scores[self.ids[piece]] > best[0]:
-                            best = (score + self.scores[self.ids[piece]], piece)
+                        pieces.append((start, piece))
+                    start -= 1
+                for start, piece in reversed(pieces):
+                    score, before = path[start]
+                    if self.merges:
+                        if self.stays(before if before in self.ids else "", piece):
+                            best = (0.0, piece)
+                            break
+                    elif best is None or score + self.scores[self.ids[piece]] > best[0]:
+                        best = (score + self.scores[self.ids[piece]], piece)
                 path.append(best or (path[end - 1][0] - 100.0, word[end - 1]))
             ids, end = [], len(word)
             while end:
