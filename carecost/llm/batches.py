@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Hashable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,48 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [value or b"" for value in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+class WordIds:
+    """Remembers the ids of words, one after another in one array.
+
+    Subclasses say in ``learn`` what the ids of new words are. About ``capacity`` words are
+    remembered before all are forgotten.
+    """
+
+    def __init__(self, capacity: int = 700_000):
+        self.capacity = capacity
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[Hashable, int] = {}
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def learn(self, words: list) -> tuple[array, list[int]]:
+        """The ids of all ``words`` in a row, and how many each word has."""
+        raise NotImplementedError
+
+    def look_up(self, split: list[list]) -> list[np.ndarray]:
+        """One array of ids for each list of words."""
+        words = list(chain.from_iterable(split))
+        if len(self.known) > self.capacity:
+            self.forget()
+        if new := list(set(words).difference(self.known)):
+            flat, sizes = self.learn(new)
+            used = self.ends[-1]
+            if used + len(flat) > len(self.ids):
+                self.ids = np.concatenate([self.ids[:used], np.zeros(used + len(flat), np.uint32)])
+            self.ids[used:used + len(flat)] = flat
+            self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
+            self.ends = np.concatenate([self.ends, used + np.cumsum(sizes)])
+        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        starts = self.ends[at]
+        sizes = self.ends[at + 1] - starts
+        ends = np.cumsum(sizes)
+        flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 

@@ -14,69 +14,44 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import LOWER, identified, portions, text_bytes
+from carecost.llm.batches import LOWER, WordIds, identified, portions, text_bytes
 
 SPANS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = f"{SPANS}, sequence_id long, offset long"
 
 
-class WordEncoder:
+class WordEncoder(WordIds):
     """Token ids of whole texts, encoding each distinct word once.
 
     For tokenizers whose pre-tokenizer never joins characters across white space and drops it,
     a text's ids are those of its words in order. Words are cut at ASCII white space only, so
     any rarer space stays inside its word and is left to the tokenizer. The tokenizer ignores
-    case, so A-Z are made small first, but for texts that may hold a special token. About ``capacity`` words
-    are remembered before all are forgotten.
+    case, so A-Z are made small first, but for texts that may hold a special token.
     """
 
-    def __init__(self, path: str, capacity: int = 700_000):
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.capacity = capacity
-        self.forget()
+        super().__init__()
 
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def _learn(self, words: list[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> tuple[array, list[int]]:
         flat, sizes = array("I"), []
         for encoded in self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False):
             flat.fromlist(ids := encoded.ids)
             sizes.append(len(ids))
-        used = self.ends[-1]
-        if used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:used], np.zeros(used + len(flat), np.uint32)])
-        self.ids[used:used + len(flat)] = flat
-        self.known.update(zip(words, range(len(self.ends) - 1, len(self.ends) - 1 + len(words))))
-        self.ends = np.concatenate([self.ends, used + np.cumsum(sizes)])
+        return flat, sizes
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """One array of ids for each text."""
-        split = [(text if b"<|" in text else text.translate(LOWER)).split() for text in texts]
-        words = list(chain.from_iterable(split))
-        if len(self.known) > self.capacity:
-            self.forget()
-        if new := set(words).difference(self.known):
-            self._learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        starts = self.ends[at]
-        sizes = self.ends[at + 1] - starts
-        ends = np.cumsum(sizes)
-        flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        return self.look_up([(text if b"<|" in text else text.translate(LOWER)).split() for text in texts])
 
 
 @functools.cache

@@ -13,98 +13,156 @@ from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import identified, portions
+from carecost.llm.batches import WordIds, identified, portions
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
-class Subwords:
-    """The pieces of a model file. ``capacity`` bounds the words that are remembered."""
+class Place(dict):
+    """The longest start of a piece that a text ends with; leads to the next place by character.
 
-    def __init__(self, path: str, capacity: int = 700_000):
+    ``pieces`` has the length and id of each piece that the text ends with, the longest first.
+    """
+
+    def __init__(self, text: str, model: Subwords):
+        super().__init__()
+        self.text, self.model, ids = text, model, model.piece_ids
+        self.pieces = [(len(text) - at, ids[text[at:]]) for at in range(len(text)) if text[at:] in ids]
+
+    def __missing__(self, char: str) -> Place:
+        text = self.text + char
+        while text not in self.model.begins:
+            text = text[1:]
+        self[char] = place = self.model.place(text)
+        return place
+
+
+class Subwords(WordIds):
+    """The pieces of a model file."""
+
+    def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
-        names = [model.id_to_piece(i) for i in range(size)]
+        self.names = [model.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.ids = {names[i]: i for i in plain}
+        self.piece_ids = {self.names[i]: i for i in plain}
         self.scores = [model.get_score(i) for i in range(size)]
-        # Going back from a place, a piece can only begin while what is passed ends some piece.
-        self.tails = {name[at:] for name in self.ids for at in range(len(name))}
-        self.bytes = {int(names[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
+        self.bytes = {int(self.names[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
-        self.content = [b"" if model.is_control(i) else names[i].replace(SPACE, " ").encode() for i in range(size)]
+        self.content = [b"" if model.is_control(i) else self.names[i].replace(SPACE, " ").encode() for i in range(size)]
         for value, i in self.bytes.items():
             self.content[i] = bytes([value])
         # Merges are ranked, so a byte-pair model's scores are whole numbers.
         self.merges = all(self.scores[i] == int(self.scores[i]) for i in plain)
-        self.capacity, self.known = capacity, {}
-        self.stays = functools.lru_cache(1_000_000)(self._stays)
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours, the highest score first and the leftmost of equals."""
-        parts = list(text)
-        while True:
-            ranked = [(-self.scores[self.ids[a + b]], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids]
-            if not ranked:
-                return parts
-            at = min(ranked)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
-    def _stays(self, before: str, piece: str) -> bool:
-        return self._merged(before + piece) == ([before, piece] if before else [piece])
+        self.begins = {name[:end] for name in self.piece_ids for end in range(len(name) + 1)} | {""}
+        self.halves: dict[int, tuple[int, int] | None] = {}
+        self.forget_pairs()
+        super().__init__()
+
+    def forget_pairs(self) -> None:
+        self.places: dict[str, Place] = {}
+        self.pairs: dict[int, bool] = {}
+
+    def place(self, text: str) -> Place:
+        if text not in self.places:
+            self.places[text] = Place(text, self)
+        return self.places[text]
+
+    def _halves(self, piece: int) -> tuple[int, int] | None:
+        """The two pieces that the last merge of ``piece`` joins; None if merging never makes it.
+
+        Merging joins the neighbours with the highest score, the leftmost of equals. A single
+        character has no halves: (-1, -1).
+        """
+        if piece not in self.halves:
+            parts, last = list(self.names[piece]), (-1, -1)
+            while ranked := [(-self.scores[self.piece_ids[a + b]], i)
+                             for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.piece_ids]:
+                at = min(ranked)[1]
+                last = tuple(self.piece_ids.get(part, -1) for part in parts[at:at + 2])
+                parts[at:at + 2] = ["".join(parts[at:at + 2])]
+            self.halves[piece] = last if len(parts) == 1 else None
+        return self.halves[piece]
+
+    def _stays(self, before: int, piece: int) -> bool:
+        """Whether merging leaves ``piece`` as it is after ``before`` (-1: after no piece).
+
+        Merges are undone from the last to the first. Whatever meets at the border must not have
+        a merge that comes before the one just undone.
+        """
+        if self._halves(piece) is None:
+            return False
+        left, right, undone = before, piece, -np.inf
+        while left >= 0 and right >= 0:
+            joined = self.piece_ids.get(self.names[left] + self.names[right])
+            if joined is not None and self.scores[joined] > undone:
+                return False
+            inner, outer = self._halves(left)[1], self._halves(right)[0]
+            if inner >= 0 and (outer < 0 or self.scores[left] < self.scores[right]):
+                left, undone = inner, self.scores[left]
+            else:
+                # Of equal merges the left one comes first, so here an equal one counts too.
+                right, undone = outer, self.scores[right] - 0.5
+        return True
 
     def _unseen(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
-    def learn(self, words: list[str]) -> None:
-        """Segment ``words``, which must be sorted."""
-        # For each place on the current path: the score up to it, and the piece that ends there.
-        path: list[tuple[float, str]] = [(0.0, "")]
-        previous = ""
+    def learn(self, words: list[str]) -> tuple[array, list[int]]:
+        if len(self.pairs) > self.capacity:
+            self.forget_pairs()
+        words.sort()
+        flat, sizes = array("I"), []
+        # For each end on the current path: the place there, the last piece (-1: a character
+        # without one), its length and the score up to there.
+        places, last, lengths, totals = [self.place("")], [-1], [0], [0.0]
+        previous, pairs, count = "", self.pairs, len(self.names)
         for word in words:
-            shared = next((i for i, (a, b) in enumerate(zip(previous, word)) if a != b), min(len(previous), len(word)))
-            del path[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                best = None
-                pieces, start = [], end - 1
-                while start >= 0 and (piece := word[start:end]) in self.tails:
-                    if piece in self.ids:
-                        pieces.append((start, piece))
-                    start -= 1
-                for start, piece in reversed(pieces):
-                    score, before = path[start]
-                    if self.merges:
-                        if self.stays(before if before in self.ids else "", piece):
-                            best = (0.0, piece)
+            shared = len(commonprefix((previous, word)))
+            del places[shared + 1:], last[shared + 1:], lengths[shared + 1:], totals[shared + 1:]
+            place = places[shared]
+            for end, char in enumerate(word[shared:], shared + 1):
+                place = place[char]
+                best, length, total = -1, 1, totals[end - 1] - 100.0
+                if self.merges:
+                    for size, piece in place.pieces:
+                        pair = last[end - size] * count + piece
+                        if pair not in pairs:
+                            pairs[pair] = self._stays(last[end - size], piece)
+                        if pairs[pair]:
+                            best, length = piece, size
                             break
-                    elif best is None or score + self.scores[self.ids[piece]] > best[0]:
-                        best = (score + self.scores[self.ids[piece]], piece)
-                path.append(best or (path[end - 1][0] - 100.0, word[end - 1]))
+                elif place.pieces:
+                    total, length, best = max((totals[end - size] + self.scores[piece], size, piece)
+                                              for size, piece in place.pieces)
+                places.append(place)
+                last.append(best)
+                lengths.append(length)
+                totals.append(total)
             ids, end = [], len(word)
             while end:
-                piece = path[end][1]
-                ids.append([self.ids[piece]] if piece in self.ids else self._unseen(piece))
-                end -= len(piece)
-            self.known[word] = np.array([i for part in reversed(ids) for i in part], np.int32)
+                ids += [last[end]] if last[end] >= 0 else reversed(self._unseen(word[end - 1]))
+                end -= lengths[end]
+            ids.reverse()
+            flat.fromlist(ids)
+            sizes.append(len(ids))
             previous = word
+        return flat, sizes
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.known) > self.capacity:
-            self.known = {}
-        self.learn(sorted({word for own in split for word in own}.difference(self.known)))
-        none = np.zeros(0, np.int32)
-        return [np.concatenate([self.known[word] for word in own]) if own else none for own in split]
+        return self.look_up([WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts])
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.content[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
@@ -126,7 +184,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
         for batch in portions(batches):
             ids = subwords(model_path).encode([text or "" for text in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
 
     return identified(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids array<int>")
