@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from array import array
 from collections.abc import Hashable, Iterable, Iterator
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from carecost.session import checkpoint_dir
 
 PORTION_BYTES = 4 << 20
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -24,8 +26,10 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
              limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes at most in each part.
 
-    A single longer value makes a part of its own. Empty batches are left out.
+    A single longer value makes a part of its own. Empty batches are left out. Memory that is
+    free after a batch goes back to the system: Python workers live long and share a machine.
     """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -35,6 +39,8 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
         pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
 
 
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
@@ -98,12 +104,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text, as ``doc_id`` and ``text``; no other column can interfere.
 
-    Texts are long, so a session that has Spark's default of 10,000 rows in an Arrow batch gets
-    1,000: the batches that a task holds then stay small.
+    Texts are long, so a session that has Spark's default of 64 MB in an Arrow batch gets 4 MB:
+    a task holds several batches at a time, in the JVM and in Python.
     """
     conf = docs.sparkSession.conf
-    if conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "10000":
-        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    if conf.get(ARROW_BATCH) == "67108864b":
+        conf.set(ARROW_BATCH, str(PORTION_BYTES))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
