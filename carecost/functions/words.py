@@ -1,28 +1,17 @@
 """Whole-word abbreviation expansion as one column expression.
 
-The dictionary is a small key-value table (tens of entries). It is turned into a map literal
-once on the driver, so the expansion is a pure projection: split, look up each word, rejoin.
-Nothing per row leaves the JVM.
+Split, look up each word, rejoin: nothing per row leaves the JVM. The dictionary is either a
+short mapping written into the plan or a map column that holds the entries a row needs
+(``operators.codelines.with_expansion`` builds one from a dictionary table of any size).
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A dictionary larger than this would not belong in a map literal; join it instead.
-MAX_DICTIONARY_ENTRIES = 100_000
-
-
-def dictionary_map(abbreviations: DataFrame, key: str = "abbr", value: str = "expansion") -> dict[str, str]:
-    """Collect a bounded abbreviation dictionary (unique keys) into a Python dict."""
-    rows = abbreviations.select(key, value).limit(MAX_DICTIONARY_ENTRIES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError("abbreviation dictionary too large for a map literal")
-    return {r[0]: r[1] for r in rows if r[0] is not None}
-
 
 def _map_literal(mapping: Mapping[str, str]) -> Column:
     if not mapping:
@@ -34,7 +23,7 @@ def _map_literal(mapping: Mapping[str, str]) -> Column:
     )
 
 
-def expand_words(text: Column | str, mapping: Mapping[str, str], leading_space: bool = True,
+def expand_words(text: Column | str, mapping: Mapping[str, str] | Column, leading_space: bool = True,
                  ignore_case: bool = False) -> Column:
     """Replace each whole word found in ``mapping`` by its expansion, in one pass.
 
@@ -44,7 +33,7 @@ def expand_words(text: Column | str, mapping: Mapping[str, str], leading_space:
     With ``leading_space`` the result starts with one space.
     """
     col = F.col(text) if isinstance(text, str) else text
-    table = _map_literal(mapping)
+    table = mapping if isinstance(mapping, Column) else _map_literal(mapping)
 
     def swap(word: Column) -> Column:
         probe = F.lower(word) if ignore_case else word

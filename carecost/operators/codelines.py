@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +19,37 @@ def split_code_lines(lines: DataFrame) -> DataFrame:
                  .select("line_no", F.get(parts, 0).alias("code"), F.get(parts, 1).alias("description")))
 
 
-def expand_descriptions(lines: DataFrame, mapping: Mapping[str, str], leading_space: bool = True,
+def with_expansion(df: DataFrame, column: str, abbreviations: DataFrame, name: str = "expanded",
+                   leading_space: bool = True, ignore_case: bool = False) -> DataFrame:
+    """Add ``name``: the text in ``column`` with its abbreviated words expanded in one pass.
+
+    The distinct (text, word) pairs are joined with the dictionary (``abbr``, ``expansion``),
+    and every text gets back a map of just the entries it uses, so neither side has to be
+    small. Of entries that share a key the one with the least expansion counts.
+    """
+    texts = df.select(F.col(column).alias("_text")).distinct()
+    probe = F.lower("_text") if ignore_case else F.col("_text")
+    words = texts.select("_text", F.explode(F.array_distinct(F.split(probe, " ", -1))).alias("abbr"))
+    entries = abbreviations.groupBy("abbr").agg(F.min("expansion").alias("expansion"))
+    used = (words.join(entries, "abbr").groupBy("_text")
+                 .agg(F.map_from_entries(F.collect_list(F.struct("abbr", "expansion"))).alias("_used")))
+    expanded = expand_words("_text", F.col("_used"), leading_space, ignore_case)
+    changed = used.select("_text", expanded.alias("_expanded"))
+    unchanged = F.concat(F.lit(" "), F.col(column)) if leading_space else F.col(column)
+    return (df.join(changed, F.col(column) == F.col("_text"), "left")
+              .select(*df.columns, F.coalesce("_expanded", unchanged).alias(name)))
+
+
+def expand_descriptions(lines: DataFrame, abbreviations: DataFrame, leading_space: bool = True,
                         ignore_case: bool = False) -> DataFrame:
     """Each split line with its description's abbreviations expanded (one pass)."""
-    return lines.select("line_no", "code",
-                        expand_words("description", mapping, leading_space, ignore_case).alias("expanded"))
+    return with_expansion(lines, "description", abbreviations, "expanded", leading_space,
+                          ignore_case).select("line_no", "code", "expanded")
 
 
-def code_mapping(lines: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+def code_mapping(lines: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """One expanded description per code: that of the code's last line."""
-    expanded = expand_descriptions(split_code_lines(lines), mapping)
+    expanded = expand_descriptions(split_code_lines(lines), abbreviations)
     return last_per_key(expanded, "code", "expanded", "line_no").select(
         "code", F.col("expanded").alias("description"))
 
@@ -60,4 +79,5 @@ def code_line_repeats(lines: DataFrame) -> DataFrame:
                  .where(F.col("n_lines") >= 2))
 
 
-__all__ = ["code_line_repeats", "code_mapping", "expand_descriptions", "split_code_lines", "unknown_words"]
+__all__ = ["code_line_repeats", "code_mapping", "expand_descriptions", "split_code_lines", "unknown_words",
+           "with_expansion"]

@@ -31,18 +31,19 @@ def estimate_missing_prices(stats: DataFrame, kept_rows: DataFrame, requests: Da
     wanted = (distinct_requests(requests, ["request_id", "zip", "code"])
               .where(F.col("zip").isNotNull() & F.col("code").isNotNull())
               .groupBy("zip", "code").agg(F.count(F.lit(1)).alias("n_requests")))
-    # One projection of the price table serves both uses, so its aggregate is computed once
-    # and the second use reads the same shuffle output.
-    table = stats.select(F.col(ZIP).alias("near_zip"), F.col(CODE).alias("code"), "provider_count", *AMOUNTS)
-    priced = table.select(F.col("near_zip").alias("zip"), "code").distinct()
+    # Distance depends on the ZIPs alone, so the streets of a ZIP are summed up before the search.
+    table = stats.groupBy(F.col(ZIP).alias("near_zip"), F.col(CODE).alias("code")).agg(
+        *[F.sum(F.col(a) * F.col("provider_count")).alias(a) for a in AMOUNTS],
+        F.sum("provider_count").alias("_providers"), F.count(F.lit(1)).alias("_streets"))
+    priced = table.select(F.col("near_zip").alias("zip"), "code")
     gaps = wanted.join(priced, ["zip", "code"], "left_anti")
 
     near = zips_within(gaps.select("zip"), zip_centroids, radius_km)
     local = gaps.select("zip", "code").join(near, "zip").join(table, ["near_zip", "code"])
-    weight = F.col("provider_count") / (1.0 + F.col("distance_km"))
+    closeness = 1.0 / (1.0 + F.col("distance_km"))
     nearby = local.groupBy("zip", "code").agg(
-        *[(F.sum(F.col(a) * weight) / F.sum(weight)).alias(f"near_{a}") for a in AMOUNTS],
-        F.count(F.lit(1)).alias("near_n"), F.max("distance_km").alias("max_distance_km"))
+        *[(F.sum(F.col(a) * closeness) / F.sum(F.col("_providers") * closeness)).alias(f"near_{a}") for a in AMOUNTS],
+        F.sum("_streets").alias("near_n"), F.max("distance_km").alias("max_distance_km"))
 
     national = kept_rows.groupBy(F.col(CODE).alias("code")).agg(
         *[F.avg(a).alias(f"nat_{a}") for a in AMOUNTS], F.count(F.lit(1)).alias("nat_n"))

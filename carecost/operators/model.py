@@ -1,6 +1,6 @@
 """Predict a service row's patient cost from its code, state and submitted charge.
 
-The model is a gradient-boosted tree ensemble with absolute-error loss (Spark ML), trained on
+The model is a gradient-boosted tree ensemble (Spark ML), trained on
 three inputs only: the code (as the median training cost of that code, with the overall
 median for unseen codes), the state (indexed, unseen states get their own index) and the
 log of the submitted charge. Two simple rules are fitted alongside: the code's mean and
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecost.schema import ALLOWED, CHARGE, CODE, PAYMENT, SRC_LINE, STATE
+from carecost.session import checkpoint_dir
 
 
 def _code_stats(train: DataFrame) -> DataFrame:
@@ -39,8 +40,9 @@ def _with_code_stats(df: DataFrame, stats: DataFrame, overall: tuple[float, floa
     )
 
 
-def _mae(df: DataFrame, col: str) -> float:
-    return df.agg(F.avg(F.abs(F.col(col) - F.col("label")))).first()[0]
+def _mean_errors(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Mean absolute error of each predictor column, in one pass."""
+    return df.agg(*[F.avg(F.abs(F.col(c) - F.col("label"))).alias(c) for c in columns]).first().asDict()
 
 
 def predict_patient_cost(rows: DataFrame, holdout_mod: int = 10, seed: int = 11,
@@ -54,7 +56,9 @@ def predict_patient_cost(rows: DataFrame, holdout_mod: int = 10, seed: int = 11,
     """
     data = rows.select(SRC_LINE, CODE, STATE, CHARGE,
                        (F.col(ALLOWED) - F.col(PAYMENT)).alias("label"))
-    data = data.withColumn("log_charge", F.log(F.greatest(F.col(CHARGE), F.lit(0.01))))
+    # Read many times by the fits, so the cleaned columns are stored once.
+    checkpoint_dir(rows.sparkSession)
+    data = data.withColumn("log_charge", F.log(F.greatest(F.col(CHARGE), F.lit(0.01)))).checkpoint()
     held = data.where(F.col(SRC_LINE) % holdout_mod == 0)
     train = data.where(F.col(SRC_LINE) % holdout_mod != 0)
 
@@ -79,7 +83,7 @@ def predict_patient_cost(rows: DataFrame, holdout_mod: int = 10, seed: int = 11,
         return scored.withColumn("gbt", F.col("rel_pred") * F.col("code_median"))
 
     scored_val = fit_and_score(fit_rows, val_rows)
-    errors = {c: _mae(scored_val, c) for c in ("gbt", "code_median", "code_mean")}
+    errors = _mean_errors(scored_val, ["gbt", "code_median", "code_mean"])
     best = min(errors, key=lambda c: float("inf") if errors[c] is None else errors[c])
     scored_held = fit_and_score(train, held)
     return scored_held.select(SRC_LINE, "label", F.col(best).alias("predicted"))

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carecost.operators.ranking import group_ranks, value_positions
 from carecost.schema import (
     ALLOWED,
     AMOUNTS,
@@ -154,20 +155,20 @@ def cheapest_locations(stats: DataFrame, k: int = 5) -> DataFrame:
 def exact_medians(df: DataFrame, group: str, values: Sequence[str]) -> DataFrame:
     """Exact medians of several value columns per group, without gathering a group in one task.
 
-    The value columns are unpivoted to (group, metric, value) rows and each row's position in
-    its (group, metric) comes from a range-partitioned sort (``ranking.group_positions``).
-    Only the one or two middle rows of each group survive, and their mean is the median.
-    Null values are ignored.
+    The value columns are unpivoted to (group, metric, value) rows and counted per value
+    (``ranking.value_positions``). The median is the mean of the values that cover the one or
+    two middle positions. Null values are ignored.
     """
-    from carecost.operators.ranking import group_positions
-
     metrics = F.array(*[F.struct(F.lit(v).alias("m"), F.col(v).cast("double").alias("x"))
                         for v in values])
-    long = df.select(F.col(group).alias("g"), F.inline(metrics))
-    pos = group_positions(long, ["g", "m"], "x")
-    middle = pos.where((F.col("_pos") == F.floor((F.col("_n") - 1) / 2))
-                       | (F.col("_pos") == F.ceil((F.col("_n") - 1) / 2)))
-    med = middle.groupBy("g", "m").agg(F.avg("x").alias("median"))
+    places = value_positions(df.select(F.col(group).alias("g"), F.inline(metrics)), ["g", "m"], "x")
+
+    def covers(position: Column) -> Column:
+        return ((position >= F.col("_before")) & (position < F.col("_before") + F.col("_n"))).cast("int")
+
+    hits = covers(F.floor((F.col("_total") - 1) / 2)) + covers(F.floor(F.col("_total") / 2))
+    middle = places.withColumn("_hits", hits).where(F.col("_hits") > 0)
+    med = middle.groupBy("g", "m").agg((F.sum(F.col("x") * F.col("_hits")) / 2).alias("median"))
     pivoted = med.groupBy("g").pivot("m", list(values)).agg(F.first("median"))
     return pivoted.withColumnRenamed("g", group)
 
@@ -253,11 +254,11 @@ def provider_price_rank(rows: DataFrame) -> DataFrame:
 
     A provider's cost is the mean patient cost of its rows for that state and code. ``rank``
     is 1 for the cheapest (ties share a rank), ``percent_rank`` runs from 0 to 1, and
-    ``group_size`` is the number of providers compared. Ranks come from a range-partitioned
-    sort, so a national code with many providers is not ranked in one task.
+    ``group_size`` is the number of providers compared. Costs are exact decimal means, so equal
+    costs tie. Ranks come from counts per cost, so a code with many providers is not ranked in
+    one task.
     """
-    from carecost.operators.ranking import group_ranks
-
     per_provider = rows.groupBy(STATE, CODE, NPI).agg(
-        F.avg(PATIENT).alias("patient_cost"), F.count(F.lit(1)).alias("service_rows"))
+        _mean(_exact_sum(PATIENT), F.count(PATIENT)).alias("patient_cost"),
+        F.count(F.lit(1)).alias("service_rows"))
     return group_ranks(per_provider, [STATE, CODE], "patient_cost")

@@ -37,42 +37,33 @@ def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank") -> Data
         "_pid", "_id", "_first", "_start")
 
 
-def group_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Add ``_pos`` (0-based position of the row in ascending ``value`` within its group) and
-    ``_n`` (rows in the group), without moving a group into one task.
+def value_positions(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per distinct non-null ``value`` of each group with its place in ascending order.
 
-    Rows are range-partitioned and sorted on (group, value), so a large group is spread over
-    many tasks by value. The sorted rows are checkpointed (to the session's checkpoint
-    folder) because they are read twice: once for the per-(group, partition) counts and once
-    for the positions. The counts form a table with at most one row per group plus one per
-    partition; Spark broadcasts it if it is small. Rows with a null
-    ``value`` are dropped. Tied values get consecutive positions.
+    ``_n`` is the number of rows with that value, ``_before`` the rows of the group with a
+    smaller one, ``_total`` the group's rows. Rows are counted per value first, inside the map
+    tasks, so a common value is one row afterwards. The counts are range-partitioned by (group,
+    value) and checkpointed; running totals need only the counts of one partition at a time.
     """
     checkpoint_dir(df.sparkSession)
-    g = F.struct(*[F.col(c) for c in group]).alias("_g")
-    base = df.where(F.col(value).isNotNull()).withColumn("_g", g)
-    ordered = (base.repartitionByRange("_g", value).sortWithinPartitions("_g", value)
-                   .withColumn("_pid", F.spark_partition_id())
-                   .withColumn("_id", F.monotonically_increasing_id())).checkpoint()
-    blocks = ordered.groupBy("_g", "_pid").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "_g", "_pid", "_first",
-        F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"),
-        F.sum("_cnt").over(Window.partitionBy("_g")).alias("_n"),
-    )
-    ranked = ordered.join(offsets, ["_g", "_pid"])
-    return ranked.withColumn("_pos", F.col("_start") + F.col("_id") - F.col("_first")).drop(
-        "_g", "_pid", "_id", "_first", "_start")
+    keys = [F.col(c) for c in group]
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+                .repartitionByRange(*keys, F.col(value)).withColumn("_pid", F.spark_partition_id())).checkpoint()
+    blocks = counts.groupBy(*group, "_pid").agg(F.sum("_n").alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(*group, "_pid", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+                            F.sum("_rows").over(Window.partitionBy(*group)).alias("_total"))
+    smaller = Window.partitionBy(*group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within = counts.withColumn("_inside", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
+    return within.join(offsets, [*group, "_pid"]).select(
+        *group, value, "_n", (F.col("_start") + F.col("_inside")).alias("_before"), "_total")
 
 
 def group_ranks(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Add SQL-style ``rank`` (1-based, ties share the lowest rank), ``percent_rank`` and
     ``group_size`` of ``value`` within each group."""
-    pos = group_positions(df, group, value)
-    ties = pos.groupBy(*group, value).agg(F.min("_pos").alias("_tie"))
-    out = pos.join(ties, [*group, value])
-    rank = (F.col("_tie") + 1).cast("int")
-    pct = F.when(F.col("_n") > 1, F.col("_tie") / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return out.select(*df.columns, rank.alias("rank"), pct.alias("percent_rank"),
-                      F.col("_n").alias("group_size")).drop("_pos")
+    places = value_positions(df, group, value)
+    percent = F.when(F.col("_total") > 1, F.col("_before") / (F.col("_total") - 1)).otherwise(F.lit(0.0))
+    return df.join(places, [*group, value]).select(
+        *df.columns, (F.col("_before") + 1).cast("int").alias("rank"), percent.alias("percent_rank"),
+        F.col("_total").alias("group_size"))

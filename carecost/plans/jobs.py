@@ -13,8 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.functions.words import dictionary_map
-from carecost.operators import catalog, cleaning, codelines, generation, geo, pricing
+from carecost.operators import catalog, cleaning, codelines, generation, geo
 from carecost.plans.inputs import Inputs
 from carecost.sources.sinks import TableStore, write_lines, write_mapping, write_records
 
@@ -34,6 +33,13 @@ def export_path(store: TableStore, name: str) -> str:
     return f"{store.root}/exports/{name}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def store_rejects(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store the service rows that a load drops, with their first reason, as ``service_rejects``."""
+    src = Inputs(spark, base_dir)
+    return (store or TableStore(spark)).replace(
+        cleaning.cleaning_rejects(src.services, src.code_list), QUARANTINE_TABLE)
+
+
 def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Clean the service rows, quarantine the rejects and store the street and code prices.
 
@@ -41,13 +47,8 @@ def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | Non
     aggregated into ``zip_stats_df``. Both are new table versions, so a rerun replaces them.
     """
     store = store or TableStore(spark)
-    src = Inputs(spark, base_dir)
-    flagged = cleaning.reject_reasons(src.services, src.code_list)
-    rejects = flagged.where(F.col("reason").isNotNull()).select(
-        "src_line", "reason", "Rndrng_NPI", "raw_zip", F.col("_raw_code").alias("HCPCS_Cd"))
-    store.replace(rejects, QUARANTINE_TABLE)
-    accepted = cleaning.clean_zips(flagged.where(F.col("reason").isNull()).drop("reason"))
-    return store.replace(pricing.street_code_stats(accepted), PRICE_TABLE)
+    store_rejects(spark, base_dir, store)
+    return store.replace(Inputs(spark, base_dir).price_stats, PRICE_TABLE)
 
 
 def load_catalog(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -100,7 +101,7 @@ def build_code_mapping(spark: SparkSession, base_dir: str, store: TableStore | N
     src = Inputs(spark, base_dir)
     split = codelines.split_code_lines(src.code_lines)
     write_lines(split, "description", export_path(store, "description_lines"), "line_no")
-    mapping = codelines.code_mapping(src.code_lines, dictionary_map(src.abbreviations))
+    mapping = codelines.code_mapping(src.code_lines, src.abbreviations)
     write_mapping(mapping, "code", "description", export_path(store, "code_mapping"))
     return mapping
 

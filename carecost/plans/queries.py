@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.functions.words import dictionary_map, expand_words
 from carecost.operators import (
     catalog,
     cleaning,
@@ -70,9 +69,7 @@ def keep_listed_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined rows with their first failing reason (stored with the load)."""
-    store = TableStore(spark)
-    jobs.load_price_stats(spark, base_dir, store)
-    return store.read(jobs.QUARANTINE_TABLE)
+    return jobs.store_rejects(spark, base_dir)
 
 
 def duplicate_services(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -360,7 +357,7 @@ def expand_abbreviations(spark: SparkSession, base_dir: str, leading_space: bool
     """Each split line with its description's abbreviations expanded."""
     src = Inputs(spark, base_dir)
     return codelines.expand_descriptions(codelines.split_code_lines(src.code_lines),
-                                         dictionary_map(src.abbreviations), leading_space, ignore_case)
+                                         src.abbreviations, leading_space, ignore_case)
 
 
 def build_code_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -377,10 +374,9 @@ def unknown_abbreviations(spark: SparkSession, base_dir: str) -> DataFrame:
 def expand_catalog_descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog short descriptions with abbreviations expanded."""
     src = Inputs(spark, base_dir)
-    mapping = dictionary_map(src.abbreviations)
-    return (src.catalog.where(F.col("short_description").isNotNull())
-               .select(F.col("HCPC").alias("hcpcs_cd"), "short_description",
-                       expand_words("short_description", mapping).alias("expanded")))
+    described = src.catalog.where(F.col("short_description").isNotNull()).select(
+        F.col("HCPC").alias("hcpcs_cd"), "short_description")
+    return codelines.with_expansion(described, "short_description", src.abbreviations)
 
 
 def code_line_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

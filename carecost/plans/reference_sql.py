@@ -334,7 +334,8 @@ FROM s JOIN nat USING (HCPCS_Cd) GROUP BY st"""
 
 PROVIDER_PRICE_RANK_SQL = "WITH " + SERVICE_ROWS_CTE + """,
 per AS (SELECT Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd, Rndrng_NPI,
-               avg(Estimated_Average_Payment) AS patient_cost, count(*) AS service_rows
+               CAST(sum(CAST(Estimated_Average_Payment AS DECIMAL(20, 9))) AS DOUBLE) / count(*) AS patient_cost,
+               count(*) AS service_rows
         FROM kept GROUP BY ALL)
 SELECT *, CAST(rank() OVER w AS INTEGER) AS rank, percent_rank() OVER w AS percent_rank,
        count(*) OVER (PARTITION BY Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd) AS group_size

@@ -33,6 +33,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def list_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Folders directly under ``root`` whose names start with ``prefix``."""
+    fs, path = _jvm_fs(spark, root)
+    return [status.getPath().toString() for status in fs.listStatus(path)
+            if status.isDirectory() and status.getPath().getName().startswith(prefix)]
+
+
 def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     """Committed version folders of a table (those with a ``_SUCCESS`` marker), oldest first."""
     fs, root = _jvm_fs(spark, table_root)
