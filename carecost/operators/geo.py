@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carecost.functions.geo import cell_of, haversine_km, neighbour_cells
-from carecost.functions.text import join_nonempty
+from carecost.functions.text import join_nonempty, strip
 from carecost.schema import AMOUNTS, CITY, CODE, NAME, NPI, SRC_LINE, STATE, STREET, ZIP
 
 
@@ -92,5 +92,30 @@ def prices_near_zip(stats: DataFrame, zip_centroids: DataFrame, zip_code: str, c
     return rows.join(near, ZIP).select(STREET, ZIP, *AMOUNTS, "provider_count", "distance_km")
 
 
+def suggest_addresses(placed: DataFrame, address_points: DataFrame, max_edits: int = 4) -> DataFrame:
+    """The closest known address for providers whose own address is not known.
+
+    Addresses are compared only when they share the ZIP's first five characters and the house
+    number (first word), which is the key of the join. Of those within ``max_edits`` single
+    character edits the closest wins, then the least address.
+    """
+    def parts(df: DataFrame, side: str) -> DataFrame:
+        last = F.substring_index("address", ",", -1)
+        front = F.lower(F.expr("left(address, length(address) - length(substring_index(address, ',', -1)) - 1)"))
+        return (df.where(F.contains("address", F.lit(",")))
+                  .withColumn("_zip", F.substring(strip(last), 1, 5)).withColumn(f"_{side}", front)
+                  .withColumn("_number", F.substring_index(f"_{side}", " ", 1)))
+
+    unknown = parts(placed.where(F.col("matched_by").isNull() | (F.col("matched_by") == "zip"))
+                          .select(NPI, "address"), "own")
+    known = parts(address_points.select("address", "latitude", "longitude").distinct(), "known")
+    known = known.withColumnRenamed("address", "suggested")
+    close = (unknown.join(known, ["_zip", "_number"])
+                    .withColumn("edits", F.levenshtein("_own", "_known", max_edits)).where(F.col("edits") >= 0))
+    best = F.min(F.struct("edits", "suggested", "latitude", "longitude")).alias("_best")
+    return close.groupBy(NPI, "address").agg(best).select(
+        NPI, "address", "_best.suggested", "_best.edits", "_best.latitude", "_best.longitude")
+
+
 __all__ = ["format_address", "geocode", "geocode_summary", "prices_near_zip", "provider_directory",
-           "zips_within"]
+           "suggest_addresses", "zips_within"]

@@ -11,18 +11,20 @@ from carecost.sources.tables import read_table
 class Inputs:
     """The project's tables in one folder (``<base_dir>/<name>.parquet``), plus the cleaned
     service rows and the street and code price table built from them. Every property
-    returns a new lazy frame; nothing is cached or collected."""
+    returns a new lazy frame; nothing is cached or collected. ``extract`` names the table of
+    service rows, for example that of another year."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, extract: str = "provider_services"):
         self.spark = spark
         self.base_dir = base_dir
+        self.extract = extract
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
     @property
     def services(self) -> DataFrame:
-        return self.table("provider_services")
+        return self.table(self.extract)
 
     @property
     def code_list(self) -> DataFrame:
@@ -71,6 +73,11 @@ class Inputs:
         """The rows the price table aggregates: located rows without listed codes."""
         return cleaning.filter_codes(self.located, self.code_list)
 
+    def kept_with(self, carry: dict[str, str]) -> DataFrame:
+        """:attr:`kept` with further source columns, given as output name to source name."""
+        typed = cleaning.typed_services(self.services, carry=carry)
+        return cleaning.filter_codes(cleaning.clean_zips(cleaning.drop_incomplete(typed)), self.code_list)
+
     @property
     def price_stats(self) -> DataFrame:
         """The street and code price table, computed (not read from storage)."""

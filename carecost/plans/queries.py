@@ -15,11 +15,13 @@ from carecost.operators import (
     estimate,
     generation,
     geo,
+    guide,
     lookup,
     model,
     pricing,
     quality,
     sites,
+    years,
 )
 from carecost.plans import jobs
 from carecost.plans.inputs import Inputs
@@ -512,3 +514,66 @@ def price_index_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def provider_price_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each provider's patient cost rank among the providers of its state and code."""
     return pricing.provider_price_rank(Inputs(spark, base_dir).kept)
+
+
+# ---------------------------------------------------------------- two yearly extracts
+
+PRIOR_EXTRACT = "provider_services_prior"
+
+
+def price_drift_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Street and code prices of this year's and last year's extract side by side."""
+    return years.price_drift(Inputs(spark, base_dir, PRIOR_EXTRACT).price_stats, Inputs(spark, base_dir).price_stats)
+
+
+def like_for_like_inflation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price rise per state of services that the same provider billed in both years."""
+    place = {"Place_Of_Srvc": "Place_Of_Srvc"}
+    return years.like_for_like_inflation(Inputs(spark, base_dir, PRIOR_EXTRACT).kept_with(place),
+                                         Inputs(spark, base_dir).kept_with(place), "Place_Of_Srvc")
+
+
+def provider_changes_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Providers that are new, gone, moved, renamed or the same since last year."""
+    return years.provider_changes(geo.provider_directory(Inputs(spark, base_dir, PRIOR_EXTRACT).located),
+                                  provider_directory(spark, base_dir))
+
+
+def check_new_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing, distinct and unseen values of each loaded column against last year's extract."""
+    return years.compare_columns(Inputs(spark, base_dir, PRIOR_EXTRACT).typed, Inputs(spark, base_dir).typed)
+
+
+# ---------------------------------------------------------------- guidance for patients
+
+
+def patient_spending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated total patient spending per procedure and its share of all spending."""
+    return guide.patient_spending(Inputs(spark, base_dir).located)
+
+
+def related_procedures(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each procedure the ``k`` others that the same providers most often offer."""
+    return guide.related_procedures(Inputs(spark, base_dir).kept, k)
+
+
+def best_offers_for_requests(spark: SparkSession, base_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """The cheapest location within ``radius_km`` of each request, and the area's mean cost."""
+    src = Inputs(spark, base_dir)
+    return guide.best_offers(src.price_stats, src.requests, src.zip_centroids, radius_km)
+
+
+def _placed_providers(src: Inputs) -> DataFrame:
+    return geo.geocode(geo.provider_directory(src.located), src.address_points, src.zip_centroids)
+
+
+def price_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean patient cost per procedure and map cell at five zoom levels."""
+    src = Inputs(spark, base_dir)
+    return guide.price_map(src.kept, _placed_providers(src))
+
+
+def suggest_addresses(spark: SparkSession, base_dir: str, max_edits: int = 4) -> DataFrame:
+    """The closest known address for providers placed by ZIP only, or not at all."""
+    src = Inputs(spark, base_dir)
+    return geo.suggest_addresses(_placed_providers(src), src.address_points, max_edits)

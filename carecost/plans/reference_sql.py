@@ -7,7 +7,9 @@ statements of the expected results in tests.
 
 from __future__ import annotations
 
-from carecost.schema import MISSING_TOKENS
+import re
+
+from carecost.schema import LOADED_COLUMNS, MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
 # White space that Python's str.strip removes, as an RE2 character class.
@@ -24,7 +26,7 @@ _STRINGS = ["Rndrng_Prvdr_Last_Org_Name", "Rndrng_Prvdr_St1", "Rndrng_Prvdr_City
 # Typed service rows, complete rows, rows with cleaned ZIPs, and kept (aggregated) rows.
 SERVICE_ROWS_CTE = f"""
 typed AS (
-  SELECT src_line, Rndrng_NPI, {", ".join(_nulled(c) for c in _STRINGS)},
+  SELECT src_line, Rndrng_NPI, Place_Of_Srvc, {", ".join(_nulled(c) for c in _STRINGS)},
          Tot_Benes, Tot_Srvcs, Avg_Sbmtd_Chrg, Avg_Mdcr_Alowd_Amt, Avg_Mdcr_Pymt_Amt,
          Avg_Mdcr_Alowd_Amt - Avg_Mdcr_Pymt_Amt AS Estimated_Average_Payment
   FROM provider_services),
@@ -340,3 +342,112 @@ per AS (SELECT Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd, Rndrng_NPI,
 SELECT *, CAST(rank() OVER w AS INTEGER) AS rank, percent_rank() OVER w AS percent_rank,
        count(*) OVER (PARTITION BY Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd) AS group_size
 FROM per WINDOW w AS (PARTITION BY Rndrng_Prvdr_State_Abrvtn, HCPCS_Cd ORDER BY patient_cost)"""
+
+
+
+def _last_year(ctes: str) -> str:
+    """The same named row sets over last year's extract, each with the prefix ``old_``."""
+    for name in ("typed", "complete", "stripped", "located", "kept", "prices", "directory", "addressed", "placed"):
+        ctes = re.sub(rf"(^|FROM ){name}\b", rf"\1old_{name}", ctes, flags=re.MULTILINE)
+    return ctes.replace("FROM provider_services", "FROM provider_services_prior")
+
+
+PRICE_DRIFT_SQL = "WITH " + PRICE_STATS_CTE + "," + _last_year(PRICE_STATS_CTE) + """
+SELECT Rndrng_Prvdr_St1, HCPCS_Cd,
+       CASE WHEN o.provider_count IS NULL THEN 'new' WHEN n.provider_count IS NULL THEN 'gone' ELSE 'both' END AS status,
+       o.Avg_Sbmtd_Chrg AS prior_charge, n.Avg_Sbmtd_Chrg AS current_charge,
+       o.Avg_Mdcr_Alowd_Amt AS prior_allowed, n.Avg_Mdcr_Alowd_Amt AS current_allowed,
+       o.Avg_Mdcr_Pymt_Amt AS prior_payment, n.Avg_Mdcr_Pymt_Amt AS current_payment,
+       o.Estimated_Average_Payment AS prior_patient, n.Estimated_Average_Payment AS current_patient,
+       o.provider_count AS prior_providers, n.provider_count AS current_providers,
+       CASE WHEN o.Avg_Sbmtd_Chrg > 0 THEN n.Avg_Sbmtd_Chrg / o.Avg_Sbmtd_Chrg END AS charge_ratio,
+       CASE WHEN o.Avg_Mdcr_Alowd_Amt > 0 THEN n.Avg_Mdcr_Alowd_Amt / o.Avg_Mdcr_Alowd_Amt END AS allowed_ratio,
+       CASE WHEN o.Avg_Mdcr_Pymt_Amt > 0 THEN n.Avg_Mdcr_Pymt_Amt / o.Avg_Mdcr_Pymt_Amt END AS payment_ratio,
+       n.Estimated_Average_Payment - o.Estimated_Average_Payment AS patient_change
+FROM old_prices o FULL JOIN prices n USING (Rndrng_Prvdr_St1, HCPCS_Cd)"""
+
+LIKE_FOR_LIKE_SQL = "WITH " + SERVICE_ROWS_CTE + "," + _last_year(SERVICE_ROWS_CTE) + """,
+n AS (SELECT Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc, avg(Avg_Mdcr_Alowd_Amt) AS a, avg(Estimated_Average_Payment) AS p,
+             arg_min(Rndrng_Prvdr_State_Abrvtn, src_line) AS state
+      FROM (SELECT DISTINCT * FROM kept) GROUP BY ALL),
+o AS (SELECT Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc, avg(Avg_Mdcr_Alowd_Amt) AS a, avg(Estimated_Average_Payment) AS p,
+             sum(Tot_Srvcs) AS w
+      FROM (SELECT DISTINCT * FROM old_kept) GROUP BY ALL)
+SELECT state, CASE WHEN sum(w * o.a) > 0 THEN sum(w * n.a) / sum(w * o.a) END AS allowed_index,
+       CASE WHEN sum(w * o.p) > 0 THEN sum(w * n.p) / sum(w * o.p) END AS patient_index,
+       count(*) AS n_services, count(DISTINCT Rndrng_NPI) AS n_providers
+FROM n JOIN o USING (Rndrng_NPI, HCPCS_Cd, Place_Of_Srvc) GROUP BY ROLLUP (state)"""
+
+_DIFFERS = " OR ".join(f"lower(trim(o.{c})) <> lower(trim(n.{c}))" for c in ("street", "city", "state"))
+PROVIDER_CHANGES_SQL = "WITH " + PROVIDER_DIRECTORY_CTE + "," + _last_year(PROVIDER_DIRECTORY_CTE) + f"""
+SELECT Rndrng_NPI,
+       CASE WHEN o.name IS NULL THEN 'new' WHEN n.name IS NULL THEN 'gone'
+            WHEN {_DIFFERS} OR left(o.zip, 5) <> left(n.zip, 5) THEN 'moved'
+            WHEN lower(trim(o.name)) <> lower(trim(n.name)) THEN 'renamed' ELSE 'same' END AS change,
+       o.name AS prior_name, o.street AS prior_street, o.city AS prior_city, o.state AS prior_state, o.zip AS prior_zip,
+       n.name AS current_name, n.street AS current_street, n.city AS current_city, n.state AS current_state,
+       n.zip AS current_zip
+FROM old_directory o FULL JOIN directory n USING (Rndrng_NPI)"""
+
+CHECK_EXTRACT_SQL = "WITH " + SERVICE_ROWS_CTE + "," + _last_year(SERVICE_ROWS_CTE) + " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name,
+       (SELECT count(*) FROM typed WHERE {c} IS NULL) AS new_missing,
+       (SELECT count(*) FROM old_typed WHERE {c} IS NULL) AS prior_missing,
+       (SELECT count(DISTINCT {c}) FROM typed) AS new_distinct,
+       (SELECT count(DISTINCT {c}) FROM old_typed) AS prior_distinct,
+       (SELECT count(*) FROM typed WHERE {c} NOT IN (SELECT {c} FROM old_typed WHERE {c} IS NOT NULL)) AS unseen_rows"""
+    for c in LOADED_COLUMNS)
+
+PATIENT_SPENDING_SQL = "WITH " + SERVICE_ROWS_CTE + """,
+t AS (SELECT HCPCS_Cd, sum(Tot_Srvcs) AS total_services, sum(Tot_Srvcs * Estimated_Average_Payment) AS total_patient
+      FROM (SELECT DISTINCT * FROM located) GROUP BY ALL),
+s AS (SELECT *, CASE WHEN sum(total_patient) OVER () > 0 THEN total_patient / sum(total_patient) OVER () END AS share
+      FROM t)
+SELECT HCPCS_Cd, row_number() OVER w AS rank, total_services, total_patient, share, sum(share) OVER w AS running_share
+FROM s WINDOW w AS (ORDER BY total_patient DESC, HCPCS_Cd)"""
+
+RELATED_PROCEDURES_SQL = "WITH " + SERVICE_ROWS_CTE + """,
+f AS (SELECT DISTINCT Rndrng_NPI AS npi, HCPCS_Cd AS code FROM kept),
+c AS (SELECT code, count(*) AS n FROM f GROUP BY ALL),
+p AS (SELECT a.code AS a, b.code AS b, count(*) AS n_shared FROM f a JOIN f b ON a.npi = b.npi AND a.code <> b.code
+      GROUP BY ALL HAVING count(*) >= 3),
+s AS (SELECT a, b, n_shared, n_shared / (ca.n + cb.n - n_shared) AS similarity
+      FROM p JOIN c ca ON ca.code = a JOIN c cb ON cb.code = b)
+SELECT a AS HCPCS_Cd, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank,
+       b AS related_code, n_shared, similarity
+FROM s QUALIFY rank <= 10"""
+
+_DISTANCE = """2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(b.latitude - a.latitude) / 2), 2)
+  + cos(radians(a.latitude)) * cos(radians(b.latitude)) * pow(sin(radians(b.longitude - a.longitude) / 2), 2))))"""
+BEST_OFFERS_SQL = "WITH " + PRICE_STATS_CTE + f""",
+near AS (SELECT a.zip, b.zip AS near_zip, {_DISTANCE} AS distance_km FROM zip_centroids a, zip_centroids b),
+offers AS (
+  SELECT r.request_id, p.*, distance_km
+  FROM {_DISTINCT_REQUESTS} r JOIN near n ON n.zip = r.zip AND distance_km <= 50
+  JOIN prices p ON p.Rndrng_Prvdr_Zip5 = n.near_zip AND p.HCPCS_Cd = r.code)
+SELECT request_id, Rndrng_Prvdr_St1, Rndrng_Prvdr_Zip5, Estimated_Average_Payment AS best_patient, distance_km,
+       avg(Estimated_Average_Payment) OVER (PARTITION BY request_id) AS area_patient,
+       count(*) OVER (PARTITION BY request_id) AS n_offers
+FROM offers
+QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY Estimated_Average_Payment, Rndrng_Prvdr_St1) = 1"""
+
+PRICE_MAP_SQL = "WITH " + PROVIDER_DIRECTORY_CTE + """
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(latitude / (8 / pow(2, zoom))) AS BIGINT) AS cell_lat,
+       CAST(floor(longitude / (8 / pow(2, zoom))) AS BIGINT) AS cell_lon, HCPCS_Cd,
+       avg(Estimated_Average_Payment) AS avg_patient, avg(Avg_Mdcr_Alowd_Amt) AS avg_allowed,
+       count(DISTINCT Rndrng_NPI) AS n_providers, count(*) AS service_rows
+FROM kept JOIN placed USING (Rndrng_NPI), range(5) z(zoom) WHERE latitude IS NOT NULL GROUP BY ALL"""
+
+SUGGESTED_ADDRESSES_SQL = "WITH " + PROVIDER_DIRECTORY_CTE + r""",
+known AS (SELECT DISTINCT address AS suggested, latitude, longitude,
+                 lower(regexp_extract(address, '^(.*),([^,]*)$', 1, 's')) AS front,
+                 left(trim(regexp_extract(address, '^(.*),([^,]*)$', 2, 's')), 5) AS zip
+          FROM address_points WHERE address LIKE '%,%'),
+own AS (SELECT Rndrng_NPI, address, lower(regexp_extract(address, '^(.*),([^,]*)$', 1, 's')) AS front,
+               left(trim(regexp_extract(address, '^(.*),([^,]*)$', 2, 's')), 5) AS zip
+        FROM placed WHERE matched_by IS DISTINCT FROM 'address' AND address LIKE '%,%')
+SELECT Rndrng_NPI, o.address, suggested, CAST(levenshtein(o.front, k.front) AS INTEGER) AS edits, latitude, longitude
+FROM own o JOIN known k ON o.zip = k.zip AND split_part(o.front, ' ', 1) = split_part(k.front, ' ', 1)
+WHERE levenshtein(o.front, k.front) <= 4
+QUALIFY row_number() OVER (PARTITION BY Rndrng_NPI ORDER BY edits, suggested) = 1"""
