@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import cleaning, pricing
-from carecost.sources.tables import read_table
+from carecost.sources.tables import read_code_list, read_services, read_table
 
 
 class Inputs:
@@ -82,3 +84,24 @@ class Inputs:
     def price_stats(self) -> DataFrame:
         """The street and code price table, computed (not read from storage)."""
         return pricing.street_code_stats(self.kept)
+
+
+class RawFiles(Inputs):
+    """Service rows and code list read from raw CSV files instead of a folder of tables.
+
+    ``services_path`` is a headed CSV file or a folder of them, taken in name order; text may
+    hold line breaks within quotes, so a file is read by one task. ``code_list_path`` ends in
+    ``.csv`` as well. Rows are numbered in file order once, when the services are first used.
+    """
+
+    def __init__(self, spark: SparkSession, services_path: str, code_list_path: str):
+        super().__init__(spark, services_path)
+        self.code_list_path = code_list_path
+
+    @cached_property
+    def services(self) -> DataFrame:
+        return read_services(self.spark, self.base_dir, fmt="csv", multiline=True)
+
+    @property
+    def code_list(self) -> DataFrame:
+        return read_code_list(self.spark, self.code_list_path)

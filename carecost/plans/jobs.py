@@ -33,22 +33,27 @@ def export_path(store: TableStore, name: str) -> str:
     return f"{store.root}/exports/{name}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def store_rejects(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+def store_rejects(src: Inputs, store: TableStore | None = None) -> DataFrame:
     """Store the service rows that a load drops, with their first reason, as ``service_rejects``."""
-    src = Inputs(spark, base_dir)
-    return (store or TableStore(spark)).replace(
+    return (store or TableStore(src.spark)).replace(
         cleaning.cleaning_rejects(src.services, src.code_list), QUARANTINE_TABLE)
 
 
-def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+def load_prices(src: Inputs, store: TableStore | None = None) -> DataFrame:
     """Clean the service rows, quarantine the rejects and store the street and code prices.
 
     Rejected rows (with their first reason) go to ``service_rejects``; accepted rows are
     aggregated into ``zip_stats_df``. Both are new table versions, so a rerun replaces them.
+    With ``inputs.RawFiles`` the load starts from CSV files.
     """
-    store = store or TableStore(spark)
-    store_rejects(spark, base_dir, store)
-    return store.replace(Inputs(spark, base_dir).price_stats, PRICE_TABLE)
+    store = store or TableStore(src.spark)
+    store_rejects(src, store)
+    return store.replace(src.price_stats, PRICE_TABLE)
+
+
+def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
+    """:func:`load_prices` from a folder of tables."""
+    return load_prices(Inputs(spark, base_dir), store)
 
 
 def load_catalog(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

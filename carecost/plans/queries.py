@@ -71,7 +71,7 @@ def keep_listed_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined rows with their first failing reason (stored with the load)."""
-    return jobs.store_rejects(spark, base_dir)
+    return jobs.store_rejects(Inputs(spark, base_dir))
 
 
 def duplicate_services(spark: SparkSession, base_dir: str) -> DataFrame:
