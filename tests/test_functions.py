@@ -70,3 +70,12 @@ def test_lookup_cases(spark, small_dir):
 
     assert [tuple(r) for r in lookup(stats, None, None).collect()] == [(0.0, 0.0, 0.0, 0.0)]
     assert q.lookup_price(spark, small_dir).count() >= 0
+
+
+def test_expansion_with_a_large_dictionary(spark):
+    from carecost.operators.codelines import with_expansion
+
+    words = spark.range(150_000).selectExpr("concat('w', id) AS abbr", "concat('word ', id) AS expansion")
+    df = spark.createDataFrame([(1, "w7  x w149999"), (2, None), (3, ""), (4, "w7, x")], "id int, t string")
+    got = {r.id: r.expanded for r in with_expansion(df, "t", words).collect()}
+    assert got == {1: " word 7  x word 149999", 2: None, 3: " ", 4: " w7, x"}

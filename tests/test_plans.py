@@ -7,6 +7,7 @@ import re
 
 from carecost.operators import lookup
 from carecost.plans import queries as q
+from carecost.plans.inputs import Inputs
 
 
 def _formatted(df) -> str:
@@ -46,3 +47,9 @@ def test_top_k_is_limited_per_partition(spark, small_dir):
 def test_medians_use_no_python(spark, small_dir):
     plan = _formatted(q.median_patient_cost(spark, small_dir))
     assert "Python" not in plan
+
+
+def test_price_table_scan_skips_incomplete_rows(spark, small_dir):
+    plan = Inputs(spark, small_dir).price_stats._jdf.queryExecution().executedPlan().toString()
+    pushed = next(line for line in plan.splitlines() if "provider_services" in line and "PushedFilters" in line)
+    assert "IsNotNull(Tot_Benes)" in pushed
