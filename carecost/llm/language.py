@@ -124,23 +124,26 @@ class LanguageModel:
 
 
 def labelled_samples(labelled: DataFrame, sample_chars: int) -> dict[str, str]:
-    """About ``sample_chars`` characters of text for each value of ``lang``.
+    """About ``sample_chars`` characters of text for each value of ``lang`` that has letters.
 
-    Documents are drawn by a hash of their id. How many are needed follows from a count per
-    language, so the driver gets a bounded amount of text from tables of any size.
+    A document gives an eighth of that at most, from its first letter on. Documents are drawn by
+    a hash of their id and text. How many are needed follows from what each could give, so the
+    driver gets a bounded amount of text from tables of any size. The first in the order of the
+    hash is always drawn: no language goes without a sample.
     """
-    usable = labelled.where("lang IS NOT NULL AND length(text) > 0")
-    sizes = {r["lang"]: r["chars"] for r in usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).collect()}
+    piece = F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, sample_chars // 8)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
+    usable = labelled.where("lang IS NOT NULL").select("lang", piece.alias("text"), draw.alias("draw")).where("length(text) > 0")
+    sizes = usable.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min("draw").alias("first")).collect()
     if not sizes:
         return {}
-    share = F.create_map(*[F.lit(x) for lang, chars in sizes.items() for x in (lang, min(1.0, 3 * sample_chars / chars))])
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
-    drawn = usable.where(draw <= share[F.col("lang")]).select("lang", F.substring("text", 1, sample_chars // 8).alias("text"), draw.alias("draw"))
-    samples: dict[str, str] = dict.fromkeys(sizes, "")
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], max(r["first"], min(1.0, 3 * sample_chars / r["chars"])))])
+    drawn = usable.where(F.col("draw") <= share[F.col("lang")]).distinct()
+    samples: dict[str, str] = {r["lang"]: "" for r in sizes}
     for row in sorted(drawn.collect(), key=lambda r: (r["lang"], r["draw"], r["text"])):
         if len(samples[row["lang"]]) < sample_chars:
             samples[row["lang"]] += row["text"] + "\n"
-    return {lang: text[:sample_chars] for lang, text in samples.items() if text}
+    return {lang: text[:sample_chars] for lang, text in samples.items()}
 
 
 def identify_language(docs: DataFrame, labelled: DataFrame, sample_chars: int = 20_000, id_col: str = "doc_id",

@@ -151,6 +151,15 @@ def test_language(spark, none):
     assert {r.lang_pred for r in language.identify_language(new, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_every_language_gets_a_sample(spark):
+    # Invented languages: "l0" to "l9" have one very long text each, "many" has forty long ones.
+    rows = [(i, "12 " * 200 + f"word{'abcdefghij'[i]} " * 8000, f"l{i}") for i in range(10)]
+    rows += [(100 + i, "some long text " * 2000, "many") for i in range(40)] + [(200, "12 !", "none")]
+    samples = language.labelled_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 800)
+    assert {lang for lang, text in samples.items() if text.startswith("word")} == {f"l{i}" for i in range(10)}
+    assert len(samples["many"]) == 800 and "none" not in samples
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 2, 1]
     moves = language.suffix_automaton(text)
