@@ -154,7 +154,8 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_chars: int =
     each language are learned from, an eighth of that from one document. The language with the fewest phrases wins, each phrase
     weighted by the bits that name a place in the sample. ``score`` is its probability if the
     bits are taken as code lengths. A text that is null or has no letter is ``und`` with score
-    0, and so is every text if nothing is labelled. Ties go to the first language in order.
+    0. If nothing is labelled, all others are ``und`` too, with a null score. Ties go to the
+    first language in order.
     """
     samples = labelled_samples(labelled, sample_chars)
     model = docs.sparkSession.sparkContext.broadcast(LanguageModel.learn(samples) if samples else None)
@@ -162,9 +163,12 @@ def identify_language(docs: DataFrame, labelled: DataFrame, sample_chars: int =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            known = [i for i, text in enumerate(texts) if model.value and any(map(str.isalpha, text))]
+            known = [i for i, text in enumerate(texts) if any(map(str.isalpha, text))]
             languages, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-            if known:
+            if not model.value:
+                for i in known:
+                    scores[i] = None
+            elif known:
                 cost = model.value.phrases([texts[i] for i in known]) * np.array(model.value.bits)
                 best = cost.argmin(1)
                 sure = 1 / np.exp2(np.minimum(0, cost.min(1, keepdims=True) - cost)).sum(1)

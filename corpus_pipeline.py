@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carecost.llm.batches import held_out, stored
 from carecost.llm.exact import exact_groups
-from carecost.llm.language import UNKNOWN, identify_language
+from carecost.llm.language import identify_language
 from carecost.llm.packing import pack
 from carecost.llm.passages import remove_repeated_passages
 from carecost.llm.queries import tokenizer_file
@@ -33,9 +33,12 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go."""
+    """Documents with a text in some language; texts that are null or have no letter go.
+
+    All others stay, also if there are no labels to tell their language by.
+    """
     found = identify_language(docs, docs.where(~held_out("doc_id")))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    return _without(docs, found.where(F.col("score") == 0))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from carecost.llm import edits, exact, language, packing, passages, simhash, subwords, toxicity
 
 SCHEMA = "doc_id long, text string, fingerprint int, kept string"
@@ -160,6 +161,13 @@ def test_every_language_gets_a_sample(spark):
     assert len(samples["many"]) == 800 and "none" not in samples
 
 
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_pipeline_keeps_texts_without_a_known_language(spark, lang):
+    rows = [(i, f"some text {i}", lang) for i in range(20)] + [(90, None, lang), (91, "12 !", lang), (92, "", lang)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(20))
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 2, 1]
     moves = language.suffix_automaton(text)
