@@ -21,6 +21,7 @@ from carecost.llm.batches import identified, portions
 
 UNKNOWN = "und"
 PIECE = 512
+SKIP = 255
 
 
 def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
@@ -55,9 +56,12 @@ def suffix_automaton(codes: list[int]) -> list[dict[int, int]]:
 
 @dataclass
 class LanguageModel:
-    """For each language a transition table over a small alphabet.
+    """For each language a transition table over a small set of codes.
 
-    Code 0 is a letter outside the alphabet, and 1 any run of characters that aren't letters.
+    Code 0 is a letter that no sample has, and 1 any run of characters that aren't letters. The
+    most frequent letters have a code each. If there are more letters than codes, the others are
+    spelled with two codes or more, so that tables stay small for any script. ``alphabet`` has a
+    row for each character: its codes, filled up with ``SKIP``.
 
     An entry is twice the row offset of the next state, plus one if the character did not
     continue the phrase and starts the next one.
@@ -71,11 +75,18 @@ class LanguageModel:
 
     @staticmethod
     def learn(samples: dict[str, str], width: int = 64) -> LanguageModel:
-        """``samples``: text of each language; ``width``: the size of the alphabet."""
-        letters = Counter(filter(str.isalpha, "".join(samples.values()).lower()))
-        alphabet = np.fromiter((not chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
-        for code, (char, _) in enumerate(letters.most_common(width - 2), 2):
-            alphabet[ord(char)] = code
+        """``samples``: text of each language; ``width``: the number of codes."""
+        letters = [ord(c) for c, _ in Counter(filter(str.isalpha, "".join(samples.values()).lower())).most_common()]
+        size, length, leads = width - 2, 1, 0  # the last ``leads`` codes begin a spelling of ``length`` codes
+        while len(letters) > size - leads + leads * size ** (length - 1):
+            length, leads = (length, leads + 1) if 0 < leads < size // 4 else (length + 1, 1)
+        alphabet = np.full((0x110000, length), SKIP, np.uint8)
+        alphabet[:, 0] = np.fromiter((not chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
+        single = size - leads
+        alphabet[letters[:single], 0] = np.arange(2, 2 + len(letters[:single]))
+        for rank, char in enumerate(letters[single:]):
+            digits = [rank // size ** at % size for at in reversed(range(length))]
+            alphabet[char] = [2 + single + digits[0], *[2 + digit for digit in digits[1:]]]
         model = LanguageModel(sorted(samples), alphabet, [], [], width)
         for language in model.languages:
             codes = model.codes(samples[language])
@@ -93,7 +104,9 @@ class LanguageModel:
 
     def codes(self, text: str) -> np.ndarray:
         codes = self.alphabet[np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)]
-        return codes[(codes != 1) | (np.append(0, codes[:-1]) != 1)]
+        first = codes[:, 0]
+        codes = codes[(first != 1) | (np.append(0, first[:-1]) != 1)].ravel()
+        return codes[codes != SKIP] if self.alphabet.shape[1] > 1 else codes
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """The number of phrases of each text (rows) in each language (columns).

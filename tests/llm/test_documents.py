@@ -168,6 +168,19 @@ def test_pipeline_keeps_texts_without_a_known_language(spark, lang):
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(20))
 
 
+@pytest.mark.parametrize("letters", [20, 300, 2000])
+def test_languages_in_rare_scripts_differ(letters):
+    rng = random.Random(7)
+    scripts = {"common": range(0x4E00, 0x4E00 + 70), "one": range(0xAC00, 0xAC00 + letters), "two": range(0xB800, 0xB800 + letters)}
+    text = lambda name, n: "".join(chr(rng.choice(scripts[name])) for _ in range(n))
+    model = language.LanguageModel.learn({"common": text("common", 20_000), "one": text("one", 3000), "two": text("two", 3000)})
+    cost = model.phrases([text(name, 200) for name in model.languages]) * np.array(model.bits)
+    assert cost.argmin(1).tolist() == [0, 1, 2]
+    assert np.ptp(cost[1:, 1:], axis=1).min() > 100
+    seen = [model.codes(chr(c)).tobytes() for c in scripts["common"]]
+    assert len(set(seen)) == 70
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = [1, 2, 1, 1, 2, 3, 2, 1]
     moves = language.suffix_automaton(text)
