@@ -9,7 +9,7 @@ output at shared steps, as many in each doubling of the length, so texts of any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,8 @@ SAMPLES = 32
 # How often two unrelated texts agree at a sampled step.
 CHANCE = 0.1
 COINS = 4096
-BAND = 8
+# Digits that two fingerprints must share to be compared.
+BAND = 6
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -178,35 +179,111 @@ def edited_fingerprints(docs: DataFrame, share: int = 4, id_col: str = "doc_id",
                  "near_edited double, near_next double")
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Tables of the same rows, which are sorted by ``column``, with equal values in one table."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch.column(column).to_numpy()
+        last = int(np.searchsorted(values, values[-1]))
+        if waiting and (last or waiting[-1].column(column)[0].as_py() != values[0]) or last:
+            yield pa.Table.from_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def bands(rows: np.ndarray, least: float) -> np.ndarray:
+    """Keys of each fingerprint (rows); two that are alike by ``least`` or more share one.
+
+    A key is ``BAND`` digits, drawn from all blocks by the steps they stand for. The draws depend
+    on the length up to which both walks must go, so a text has keys for its own level of length
+    and for the next lower one. There are so many that one such pair in 500 is missed at most,
+    also if all differences lie in the shorter part. ``least`` has to be over 0.6.
+    """
+    share = CHANCE + (1 - CHANCE) * least
+    count = int(np.ceil(np.log(0.002) / np.log(1 - (2 - 1 / share) ** BAND)))
+    blocks = rows.shape[1] // SAMPLES
+    weight = np.repeat([1 << max(0, block - 1) for block in range(blocks)], SAMPLES)
+    order = np.argsort(np.concatenate([sampled_steps(block) for block in range(blocks)]), kind="stable")
+    reach = np.cumsum(weight[order])
+    level = np.floor(np.log(np.maximum(1, (rows > 0) @ weight)) / -np.log(share)).astype(np.int64)
+    keys = np.zeros((len(rows), 2, count), np.int64)
+    for at in np.unique([level, level - 1]).tolist():
+        end = max(1, int(np.searchsorted(reach, share ** -at, "right")))
+        chance = _mixed(np.arange(count * BAND, dtype=np.uint64) + np.uint64((at + 2) << 16)) / 2.0 ** 64
+        drawn = order[np.minimum(end - 1, np.searchsorted(reach, chance * reach[end - 1], "right"))]
+        for lower in (0, 1):
+            own = np.flatnonzero(level - lower == at)
+            digits = rows[own][:, drawn].reshape(-1, count, BAND).astype(np.int64) @ (1 << 4 * np.arange(BAND))
+            keys[own, lower] = digits + (((at + 2) * count + np.arange(count)) << 4 * BAND)
+    return keys.reshape(len(rows), 2 * count)
+
+
+def links(bucket: np.ndarray, rows: np.ndarray, least: float, most: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of like ``rows`` that connect all that any such pairs in their bucket connect.
+
+    ``bucket`` is sorted. In each bucket one row after another is compared with those that no
+    link has reached yet; rows that were reached come first. So a bucket of copies costs one
+    comparison for each, and only rows that are unlike are compared with each other.
+    """
+    fresh, reached = np.ones(len(rows), bool), np.zeros(len(rows), bool)
+    at, found = np.arange(len(rows)), [np.zeros((2, 0), np.int64)]
+    while len(at):
+        starts = np.flatnonzero(np.append(True, bucket[at[1:]] != bucket[at[:-1]]))
+        sizes = np.diff(np.append(starts, len(at)))
+        turn = np.minimum.reduceat(np.where(reached[at], at, at + len(rows)), starts) % len(rows)
+        fresh[turn] = reached[turn] = False
+        heads, rest = np.repeat(turn, sizes), fresh[at]
+        one, other = at[rest], heads[rest]
+        near = [likeness(rows[one[i:i + most]], rows[other[i:i + most]]) >= least for i in range(0, len(one), most)]
+        if near:
+            pairs = np.stack([one, other])[:, np.concatenate(near)]
+            fresh[pairs[0]], reached[pairs[0]] = False, True
+            found.append(pairs)
+        going = np.repeat(np.logical_or.reduceat(fresh[at], starts), sizes)
+        at = at[going & (fresh[at] | reached[at])]
+    return tuple(np.concatenate(found, 1))
+
+
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose fingerprints are alike: ``doc_id`` and ``near_id``, for those with
     a smaller id in their group.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``. Bands of sampled digits from the last two
-    blocks but one, which stand for most of a text, bring candidates together; each is verified
-    against the first fingerprint of its band by its likeness over the whole length, so a band
-    of any size costs one comparison for each member. ``near_id`` is the smallest id reached.
+    ``prints`` has ``doc_id`` and ``fingerprint``. Fingerprints that share a key (see ``bands``)
+    are compared by their likeness over the whole length until all like ones among them are
+    linked. Keys shared by the same fingerprints count once. ``near_id`` is the smallest id reached.
     """
     values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "edit-values")
-    blocks = (F.length("fingerprint") / SAMPLES).cast("int")
-    bands = F.explode(F.flatten(F.transform(
-        F.sequence(F.greatest(blocks - 3, F.lit(0)), F.greatest(blocks - 2, F.lit(0))),
-        lambda block: F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - BAND), F.lit(BAND)), lambda at: F.struct(
-            (block * SAMPLES + at).alias("at"),
-            F.substring(F.col("fingerprint"), block * SAMPLES + at + 1, F.lit(BAND)).alias("digits"))))))
-    banded = values.select("node", bands.alias("band")).where("node IS NOT NULL").select(
-        "node", F.xxhash64("band").alias("band")).distinct()
-    heads = banded.groupBy("band").agg(F.min("node").alias("loc"), F.count(F.lit(1)).alias("n"))
-    pairs = banded.join(heads.where("n > 1"), "band").where("node > loc").select("node", "loc").distinct()
-    pairs = pairs.join(values, "node").join(values.select(F.col("node").alias("loc"), F.col("fingerprint").alias("other")), "loc")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "fingerprint"):
-            both = from_hex(batch.column("fingerprint").to_pylist() + batch.column("other").to_pylist())
-            near = likeness(both[:batch.num_rows], both[batch.num_rows:]) >= least
-            yield batch.select(["node", "loc"]).filter(pa.array(near))
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "fingerprint", limit=1 << 20):
+            keys = bands(from_hex(batch.column("fingerprint").to_pylist()), least)
+            nodes = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["band", "node"])
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A bucket for each set of nodes that share a key, named by a hash of the set."""
+        for table in whole_groups(batches, "band"):
+            band, node = table["band"].to_numpy(), table["node"].to_numpy()
+            starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+            sizes = np.diff(np.append(starts, len(band)))
+            names = np.add.reduceat(_mixed(node.astype(np.uint64) + np.uint64(1)), starts).view(np.int64)
+            several = np.repeat(sizes > 1, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)[several]), pa.array(node[several])], ["bucket", "node"])
 
-    alike = stored(pairs.mapInArrow(verify, "node long, loc long"), "edit-links")
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "bucket"):
+            node = table["node"].to_numpy()
+            one, other = links(table["bucket"].to_numpy(), from_hex(table["fingerprint"].to_pylist()), least)
+            yield pa.RecordBatch.from_arrays([pa.array(node[one]), pa.array(node[other])], ["node", "loc"])
+
+    banded = values.where("node IS NOT NULL").mapInArrow(keyed, "band long, node long")
+    buckets = banded.repartition("band").sortWithinPartitions("band").mapInArrow(shared, "bucket long, node long").distinct()
+    members = stored(buckets, "edit-buckets").join(values, "node").repartition("bucket").sortWithinPartitions("bucket")
+    alike = stored(members.select("bucket", "node", "fingerprint").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")
     labels = connected_components(alike.unionByName(alike.select(F.col("loc").alias("node"), "loc")).distinct())
     groups = values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
     return prints.select("doc_id", "fingerprint").join(groups, "fingerprint").where("doc_id > near_id").select(

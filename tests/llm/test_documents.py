@@ -241,6 +241,41 @@ def test_edit_fingerprints(docs, rows, none):
     assert edits.edited_fingerprints(none).count() == 0
 
 
+def grouped(spark, prints):
+    """The smallest id that links of near copies lead to, and the same by comparing all pairs."""
+    label = np.arange(len(prints))
+    near = np.array([edits.likeness(np.broadcast_to(row, prints.shape), prints) >= 0.8 for row in prints])
+    while (new := np.where(near, label, len(prints)).min(1)).tolist() != label.tolist():
+        label = new
+    found = edits.near_copies(spark.createDataFrame(list(enumerate(edits.to_hex(prints))), "doc_id long, fingerprint string"))
+    got = {r.doc_id: r.near_id for r in found.collect()}
+    return [got.get(i, i) for i in range(len(prints))], label.tolist()
+
+
+def test_near_copies_that_the_first_of_their_kind_is_unlike(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefghijklmno ", k=n))
+    texts = []
+    for _ in range(20):  # one older text shares only the first half with two near copies
+        start, end = text(1000), text(1000)
+        texts += [start + text(1000), start + end, start + end[:-40] + text(40)]
+    got, want = grouped(spark, edits.embed(texts))
+    assert got == want and len(set(want)) == 40
+
+
+def test_like_fingerprints_share_a_key():
+    # Made-up fingerprints of up to eight blocks, each with a copy that has changes everywhere.
+    rng = np.random.default_rng(9)
+    own = rng.integers(1, 16, (2000, 8 * edits.SAMPLES), np.uint8)
+    steps = np.concatenate([edits.sampled_steps(block) for block in range(8)])
+    ends = rng.integers(100, 4096, (2000, 1))
+    copies = np.where(rng.random(own.shape) < 0.17, rng.integers(1, 16, own.shape, np.uint8), own)
+    own, copies = own * (steps < ends), copies * (steps < ends * rng.uniform(0.9, 1.1, ends.shape))
+    near = edits.likeness(own, copies) >= 0.8
+    met = [bool(set(a) & set(b)) for a, b in zip(edits.bands(own, 0.8).tolist(), edits.bands(copies, 0.8).tolist())]
+    assert near.sum() > 200 and np.mean(np.array(met)[near]) > 0.995
+
+
 def test_subwords_equal_the_library(docs, rows, none):
     from sentencepiece import SentencePieceProcessor
 
