@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.llm import edits, exact, language, packing, passages, simhash, subwords, toxicity, warc
+from carecost.llm import edits, exact, language, packing, passages, quality, simhash, subwords, toxicity, warc
 from carecost.llm.batches import held_out, stored
 from carecost.session import checkpoint_dir
 from carecost.sources.tables import read_table
@@ -78,3 +78,11 @@ def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     encoded = subwords.encode(read_table(spark, sf_dir, "documents"), model)
     return subwords.decode(encoded, model).select(
         "doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count what shows the quality of all documents and decide which to keep."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    judged = quality.quality(docs, labels.where(~held_out("doc_id")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         "kept", "score")
