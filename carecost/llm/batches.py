@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.session import checkpoint_dir
@@ -101,15 +101,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that has Spark's default of 64 MB in an Arrow batch 4 MB instead.
+
+    Texts are long, and a task holds several batches at a time, in the JVM and in Python.
+    """
+    if spark.conf.get(ARROW_BATCH) == "67108864b":
+        spark.conf.set(ARROW_BATCH, str(PORTION_BYTES))
+
+
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the id and the text, as ``doc_id`` and ``text``; no other column can interfere.
 
-    Texts are long, so a session that has Spark's default of 64 MB in an Arrow batch gets 4 MB:
-    a task holds several batches at a time, in the JVM and in Python.
+    The session gets small Arrow batches, see ``use_small_batches``.
     """
-    conf = docs.sparkSession.conf
-    if conf.get(ARROW_BATCH) == "67108864b":
-        conf.set(ARROW_BATCH, str(PORTION_BYTES))
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carecost.llm import edits, exact, language, packing, passages, quality, simhash, subwords, toxicity, warc
+from carecost.llm import edits, exact, language, packing, passages, phrases, quality, simhash, subwords, toxicity, warc
 from carecost.llm.batches import held_out, stored
 from carecost.session import checkpoint_dir
 from carecost.sources.tables import read_table
@@ -86,3 +86,8 @@ def judge_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality.quality(docs, labels.where(~held_out("doc_id")))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          "kept", "score")
+
+
+def mine_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 most strongly associated phrases of each language of the documents."""
+    return phrases.collocations(read_table(spark, sf_dir, "documents"))
