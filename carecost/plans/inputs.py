@@ -89,9 +89,9 @@ class Inputs:
 class RawFiles(Inputs):
     """Service rows and code list read from raw CSV files instead of a folder of tables.
 
-    ``services_path`` is a headed CSV file or a folder of them, taken in name order; text may
-    hold line breaks within quotes, so a file is read by one task. ``code_list_path`` ends in
-    ``.csv`` as well. Rows are numbered in file order once, when the services are first used.
+    ``services_path`` is a headed CSV file or a folder of them, taken in name order.
+    ``code_list_path`` ends in ``.csv`` as well. Rows are numbered in file order once, when the
+    services are first used.
     """
 
     def __init__(self, spark: SparkSession, services_path: str, code_list_path: str):
@@ -100,7 +100,7 @@ class RawFiles(Inputs):
 
     @cached_property
     def services(self) -> DataFrame:
-        return read_services(self.spark, self.base_dir, fmt="csv", multiline=True)
+        return read_services(self.spark, self.base_dir, fmt="csv")
 
     @property
     def code_list(self) -> DataFrame:

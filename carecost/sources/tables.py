@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecost.operators.ranking import global_rank
-from carecost.schema import SRC_LINE
+from carecost.schema import LOADED_COLUMNS, SRC_LINE
+from carecost.sources.csvfiles import read_csv
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -25,47 +26,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def _csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("inferSchema", False)
-        .csv(path)
-    )
-
-
-def read_services(spark: SparkSession, path: str, fmt: str | None = None,
-                  multiline: bool = False) -> DataFrame:
-    """Raw service rows from a Parquet table or a headed CSV extract.
+def read_services(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """Raw service rows from a Parquet table or headed CSV files.
 
     CSV columns all arrive as strings; ``operators.cleaning.typed_services`` picks the loaded
-    columns by name and casts them. ``multiline`` handles quoted line breaks at the cost of
-    file splitting, so it is off by default. A CSV without a ``src_line`` column gets one: the
-    row's place in file order, from 0.
+    columns by name and casts them. A CSV file without a ``src_line`` column gets one: the
+    row's place in file order, from 0. One large file is read by many tasks, also if its fields
+    hold line breaks; a file that lacks a loaded column is an error.
     """
     kind = fmt or ("csv" if path.lower().endswith(".csv") else "parquet")
-    if kind == "csv":
-        rows = _csv(spark, path, multiline)
-        if SRC_LINE in rows.columns:
-            return rows
-        return global_rank(rows.select("*", _file_order().alias("_position")), ["_position"], SRC_LINE).drop("_position")
-    return spark.read.parquet(path)
+    return read_csv(spark, path, LOADED_COLUMNS) if kind == "csv" else spark.read.parquet(path)
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:
     """The short code list as ``line_no``, ``code``, ``description``.
 
     A Parquet table must carry ``line_no``; a CSV file with the columns ``HCPCS Code`` and
-    ``Description`` gets its line number from the file position.
+    ``Description`` gets it from the order of its rows.
     """
     if path.lower().endswith(".csv"):
-        raw = _csv(spark, path, multiline=True)
-        return raw.select(
-            _file_order().alias("line_no"),
-            F.col("`HCPCS Code`").alias("code"),
-            F.col("Description").alias("description"),
-        )
+        return read_csv(spark, path, ["HCPCS Code", "Description"]).select(
+            F.col(SRC_LINE).alias("line_no"), F.col("`HCPCS Code`").alias("code"), F.col("Description").alias("description"))
     return spark.read.parquet(path).select("line_no", "code", "description")
 
 
