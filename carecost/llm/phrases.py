@@ -34,7 +34,7 @@ cloudpickle.register_pickle_by_value(shared)
 # No UTF-8 text has this byte. Between words it says that no phrase goes on here.
 BREAK = b"\xff"
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
-PORTION_TEXT, PARTITION_TEXT = 24 << 20, 16 << 20
+PORTION_TEXT, PARTITION_TEXT = 16 << 20, 16 << 20
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
