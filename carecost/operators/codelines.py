@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carecost.functions.words import expand_words
 from carecost.operators.catalog import last_per_key
+from carecost.schema import CODE
 
 
 def split_code_lines(lines: DataFrame) -> DataFrame:
@@ -54,6 +55,24 @@ def code_mapping(lines: DataFrame, abbreviations: DataFrame) -> DataFrame:
         "code", F.col("expanded").alias("description"))
 
 
+def procedure_list(stats: DataFrame, mapping: DataFrame, catalog: DataFrame, abbreviations: DataFrame) -> DataFrame:
+    """Every priced procedure in plain words: ``HCPCS_Cd``, ``description``, ``source``, ``n_locations``.
+
+    The text comes from ``mapping`` (:func:`code_mapping`) where it has the code, without the
+    blank in front. Otherwise each catalog row of the code offers its long description, or the
+    short one if that is missing; the least of them is taken and its abbreviations expanded.
+    Codes are compared exactly; a code that neither side describes has a null text and source.
+    """
+    priced = stats.groupBy(CODE).agg(F.count(F.lit(1)).alias("n_locations"))
+    listed = mapping.select(F.col("code").alias(CODE), F.substring("description", 2, 1 << 30).alias("_listed"))
+    offered = catalog.select(F.col("HCPC").alias(CODE), F.coalesce("long_description", "short_description").alias("offered"))
+    chosen = with_expansion(offered.groupBy(CODE).agg(F.min("offered").alias("offered")), "offered", abbreviations, "_described",
+                            leading_space=False)
+    found = priced.join(listed, CODE, "left").join(chosen.select(CODE, "_described"), CODE, "left")
+    source = F.when(F.col("_listed").isNotNull(), "code list").when(F.col("_described").isNotNull(), "catalog")
+    return found.select(CODE, F.coalesce("_listed", "_described").alias("description"), source.alias("source"), "n_locations")
+
+
 def unknown_words(lines: DataFrame, abbreviations: DataFrame) -> DataFrame:
     """Lower-cased words of the descriptions that are not dictionary keys, with counts.
 
@@ -79,5 +98,5 @@ def code_line_repeats(lines: DataFrame) -> DataFrame:
                  .where(F.col("n_lines") >= 2))
 
 
-__all__ = ["code_line_repeats", "code_mapping", "expand_descriptions", "split_code_lines", "unknown_words",
-           "with_expansion"]
+__all__ = ["code_line_repeats", "code_mapping", "expand_descriptions", "procedure_list", "split_code_lines",
+           "unknown_words", "with_expansion"]

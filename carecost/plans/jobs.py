@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carecost.operators import catalog, cleaning, codelines, generation, geo
 from carecost.plans.inputs import Inputs
 from carecost.sources.sinks import TableStore, write_lines, write_mapping, write_records
+from carecost.sources.tables import read_catalog, read_code_lines, read_dictionary
 
 PRICE_TABLE = "zip_stats_df"
 QUARANTINE_TABLE = "service_rejects"
@@ -26,6 +27,7 @@ GENERATED_TABLE = "hcpcs_generated"
 FULL_TABLE = "hcpcs_full"
 DESCRIBED_TABLE = "zip_stats_described"
 LOCATIONS_TABLE = "provider_locations"
+PROCEDURES_TABLE = "procedure_list"
 
 
 def export_path(store: TableStore, name: str) -> str:
@@ -111,6 +113,20 @@ def build_code_mapping(spark: SparkSession, base_dir: str, store: TableStore | N
     return mapping
 
 
+def build_procedure_list(prices: DataFrame, workbooks: str, code_lines: str, dictionary: str,
+                         store: TableStore | None = None) -> DataFrame:
+    """Store every priced procedure in plain words as ``procedure_list``, for patients to choose from.
+
+    ``prices`` is the street and code price table. The texts come from raw files: a folder of
+    ``.xlsx`` code workbooks, tab-separated code lines, and a JSON object of abbreviations.
+    """
+    spark = prices.sparkSession
+    abbreviations = read_dictionary(spark, dictionary)
+    mapping = codelines.code_mapping(read_code_lines(spark, code_lines), abbreviations)
+    found = codelines.procedure_list(prices, mapping, read_catalog(spark, workbooks), abbreviations)
+    return (store or TableStore(spark)).replace(found, PROCEDURES_TABLE)
+
+
 def geocode_providers(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Place every provider and store the result as ``provider_locations``."""
     store = store or TableStore(spark)

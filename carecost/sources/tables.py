@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carecost.functions.text import null_if_missing
 from carecost.operators.ranking import global_rank
 from carecost.schema import LOADED_COLUMNS, SRC_LINE
 from carecost.sources.csvfiles import read_csv
@@ -89,14 +90,16 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
 
     Reads a Parquet table, or a folder of ``.xlsx`` workbooks whose first sheet has the
     headers ``HCPC``, ``LONG DESCRIPTION`` and ``SHORT DESCRIPTION``. Workbooks are decoded
-    on the executors, one task per file, since a zip archive cannot be split.
+    on the executors, one task per file, since a zip archive cannot be split. Cells that hold a
+    missing-value token are null; a workbook without one of the headers is an error.
     """
     if path.lower().endswith(".parquet"):
         return spark.read.parquet(path).select("HCPC", "long_description", "short_description")
     from carecost.sources.workbook import catalog_from_workbooks
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path)
-    return catalog_from_workbooks(files)
+    rows = catalog_from_workbooks(files)
+    return rows.select(*[null_if_missing(name).alias(name) for name in rows.columns])
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

@@ -7,9 +7,12 @@ their reference because blank cells are left out of the XML.
 
 from __future__ import annotations
 
+import io
 import sys
-
+import xml.etree.ElementTree as ET
+import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,70 +36,73 @@ def _column_index(ref: str) -> int:
     return idx - 1
 
 
-def sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Rows of the first worksheet as lists of cell texts (``None`` for blank cells)."""
-    import io
-    import xml.etree.ElementTree as ET
-    import zipfile
-
-    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
-    rel_ns = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = set(zf.namelist())
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", ns):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")))
-        sheet_name = "xl/worksheets/sheet1.xml"
-        if "xl/workbook.xml" in names and "xl/_rels/workbook.xml.rels" in names:
-            wb = ET.fromstring(zf.read("xl/workbook.xml"))
-            first = wb.find("m:sheets/m:sheet", ns)
-            rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-            if first is not None:
-                rid = first.get(rel_ns)
-                for rel in rels:
-                    if rel.get("Id") == rid:
-                        target = rel.get("Target", "").lstrip("/")
-                        sheet_name = target if target.startswith("xl/") else f"xl/{target}"
-        sheet = ET.fromstring(zf.read(sheet_name))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{ns['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", ns)):
-            ref = c.get("r")
-            col = _column_index(ref) if ref else pos
-            kind = c.get("t")
-            value: str | None
-            if kind == "inlineStr":
-                value = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
-            else:
-                v = c.find("m:v", ns)
-                value = v.text if v is not None else None
-                if kind == "s" and value is not None:
-                    value = shared[int(value)]
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """The elements called ``tag`` of one part, each forgotten before the next is read."""
+    above: list[ET.Element] = []
+    with book.open(part) as stream:
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                above.append(node)
+                continue
+            above.pop()
+            if node.tag.rpartition("}")[2] == tag:
+                yield node
+                above[-1].remove(node)
+
+
+def _text(node: ET.Element) -> str:
+    """The text of a string item, plain or in formatted runs."""
+    return "".join(t.text or "" for t in [*node.findall("{*}t"), *node.findall("{*}r/{*}t")])
+
+
+def _first_sheet(book: zipfile.ZipFile) -> str:
+    if "xl/workbook.xml" in book.namelist():
+        sheet = next(_elements(book, "xl/workbook.xml", "sheet"))
+        own = next(value for name, value in sheet.items() if name.endswith("}id"))
+        for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
+            if link.get("Id") == own:
+                target = link.get("Target", "").lstrip("/")
+                return target if target.startswith("xl/") else f"xl/{target}"
+    return "xl/worksheets/sheet1.xml"
+
+
+def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first worksheet as lists of cell texts (``None`` for blank cells).
+
+    The sheet is parsed row by row; only the shared strings are held as a whole.
+    """
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        part = "xl/sharedStrings.xml"
+        shared = [_text(item) for item in _elements(book, part, "si")] if part in book.namelist() else []
+        for row in _elements(book, _first_sheet(book), "row"):
+            cells: list[str | None] = []
+            for cell in row.findall("{*}c"):
+                place = _column_index(cell.get("r")) if cell.get("r") else len(cells)
+                cells.extend([None] * (place + 1 - len(cells)))
+                if cell.get("t") == "inlineStr":
+                    cells[place] = _text(cell.find("{*}is"))
+                else:
+                    value = cell.findtext("{*}v")
+                    cells[place] = shared[int(value)] if cell.get("t") == "s" and value is not None else value
+            yield cells
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for content in batch["content"]:
+        for path, content in zip(batch["path"], batch["content"]):
             rows = sheet_rows(bytes(content))
-            if not rows:
-                continue
-            header = [(h or "").strip() for h in rows[0]]
-            picks = {name: header.index(src) for src, name in CATALOG_HEADERS.items()
-                     if src in header}
-            out = {name: [(r[i] if i < len(r) else None) for r in rows[1:]]
-                   for name, i in picks.items()}
-            frame = pd.DataFrame({name: out.get(name, [None] * (len(rows) - 1))
-                                  for name in CATALOG_HEADERS.values()})
-            yield frame.astype(object)
+            header = [(h or "").strip() for h in next(rows, [])]
+            if missing := [name for name in CATALOG_HEADERS if name not in header]:
+                raise ValueError(f"{path} has no column {', '.join(missing)} in its first sheet")
+            places = [header.index(name) for name in CATALOG_HEADERS]
+            while part := list(islice(rows, 10_000)):
+                picked = [[row[i] if i < len(row) else None for i in places] for row in part]
+                yield pd.DataFrame(picked, columns=list(CATALOG_HEADERS.values()), dtype=object)
 
 
 def catalog_from_workbooks(files: DataFrame) -> DataFrame:
-    """Catalog rows from a ``binaryFile`` scan of workbooks; files are never split."""
-    return files.select("content").mapInPandas(_decode, CATALOG_SCHEMA)
+    """Catalog rows from a ``binaryFile`` scan of workbooks; files are never split.
+
+    A workbook whose first sheet lacks one of the headers is an error.
+    """
+    return files.select("path", "content").mapInPandas(_decode, CATALOG_SCHEMA)

@@ -12,6 +12,7 @@ import pytest
 
 from carecost.plans import queries as q
 from carecost.sources import tables
+from carecost.sources.workbook import sheet_rows
 from carecost.sources.sinks import TableStore, write_lines, write_mapping, write_records
 
 
@@ -90,12 +91,21 @@ def _workbook(rows: list[list[str | None]]) -> bytes:
 def test_catalog_workbooks(spark, folder):
     book = _workbook([["HCPC", "SEQNUM", "LONG DESCRIPTION", "SHORT DESCRIPTION"],
                       ["0001U", "10", "Red cell antigen typing", None],
-                      ["99213", "10", None, "Office visit"]])
+                      ["99213", "10", "N/A", "Office visit"]])
     with open(os.path.join(folder, "catalog.xlsx"), "wb") as fh:
         fh.write(book)
     rows = {tuple(r) for r in tables.read_catalog(spark, folder).collect()}
     assert rows == {("0001U", "Red cell antigen typing", None), ("99213", None, "Office visit")}
 
+    assert len(list(sheet_rows(book))) == 3
+
+
+def test_workbook_without_a_header_fails(spark, folder):
+    with open(os.path.join(folder, "catalog.xlsx"), "wb") as fh:
+        fh.write(_workbook([["HCPC", "SHORT DESCRIPTION"], ["99213", "Office visit"]]))
+    with pytest.raises(Exception, match="has no column LONG DESCRIPTION"):
+        tables.read_catalog(spark, folder).collect()
+
 
 def test_table_store_replaces_and_creates(spark, folder):
     store = TableStore(spark, os.path.join(folder, "store"))
