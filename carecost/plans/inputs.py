@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carecost.operators import cleaning, pricing
-from carecost.sources.tables import read_code_list, read_services, read_table
+from carecost.sources.tables import read_code_list, read_services, read_table, table_path
 
 
 class Inputs:
@@ -32,6 +32,11 @@ class Inputs:
     def code_list(self) -> DataFrame:
         return self.table("code_list")
 
+    @property
+    def price_files(self) -> list[str]:
+        """The files that the price table is built from."""
+        return [table_path(self.base_dir, self.extract), table_path(self.base_dir, "code_list")]
+
     @property
     def catalog(self) -> DataFrame:
         return self.table("code_catalog").select("HCPC", "long_description", "short_description")
@@ -105,3 +110,7 @@ class RawFiles(Inputs):
     @property
     def code_list(self) -> DataFrame:
         return read_code_list(self.spark, self.code_list_path)
+
+    @property
+    def price_files(self) -> list[str]:
+        return [self.base_dir, self.code_list_path]

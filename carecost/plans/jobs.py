@@ -9,13 +9,15 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carecost.operators import catalog, cleaning, codelines, generation, geo
 from carecost.plans.inputs import Inputs
-from carecost.sources.sinks import TableStore, write_lines, write_mapping, write_records
+from carecost.schema import CODE, PATIENT, ZIP
+from carecost.sources.sinks import TableStore, fingerprint, write_lines, write_mapping, write_records
 from carecost.sources.tables import read_catalog, read_code_lines, read_dictionary
 
 PRICE_TABLE = "zip_stats_df"
@@ -38,19 +40,47 @@ def export_path(store: TableStore, name: str) -> str:
 def store_rejects(src: Inputs, store: TableStore | None = None) -> DataFrame:
     """Store the service rows that a load drops, with their first reason, as ``service_rejects``."""
     return (store or TableStore(src.spark)).replace(
-        cleaning.cleaning_rejects(src.services, src.code_list), QUARANTINE_TABLE)
+        cleaning.cleaning_rejects(src.services, src.code_list), QUARANTINE_TABLE,
+        inputs=fingerprint(src.spark, src.price_files))
 
 
 def load_prices(src: Inputs, store: TableStore | None = None) -> DataFrame:
     """Clean the service rows, quarantine the rejects and store the street and code prices.
 
     Rejected rows (with their first reason) go to ``service_rejects``; accepted rows are
-    aggregated into ``zip_stats_df``. Both are new table versions, so a rerun replaces them.
-    With ``inputs.RawFiles`` the load starts from CSV files.
+    aggregated into ``zip_stats_df``, sorted by ZIP and code for lookups. Both are new table
+    versions, so a rerun replaces them. With ``inputs.RawFiles`` the load starts from CSV files.
     """
     store = store or TableStore(src.spark)
     store_rejects(src, store)
-    return store.replace(src.price_stats, PRICE_TABLE)
+    return store.replace(src.price_stats, PRICE_TABLE, sort_by=[ZIP, CODE], inputs=fingerprint(src.spark, src.price_files))
+
+
+def current_load(src: Inputs, store: TableStore | None = None) -> tuple[DataFrame, DataFrame]:
+    """The stored price table and the stored rejects of ``src``.
+
+    They are loaded first if there are none yet, or if the stored ones come from other files or
+    from files that have changed since.
+    """
+    store = store or TableStore(src.spark)
+    files = fingerprint(src.spark, src.price_files)
+    if not files == store.inputs(PRICE_TABLE) == store.inputs(QUARANTINE_TABLE):
+        load_prices(src, store)
+    return store.read(PRICE_TABLE), store.read(QUARANTINE_TABLE)
+
+
+def price_versions(store: TableStore) -> DataFrame:
+    """What each stored version of the price table holds, and whether readers find it now.
+
+    A version keeps the number it was first published under, also after a return to it.
+    """
+    log = store.log(PRICE_TABLE)
+    first = {entry["folder"]: number for number, entry in reversed(log.items())}
+    versions = [store.spark.read.parquet(folder).agg(
+        F.lit(number).alias("version"), F.count(F.lit(1)).alias("n_prices"), F.count_distinct(CODE).alias("n_codes"),
+        F.coalesce(F.sum("provider_count"), F.lit(0)).alias("n_offers"), F.avg(PATIENT).alias("mean_patient"),
+        F.lit(folder == log[max(log)]["folder"]).alias("is_current")) for folder, number in first.items()]
+    return reduce(DataFrame.unionByName, versions)
 
 
 def load_price_stats(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -85,7 +115,7 @@ def enrich_descriptions(spark: SparkSession, base_dir: str, store: TableStore |
     """
     store = store or TableStore(spark)
     src = Inputs(spark, base_dir)
-    prices = store.replace(src.price_stats, PRICE_TABLE)
+    prices, _ = current_load(src, store)
     reference = store.replace(src.catalog, REFERENCE_TABLE)
     if complete is not None:
         batches = generation.batch_codes(catalog.missing_codes(prices, reference), batch_size)

@@ -143,22 +143,28 @@ def approx_charge_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-row profile of a load: raw rows and columns, kept rows, groups, well-served groups."""
+    """One-row profile of a load: raw rows and columns, kept rows, groups, well-served groups.
+
+    All counts come from the tables that the load stored and from the extract's row count, which
+    Parquet files carry in their footers, so no service row is read again.
+    """
     src = Inputs(spark, base_dir)
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    prices, rejects = jobs.current_load(src)
+    raw, dropped = src.services.agg(F.count(F.lit(1)).alias("raw_rows")), rejects.agg(F.count(F.lit(1)).alias("dropped"))
+    groups = prices.agg(F.count(F.lit(1)).alias("groups"), F.count_if(F.col("provider_count") >= 3).alias("well_served_groups"))
+    one = lambda df: df.withColumn("one", F.lit(1))  # each has one row
+    return one(raw).join(one(dropped), "one").join(one(groups), "one").select(
+        "raw_rows", F.lit(len(TYPED_SERVICE_COLUMNS) - 1).cast("int").alias("raw_columns"),
+        (F.col("raw_rows") - F.col("dropped")).alias("kept_rows"), "groups", "well_served_groups")
 
-    def tagged(df: DataFrame, raw, kept, group, well) -> DataFrame:
-        return df.select(raw.alias("r"), kept.alias("k"), group.alias("g"), well.alias("w"))
 
-    counts = (tagged(src.services, one, zero, zero, zero)
-              .unionByName(tagged(src.kept, zero, one, zero, zero))
-              .unionByName(tagged(src.price_stats, zero, zero, one,
-                                  (F.col("provider_count") >= 3).cast("long"))))
-    raw_columns = len(TYPED_SERVICE_COLUMNS) - 1
-    return counts.agg(
-        F.coalesce(F.sum("r"), zero).alias("raw_rows"), F.lit(raw_columns).cast("int").alias("raw_columns"),
-        F.coalesce(F.sum("k"), zero).alias("kept_rows"), F.coalesce(F.sum("g"), zero).alias("groups"),
-        F.coalesce(F.sum("w"), zero).alias("well_served_groups"))
+def publish_price_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish last year's prices, then this year's, as versions of one new table; describe both."""
+    store = TableStore(spark, jobs.export_path(TableStore(spark), "published_prices"))
+    for extract in (PRIOR_EXTRACT, "provider_services"):
+        store.replace(Inputs(spark, base_dir, extract).price_stats, jobs.PRICE_TABLE, sort_by=[ZIP, CODE],
+                      based_on=store.current(jobs.PRICE_TABLE))
+    return jobs.price_versions(store)
 
 
 def preview_price_stats(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -188,26 +194,26 @@ def popular_request(spark: SparkSession, base_dir: str) -> tuple[str | None, str
 
 def lookup_price(spark: SparkSession, base_dir: str, zip_code: str | None = MOST_REQUESTED,
                  code: str | None = MOST_REQUESTED) -> DataFrame:
-    """Answer one price request against the price table.
+    """Answer one price request from the stored price table.
 
     By default the most requested (ZIP, code) pair of ``price_requests`` is asked. ``None`` for
     both says that no request was made, which gives one row of zeros.
     """
     if zip_code == code == MOST_REQUESTED:
         zip_code, code = popular_request(spark, base_dir)
-    return lookup.lookup(Inputs(spark, base_dir).price_stats, zip_code, code)
+    return lookup.lookup(jobs.current_load(Inputs(spark, base_dir))[0], zip_code, code)
 
 
 def lookup_many(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer every distinct request of ``price_requests`` against the price table."""
     src = Inputs(spark, base_dir)
-    return lookup.lookup_many(src.price_stats, src.requests)
+    return lookup.lookup_many(jobs.current_load(src)[0], src.requests)
 
 
 def unanswered_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests with no stored price and the reason."""
     src = Inputs(spark, base_dir)
-    return lookup.unanswered_requests(src.price_stats, src.requests)
+    return lookup.unanswered_requests(jobs.current_load(src)[0], src.requests)
 
 
 def popular_codes_by_zip(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
@@ -420,7 +426,7 @@ def prices_near_zip(spark: SparkSession, base_dir: str, zip_code: str | None = N
     if zip_code is None and code is None:
         zip_code, code = popular_request(spark, base_dir)
     src = Inputs(spark, base_dir)
-    return geo.prices_near_zip(src.price_stats, src.zip_centroids, zip_code, code, radius_km)
+    return geo.prices_near_zip(jobs.current_load(src)[0], src.zip_centroids, zip_code, code, radius_km)
 
 
 def provider_sites(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -446,7 +452,7 @@ def predict_patient_cost(spark: SparkSession, base_dir: str) -> DataFrame:
 def estimate_missing_prices(spark: SparkSession, base_dir: str, radius_km: float = 100.0) -> DataFrame:
     """Estimated prices for requested pairs without a stored price."""
     src = Inputs(spark, base_dir)
-    return estimate.estimate_missing_prices(src.price_stats, src.kept, src.requests, src.zip_centroids,
+    return estimate.estimate_missing_prices(jobs.current_load(src)[0], src.kept, src.requests, src.zip_centroids,
                                             radius_km)
 
 
@@ -466,7 +472,7 @@ def _stream_source(spark: SparkSession, base_dir: str, name: str):
 def answer_requests_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answer ``price_requests`` as a stream against the stored price table; returns all
     answers written so far (a rerun resumes from the saved progress)."""
-    prices = TableStore(spark).replace(Inputs(spark, base_dir).price_stats, jobs.PRICE_TABLE)
+    prices, _ = jobs.current_load(Inputs(spark, base_dir))
     checkpoint, output = common.stream_locations(spark, "answer_requests", base_dir,
                                                  requests.ANSWERS_REVISION)
     requests.answer_requests(_stream_source(spark, base_dir, "price_requests"), prices, output, checkpoint)
@@ -560,7 +566,7 @@ def related_procedures(spark: SparkSession, base_dir: str, k: int = 10) -> DataF
 def best_offers_for_requests(spark: SparkSession, base_dir: str, radius_km: float = 50.0) -> DataFrame:
     """The cheapest location within ``radius_km`` of each request, and the area's mean cost."""
     src = Inputs(spark, base_dir)
-    return guide.best_offers(src.price_stats, src.requests, src.zip_centroids, radius_km)
+    return guide.best_offers(jobs.current_load(src)[0], src.requests, src.zip_centroids, radius_km)
 
 
 def _placed_providers(src: Inputs) -> DataFrame:

@@ -352,6 +352,13 @@ def _last_year(ctes: str) -> str:
     return ctes.replace("FROM provider_services", "FROM provider_services_prior")
 
 
+PRICE_VERSIONS_SQL = "WITH " + PRICE_STATS_CTE + "," + _last_year(PRICE_STATS_CTE) + """,
+versions AS (SELECT 1::INTEGER AS version, * FROM old_prices UNION ALL BY NAME SELECT 2::INTEGER AS version, * FROM prices)
+SELECT v.version, count(HCPCS_Cd) AS n_prices, count(DISTINCT HCPCS_Cd) AS n_codes,
+       coalesce(sum(provider_count), 0)::BIGINT AS n_offers, avg(Estimated_Average_Payment) AS mean_patient,
+       v.version = 2 AS is_current
+FROM (VALUES (1), (2)) v (version) LEFT JOIN versions USING (version) GROUP BY v.version"""
+
 PRICE_DRIFT_SQL = "WITH " + PRICE_STATS_CTE + "," + _last_year(PRICE_STATS_CTE) + """
 SELECT Rndrng_Prvdr_St1, HCPCS_Cd,
        CASE WHEN o.provider_count IS NULL THEN 'new' WHEN n.provider_count IS NULL THEN 'gone' ELSE 'both' END AS status,

@@ -1,17 +1,22 @@
 """Writers: versioned tables and the exported files of the jobs.
 
 Parquet has no in-place update, and a plan cannot overwrite the files it reads. So a stored
-table is a folder of versions: every write goes to a new version folder, and the table name is
-pointed at it. Readers of an older version are never disturbed, a failed write never damages
-the current version, and nothing is deleted (old versions are for a retention policy to
-remove). Every writer here refuses to write into an existing path.
+table is a folder of versions with a log: every write goes to a new version folder, and an entry
+of the log then makes it the current one. An entry is a small file whose number no other entry
+has, and it appears in one step, so readers find the old version or the new one, never none and
+never a mix. Nothing is deleted (old versions are for a retention policy to remove). Every
+writer here refuses to write into an existing path.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,56 +59,138 @@ def list_versions(spark: SparkSession, table_root: str) -> list[str]:
     return sorted(found)
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of all files under ``paths``: new if one changes."""
+    found = []
+    for path in paths:
+        fs, root = _jvm_fs(spark, path)
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
+class OutdatedWriter(RuntimeError):
+    """Someone else published a version after the one this writer started from."""
+
+
 class TableStore:
     """Named, versioned Parquet tables under one root folder.
 
-    ``root`` defaults to ``<spark.sql.warehouse.dir>/carecost``. Each table name is also
-    registered in the session catalog as an external table over its current version, so SQL
-    can use it; dropping such a registration never deletes data.
+    ``root`` defaults to ``<spark.sql.warehouse.dir>/carecost``. With ``register`` (by default
+    for that root only) SQL finds the current version as a view of the table's name. A table or
+    view that this store did not make is never replaced.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, register: bool | None = None):
         self.spark = spark
         self.root = (root or f"{warehouse_dir(spark)}/carecost").rstrip("/")
+        self.register = root is None if register is None else register
 
     def table_root(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _new_version_path(self, name: str) -> str:
-        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.table_root(name)}/{_VERSION_PREFIX}{stamp}"
-
-    def _register(self, name: str, path: str) -> None:
-        catalog = self.spark.catalog
-        if catalog.tableExists(name):
-            table = catalog.getTable(name)
-            if (table.tableType or "").upper() != "EXTERNAL":
-                raise RuntimeError(f"table {name} exists and is not managed by this store")
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, path=path, source="parquet")
+    def log(self, name: str) -> dict[int, dict[str, str]]:
+        """All entries of a table's log by number: the version's ``folder`` and its ``inputs``."""
+        fs, folder = _jvm_fs(self.spark, f"{self.table_root(name)}/_log")
+        if not fs.exists(folder):
+            return {}
+        numbers = [s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().isdigit()]
+        return {int(number): self._entry(name, int(number)) for number in sorted(numbers)}
+
+    def _entry(self, name: str, number: int) -> dict[str, str]:
+        fs, path = _jvm_fs(self.spark, f"{self.table_root(name)}/_log/{number:012d}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def current(self, name: str) -> int:
+        """The number of the newest log entry, 0 if nothing is published."""
+        fs, folder = _jvm_fs(self.spark, f"{self.table_root(name)}/_log")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n) for n in names if n.isdigit()), default=0)
+
+    def _append(self, name: str, number: int, entry: dict[str, str]) -> bool:
+        """Add an entry under ``number`` in one step; False if the log has that number already."""
+        folder = f"{self.table_root(name)}/_log"
+        fs, draft = _jvm_fs(self.spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(entry).encode()))
+        stream.close()
+        sc = self.spark.sparkContext
+        hadoop = sc._jvm.org.apache.hadoop.fs
+        keep = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+        keep[0] = getattr(hadoop, "Options$Rename").NONE
+        try:
+            hadoop.FileContext.getFileContext(draft.toUri(), sc._jsc.hadoopConfiguration()).rename(
+                draft, hadoop.Path(f"{folder}/{number:012d}"), keep)
+        except Py4JJavaError as error:
+            fs.delete(draft, False)
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def publish(self, name: str, folder: str, based_on: int | None = None, inputs: str = "") -> None:
+        """Make a version folder the current version; also an earlier one, to return to it.
+
+        ``based_on`` is the entry that the writer started from. If another has been published
+        since, the writer is refused. Without it the version replaces whatever is current.
+        """
+        while not self._append(name, (self.current(name) if based_on is None else based_on) + 1,
+                               {"folder": folder, "inputs": inputs}):
+            if based_on is not None:
+                raise OutdatedWriter(f"{name} has a newer version than entry {based_on}")
+        if self.register:
+            self._show(name)
+
+    def _show(self, name: str) -> None:
+        """Point the view at the current version, in one step if it is there already."""
+        query = f"SELECT * FROM parquet.`{self._entry(name, self.current(name))['folder']}`"
+        if not self.spark.catalog.tableExists(name):
+            self.spark.sql(f"CREATE VIEW {name} AS {query}")
+            return
+        about = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if f"`{self.table_root(name)}/" not in about.get("View Text", ""):
+            raise RuntimeError(f"{name} exists and is not a view of this store; drop or rename it first")
+        self.spark.sql(f"ALTER VIEW {name} AS {query}")
 
     def exists(self, name: str) -> bool:
-        return bool(list_versions(self.spark, self.table_root(name)))
+        return self.current(name) > 0
 
-    def replace(self, df: DataFrame, name: str) -> DataFrame:
-        """Store ``df`` as the new current version of ``name`` and return it read back."""
-        path = self._new_version_path(name)
-        df.write.mode("errorifexists").parquet(path)
-        self._register(name, path)
-        return self.spark.read.parquet(path)
+    def replace(self, df: DataFrame, name: str, sort_by: Sequence[str] = (), based_on: int | None = None,
+                inputs: str = "", row_group_bytes: int = 16 << 20) -> DataFrame:
+        """Store ``df`` as the new current version of ``name`` and return it read back.
+
+        With ``sort_by`` equal and neighbouring values lie together, so that a filter on those
+        columns reads few row groups. A failed write leaves the current version in place.
+        """
+        folder = f"{self.table_root(name)}/{_VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by).write if sort_by else df.write
+        writer.option("parquet.block.size", row_group_bytes).mode("errorifexists").parquet(folder)
+        self.publish(name, folder, based_on, inputs)
+        return self.spark.read.parquet(folder)
 
     def create(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` as table ``name``; fails when the table already exists."""
-        if self.exists(name) or self.spark.catalog.tableExists(name):
+        if self.exists(name) or (self.register and self.spark.catalog.tableExists(name)):
             raise RuntimeError(f"table {name} already exists")
-        return self.replace(df, name)
+        return self.replace(df, name, based_on=0)
+
+    def inputs(self, name: str) -> str | None:
+        """What the writer of the current version noted as its inputs; None without a version."""
+        number = self.current(name)
+        return self._entry(name, number)["inputs"] if number else None
 
     def read(self, name: str) -> DataFrame:
-        """The current version of ``name``: the newest committed version folder."""
-        versions = list_versions(self.spark, self.table_root(name))
-        if not versions:
+        """The current version of ``name``."""
+        number = self.current(name)
+        if not number:
             raise FileNotFoundError(f"table {name} has no stored version under {self.root}")
-        return self.spark.read.parquet(versions[-1])
+        return self.spark.read.parquet(self._entry(name, number)["folder"])
 
 
 def write_records(df: DataFrame, path: str) -> None:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import glob
 import io
 import json
 import os
 import tempfile
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 
 from carecost.plans import queries as q
 from carecost.sources import tables
+from carecost.sources.sinks import OutdatedWriter, TableStore, write_lines, write_mapping, write_records
 from carecost.sources.workbook import sheet_rows
-from carecost.sources.sinks import TableStore, write_lines, write_mapping, write_records
 
 
 @pytest.fixture()
@@ -108,7 +111,7 @@ def test_workbook_without_a_header_fails(spark, folder):
 
 
 def test_table_store_replaces_and_creates(spark, folder):
-    store = TableStore(spark, os.path.join(folder, "store"))
+    store = TableStore(spark, os.path.join(folder, "store"), register=True)
     first = store.replace(spark.createDataFrame([(1,)], "x int"), "t_demo")
     assert first.count() == 1
     store.replace(spark.createDataFrame([(2,), (3,)], "x int"), "t_demo")
@@ -119,6 +122,51 @@ def test_table_store_replaces_and_creates(spark, folder):
         store.create(spark.createDataFrame([(1,)], "x int"), "t_once")
 
 
+def test_a_writer_with_an_outdated_base_is_refused(spark, folder):
+    store = TableStore(spark, folder)
+    table = lambda n: spark.range(n).selectExpr("id AS x")
+    store.replace(table(1), "t")
+    base = store.current("t")
+    store.replace(table(2), "t", based_on=base)
+    with pytest.raises(OutdatedWriter):
+        store.replace(table(3), "t", based_on=base)
+    assert store.read("t").count() == 2
+    with pytest.raises(Exception, match="division"):  # a write that fails half way
+        store.replace(table(9).selectExpr("raise_error('division by nothing') AS x"), "t")
+    assert store.read("t").count() == 2
+    store.publish("t", store.log("t")[1]["folder"], based_on=store.current("t"))  # back to the first version
+    assert store.read("t").count() == 1 and store.current("t") == 3
+
+
+def test_two_writers_at_once_leave_a_whole_table(spark, folder):
+    store = TableStore(spark, folder)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda n: store.replace(spark.range(n), "t"), range(1, 9)))
+    assert store.current("t") == 8 and len({entry["folder"] for entry in store.log("t").values()}) == 8
+    assert store.read("t").count() in range(1, 9)
+
+
+def test_registering_spares_tables_of_others(spark, folder):
+    spark.range(3).write.option("path", f"{folder}/theirs").saveAsTable("t_theirs")
+    with pytest.raises(RuntimeError, match="not a view of this store"):
+        TableStore(spark, f"{folder}/store", register=True).replace(spark.range(1), "t_theirs")
+    assert spark.table("t_theirs").count() == 3
+
+
+def test_sorted_tables_are_read_in_few_row_groups(spark, folder):
+    rows = spark.range(60_000).selectExpr("lpad(id * 7 % 1000, 5, '0') AS zip", "CAST(id % 60 AS STRING) AS code", "rand() AS price")
+    store = TableStore(spark, folder)
+    store.replace(rows, "t", sort_by=["zip", "code"], row_group_bytes=32_768)
+    hits = total = 0
+    for file in glob.glob(f"{store.log('t')[1]['folder']}/*.parquet"):
+        about = pq.ParquetFile(file).metadata
+        for group in range(about.num_row_groups):
+            zips = about.row_group(group).column(0).statistics
+            total += 1
+            hits += zips.min <= "00321" <= zips.max
+    assert total > 15 and 1 <= hits <= 2
+
+
 def test_records_lines_and_mapping_round_trip(spark, folder):
     # Made-up descriptions with quotes, backslashes and accents.
     rows = [("A1", 'say "hi" \\ there'), ("B2", "Côte – naïve"), ("C3", "")]

@@ -61,3 +61,15 @@ def test_code_mapping_job_writes_lines_and_object(spark, small_dir):
     [map_file] = glob.glob(os.path.join(store.root, "exports", "code_mapping", "run=*", "part-*"))
     with open(map_file, encoding="utf-8") as fh:
         assert json.loads(fh.read()) == mapping
+
+
+def test_stored_prices_are_loaded_again_only_after_a_change(spark, small_dir):
+    store, folder = (TableStore(spark, tempfile.mkdtemp(prefix="jobs-current-")), tempfile.mkdtemp(prefix="jobs-inputs-"))
+    for name in ("provider_services", "code_list"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    src = q.Inputs(spark, folder)
+    before = jobs.current_load(src, store)[0].count()
+    assert jobs.current_load(src, store)[0].count() == before and store.current(jobs.PRICE_TABLE) == 1
+    src.kept.limit(1).selectExpr("src_line").join(src.services, "src_line").withColumn(
+        "Rndrng_Prvdr_St1", F.lit("1 New Street")).select(*src.services.columns).write.mode("append").parquet(f"{folder}/provider_services.parquet")
+    assert jobs.current_load(src, store)[0].count() == before + 1 and store.current(jobs.PRICE_TABLE) == 2

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import re
 
-from carecost.operators import lookup
 from carecost.plans import queries as q
 from carecost.plans.inputs import Inputs
 
@@ -33,8 +32,8 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 
 
 def test_lookup_filter_reaches_the_stored_table_scan(spark, small_dir):
-    stored = q.build_price_stats(spark, small_dir)
-    plan = _formatted(lookup.lookup(stored, "02100", "99213"))
+    plan = _formatted(q.lookup_price(spark, small_dir, "02100", "99213"))
+    assert "zip_stats_df/version=" in plan and "provider_services" not in plan
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(Rndrng_Prvdr_Zip5,02100\)", plan), plan
     assert "EqualTo(HCPCS_Cd,99213)" in plan
 
