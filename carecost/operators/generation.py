@@ -2,8 +2,8 @@
 
 The codes to describe are cut into sorted batches, each batch becomes one prompt, and a
 caller-supplied ``complete(prompt) -> str`` runs on the executors (one call per batch, batches
-spread over tasks). The raw answers must be stored once before they are parsed, because
-Spark may rerun a task and a model call is neither free nor repeatable.
+spread over tasks). A model call is neither free nor repeatable, and Spark may rerun a task, so
+each answer can be recorded as soon as it is there, and is then never asked for again.
 
 Answers are repaired (fences and outer square brackets), parsed as one strict JSON object,
 and merged so that a later batch or attempt replaces an earlier one. Answers that fail to
@@ -24,6 +24,7 @@ from carecost.functions.jsontext import parse_json_object, repair_json
 from carecost.operators.catalog import last_per_key
 from carecost.operators.ranking import global_rank
 from carecost.schema import CODE
+from carecost.sources.sinks import is_directory
 
 # Python workers may not have this package on their path, so the functions that run inside
 # them are shipped by value rather than by module reference.
@@ -55,14 +56,8 @@ def build_prompts(batches: DataFrame, template: str = PROMPT_TEMPLATE) -> DataFr
                           F.format_string(template, F.array_join("codes", ", ")).alias("prompt"))
 
 
-def generate_descriptions(prompts: DataFrame, complete: Callable[[str], str],
-                          partitions: int = 8) -> DataFrame:
-    """Call ``complete`` once per prompt on the executors.
-
-    Returns ``batch_id``, ``attempt`` (1), ``response`` and ``error``: a failed call records
-    its error and the other batches go on. ``partitions`` is the number of concurrent calls. The result
-    is not cached here; store it before reading it twice.
-    """
+def _calls(complete: Callable[[str], str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Call the model once for each ``prompt`` of a task; a failed call gives its error instead."""
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -74,15 +69,52 @@ def generate_descriptions(prompts: DataFrame, complete: Callable[[str], str],
                 except Exception as exc:  # the error text is the result for this batch
                     responses.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({
-                "batch_id": batch["batch_id"].astype("int64"),
-                "attempt": 1,
-                "response": responses,
-                "error": errors,
-            })
-
-    src = prompts.select("batch_id", "prompt").repartition(partitions)
-    return src.mapInPandas(call, "batch_id long, attempt int, response string, error string")
+            yield batch.assign(response=responses, error=errors)
+
+    return call
+
+
+def generate_descriptions(prompts: DataFrame, complete: Callable[[str], str], partitions: int = 8,
+                          record: str | None = None) -> DataFrame:
+    """Call ``complete`` once per prompt on the executors.
+
+    Returns ``batch_id``, ``attempt`` (1), ``response`` and ``error``: a failed call records
+    its error and the other batches go on. ``partitions`` is the number of concurrent calls.
+
+    With ``record``, a folder that all machines share, every answer is written there as soon as
+    its call is over, and a prompt that has an answer is not asked again: neither by a task that
+    Spark repeats nor by a later run. Without it the result is computed anew on every use, so
+    store it before reading it twice.
+    """
+    src = prompts.select("batch_id", "prompt")
+    if record is None:
+        answers = src.repartition(partitions).mapInPandas(
+            _calls(complete), "batch_id long, prompt string, response string, error string")
+        return answers.select("batch_id", F.lit(1).alias("attempt"), "response", "error")
+    answers = _ask_once(src.select("prompt").distinct(), complete, partitions, record)
+    return src.join(answers, "prompt", "left").select("batch_id", F.lit(1).alias("attempt"), "response", "error")
+
+
+def _ask_once(prompts: DataFrame, complete: Callable[[str], str], partitions: int, record: str) -> DataFrame:
+    """Ask the prompts that ``record`` has no answer to, and return one row per recorded prompt.
+
+    A task makes one call, and its file reaches the record when the task ends, whatever happens
+    to the others (version 2 of Hadoop's file committer).
+    """
+    spark = prompts.sparkSession
+    schema = "prompt string, response string, error string"
+
+    def recorded() -> DataFrame:
+        rows = spark.read.schema(schema).parquet(record) if is_directory(spark, record) else spark.createDataFrame([], schema)
+        return rows.groupBy("prompt").agg(F.max("response").alias("response"), F.max("error").alias("error"))
+
+    answered = recorded().where("response IS NOT NULL")
+    pending = sorted(r.prompt for r in prompts.join(answered, "prompt", "left_anti").collect())  # one per hundred codes
+    for at in range(0, len(pending), partitions):
+        wave = spark.createDataFrame([(prompt,) for prompt in pending[at:at + partitions]], "prompt string")
+        (wave.coalesce(1).repartition(min(partitions, len(pending) - at)).mapInPandas(_calls(complete), schema).write
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(record))
+    return recorded().withColumn("error", F.when(F.col("response").isNull(), F.col("error")))
 
 
 def repair_responses(responses: DataFrame) -> DataFrame:

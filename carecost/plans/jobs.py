@@ -75,11 +75,12 @@ def price_versions(store: TableStore) -> DataFrame:
     A version keeps the number it was first published under, also after a return to it.
     """
     log = store.log(PRICE_TABLE)
-    first = {entry["folder"]: number for number, entry in reversed(log.items())}
+    folders = {number: log.read(number)["folder"] for number in log.numbers()}
+    first = {folder: number for number, folder in reversed(folders.items())}
     versions = [store.spark.read.parquet(folder).agg(
         F.lit(number).alias("version"), F.count(F.lit(1)).alias("n_prices"), F.count_distinct(CODE).alias("n_codes"),
         F.coalesce(F.sum("provider_count"), F.lit(0)).alias("n_offers"), F.avg(PATIENT).alias("mean_patient"),
-        F.lit(folder == log[max(log)]["folder"]).alias("is_current")) for folder, number in first.items()]
+        F.lit(folder == folders[max(folders)]).alias("is_current")) for folder, number in first.items()]
     return reduce(DataFrame.unionByName, versions)
 
 
@@ -111,7 +112,8 @@ def enrich_descriptions(spark: SparkSession, base_dir: str, store: TableStore |
     (``hcpcs_generated`` plus a JSON records export), the merged descriptions
     (``hcpcs_full``) and finally the price table with descriptions under a new name
     (``zip_stats_described``). With ``complete`` the model is called for the batches of
-    missing codes; without it the recorded answers in ``model_responses`` are used.
+    missing codes; without it the recorded answers in ``model_responses`` are used. Every answer
+    is kept in ``model_answers`` beside the tables, and its prompt is not asked again by a rerun.
     """
     store = store or TableStore(spark)
     src = Inputs(spark, base_dir)
@@ -119,7 +121,8 @@ def enrich_descriptions(spark: SparkSession, base_dir: str, store: TableStore |
     reference = store.replace(src.catalog, REFERENCE_TABLE)
     if complete is not None:
         batches = generation.batch_codes(catalog.missing_codes(prices, reference), batch_size)
-        answers = generation.generate_descriptions(generation.build_prompts(batches), complete)
+        answers = generation.generate_descriptions(generation.build_prompts(batches), complete,
+                                                   record=f"{store.root}/model_answers")
     else:
         answers = src.responses.select("batch_id", "attempt", "response", "error")
     answers = store.replace(answers, RESPONSES_TABLE)

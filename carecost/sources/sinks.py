@@ -39,7 +39,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def list_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Folders directly under ``root`` whose names start with ``prefix``."""
+    """Folders directly under ``root`` whose names start with ``prefix``, in no certain order."""
     fs, path = _jvm_fs(spark, root)
     return [status.getPath().toString() for status in fs.listStatus(path)
             if status.isDirectory() and status.getPath().getName().startswith(prefix)]
@@ -71,52 +71,35 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
-class OutdatedWriter(RuntimeError):
-    """Someone else published a version after the one this writer started from."""
-
-
-class TableStore:
-    """Named, versioned Parquet tables under one root folder.
+class Log:
+    """Numbered entries in a folder; each is a small file that appears in one step, whole or not at all."""
 
-    ``root`` defaults to ``<spark.sql.warehouse.dir>/carecost``. With ``register`` (by default
-    for that root only) SQL finds the current version as a view of the table's name. A table or
-    view that this store did not make is never replaced.
-    """
-
-    def __init__(self, spark: SparkSession, root: str | None = None, register: bool | None = None):
-        self.spark = spark
-        self.root = (root or f"{warehouse_dir(spark)}/carecost").rstrip("/")
-        self.register = root is None if register is None else register
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
 
-    def table_root(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def numbers(self) -> list[int]:
+        fs, folder = _jvm_fs(self.spark, self.folder)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(int(name) for name in names if name.isdigit())
 
-    def log(self, name: str) -> dict[int, dict[str, str]]:
-        """All entries of a table's log by number: the version's ``folder`` and its ``inputs``."""
-        fs, folder = _jvm_fs(self.spark, f"{self.table_root(name)}/_log")
-        if not fs.exists(folder):
-            return {}
-        numbers = [s.getPath().getName() for s in fs.listStatus(folder) if s.getPath().getName().isdigit()]
-        return {int(number): self._entry(name, int(number)) for number in sorted(numbers)}
+    def newest(self) -> int:
+        """The greatest number, 0 if there is no entry."""
+        return max(self.numbers(), default=0)
 
-    def _entry(self, name: str, number: int) -> dict[str, str]:
-        fs, path = _jvm_fs(self.spark, f"{self.table_root(name)}/_log/{number:012d}")
+    def read(self, number: int) -> dict[str, str] | None:
+        """One entry, found by its name without listing the others; None if there is none."""
+        fs, path = _jvm_fs(self.spark, f"{self.folder}/{number:012d}")
+        if not fs.exists(path):
+            return None
         stream = fs.open(path)
         try:
             return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
 
-    def current(self, name: str) -> int:
-        """The number of the newest log entry, 0 if nothing is published."""
-        fs, folder = _jvm_fs(self.spark, f"{self.table_root(name)}/_log")
-        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
-        return max((int(n) for n in names if n.isdigit()), default=0)
-
-    def _append(self, name: str, number: int, entry: dict[str, str]) -> bool:
-        """Add an entry under ``number`` in one step; False if the log has that number already."""
-        folder = f"{self.table_root(name)}/_log"
-        fs, draft = _jvm_fs(self.spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    def append(self, number: int, entry: dict[str, str]) -> bool:
+        """Add an entry under ``number``; False if the log has that number already."""
+        fs, draft = _jvm_fs(self.spark, f"{self.folder}/.draft-{uuid.uuid4().hex}")
         stream = fs.create(draft, False)
         stream.write(bytearray(json.dumps(entry).encode()))
         stream.close()
@@ -126,7 +109,7 @@ class TableStore:
         keep[0] = getattr(hadoop, "Options$Rename").NONE
         try:
             hadoop.FileContext.getFileContext(draft.toUri(), sc._jsc.hadoopConfiguration()).rename(
-                draft, hadoop.Path(f"{folder}/{number:012d}"), keep)
+                draft, hadoop.Path(f"{self.folder}/{number:012d}"), keep)
         except Py4JJavaError as error:
             fs.delete(draft, False)
             if "FileAlreadyExists" in error.java_exception.getClass().getName():
@@ -134,14 +117,47 @@ class TableStore:
             raise
         return True
 
+
+class OutdatedWriter(RuntimeError):
+    """Someone else published a version after the one this writer started from."""
+
+
+class TableStore:
+    """Named, versioned Parquet tables under one root folder.
+
+    ``root`` defaults to ``<spark.sql.warehouse.dir>/carecost``. With ``register`` (by default
+    for that root only) SQL finds the current version as a view of the table's name. A table or
+    view that this store did not make is never replaced.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, register: bool | None = None):
+        self.spark = spark
+        self.root = (root or f"{warehouse_dir(spark)}/carecost").rstrip("/")
+        self.register = root is None if register is None else register
+
+    def table_root(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def log(self, name: str) -> Log:
+        """The log of a table: each entry has a version's ``folder`` and what its ``inputs`` were."""
+        return Log(self.spark, f"{self.table_root(name)}/_log")
+
+    def current(self, name: str) -> int:
+        """The number of the newest log entry, 0 if nothing is published."""
+        return self.log(name).newest()
+
+    def _newest(self, name: str) -> dict[str, str]:
+        log = self.log(name)
+        return log.read(log.newest()) or {}
+
     def publish(self, name: str, folder: str, based_on: int | None = None, inputs: str = "") -> None:
         """Make a version folder the current version; also an earlier one, to return to it.
 
         ``based_on`` is the entry that the writer started from. If another has been published
         since, the writer is refused. Without it the version replaces whatever is current.
         """
-        while not self._append(name, (self.current(name) if based_on is None else based_on) + 1,
-                               {"folder": folder, "inputs": inputs}):
+        log = self.log(name)
+        while not log.append((log.newest() if based_on is None else based_on) + 1, {"folder": folder, "inputs": inputs}):
             if based_on is not None:
                 raise OutdatedWriter(f"{name} has a newer version than entry {based_on}")
         if self.register:
@@ -149,7 +165,7 @@ class TableStore:
 
     def _show(self, name: str) -> None:
         """Point the view at the current version, in one step if it is there already."""
-        query = f"SELECT * FROM parquet.`{self._entry(name, self.current(name))['folder']}`"
+        query = f"SELECT * FROM parquet.`{self._newest(name)['folder']}`"
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(f"CREATE VIEW {name} AS {query}")
             return
@@ -182,15 +198,13 @@ class TableStore:
 
     def inputs(self, name: str) -> str | None:
         """What the writer of the current version noted as its inputs; None without a version."""
-        number = self.current(name)
-        return self._entry(name, number)["inputs"] if number else None
+        return self._newest(name).get("inputs")
 
     def read(self, name: str) -> DataFrame:
         """The current version of ``name``."""
-        number = self.current(name)
-        if not number:
+        if not self.exists(name):
             raise FileNotFoundError(f"table {name} has no stored version under {self.root}")
-        return self.spark.read.parquet(self._entry(name, number)["folder"])
+        return self.spark.read.parquet(self._newest(name)["folder"])
 
 
 def write_records(df: DataFrame, path: str) -> None:

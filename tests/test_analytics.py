@@ -17,11 +17,6 @@ from carecost.plans import reference_sql as sql
 from tests.oracle import duckdb_rows
 
 
-def _kept(base: str) -> list[tuple]:
-    _, rows = duckdb_rows(base, "WITH " + sql.SERVICE_ROWS_CTE + " SELECT * FROM kept")
-    return rows
-
-
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_approx_distinct_within_bounds(spark, request, folder):
     base = request.getfixturevalue(folder)
@@ -39,8 +34,9 @@ def test_approx_distinct_within_bounds(spark, request, folder):
 def test_approx_quantiles_within_rank_error(spark, request, folder):
     base = request.getfixturevalue(folder)
     values = defaultdict(list)
-    for row in _kept(base):
-        values[row[7]].append(row[11])
+    _, rows = duckdb_rows(base, "WITH " + sql.SERVICE_ROWS_CTE + " SELECT HCPCS_Cd, Avg_Sbmtd_Chrg FROM kept")
+    for code, charge in rows:
+        values[code].append(charge)
     got = {r.HCPCS_Cd: r for r in q.approx_charge_quantiles(spark, base).collect()}
     assert set(got) == set(values)
     for code, xs in values.items():

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import os
+import tempfile
+import time
 
 import duckdb
 import pytest
@@ -142,3 +144,25 @@ def test_a_failing_call_does_not_stop_the_others(spark):
     rows = {r.batch_id: r for r in generation.generate_descriptions(prompts, flaky).collect()}
     assert rows[0].response == '{"A": "ok"}' and rows[0].error is None
     assert rows[1].response is None and "deadline exceeded" in rows[1].error
+
+
+def test_a_run_after_a_crash_repeats_no_answered_call(spark):
+    # Made-up prompts and a made-up model whose process dies on one of them, the first time.
+    folder = tempfile.mkdtemp(prefix="carecost-calls-")
+    prompts = spark.createDataFrame([(i, f"Codes: {i}") for i in range(6)], "batch_id long, prompt string")
+
+    def model(prompt: str) -> str:
+        with open(f"{folder}/calls", "a") as calls:
+            calls.write(f"{prompt}\n")
+        if prompt.endswith("3") and not os.path.exists(f"{folder}/died"):
+            open(f"{folder}/died", "w").close()
+            time.sleep(5)  # the other call of the wave ends first
+            os._exit(1)
+        return "{}"
+
+    run = lambda: generation.generate_descriptions(prompts, model, partitions=2, record=f"{folder}/record")
+    with pytest.raises(Exception):
+        run()
+    assert {r.batch_id: r.response for r in run().collect()} == dict.fromkeys(range(6), "{}")
+    with open(f"{folder}/calls") as calls:
+        assert sorted(calls.read().split("\n")[:-1]) == sorted([f"Codes: {i}" for i in range(6)] + ["Codes: 3"])

@@ -134,7 +134,7 @@ def test_a_writer_with_an_outdated_base_is_refused(spark, folder):
     with pytest.raises(Exception, match="division"):  # a write that fails half way
         store.replace(table(9).selectExpr("raise_error('division by nothing') AS x"), "t")
     assert store.read("t").count() == 2
-    store.publish("t", store.log("t")[1]["folder"], based_on=store.current("t"))  # back to the first version
+    store.publish("t", store.log("t").read(1)["folder"], based_on=store.current("t"))  # back to the first version
     assert store.read("t").count() == 1 and store.current("t") == 3
 
 
@@ -142,7 +142,7 @@ def test_two_writers_at_once_leave_a_whole_table(spark, folder):
     store = TableStore(spark, folder)
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda n: store.replace(spark.range(n), "t"), range(1, 9)))
-    assert store.current("t") == 8 and len({entry["folder"] for entry in store.log("t").values()}) == 8
+    assert store.current("t") == 8 and store.log("t").numbers() == list(range(1, 9))
     assert store.read("t").count() in range(1, 9)
 
 
@@ -158,7 +158,7 @@ def test_sorted_tables_are_read_in_few_row_groups(spark, folder):
     store = TableStore(spark, folder)
     store.replace(rows, "t", sort_by=["zip", "code"], row_group_bytes=32_768)
     hits = total = 0
-    for file in glob.glob(f"{store.log('t')[1]['folder']}/*.parquet"):
+    for file in glob.glob(f"{store.log('t').read(1)['folder']}/*.parquet"):
         about = pq.ParquetFile(file).metadata
         for group in range(about.num_row_groups):
             zips = about.row_group(group).column(0).statistics
