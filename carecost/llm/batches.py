@@ -5,7 +5,7 @@ from __future__ import annotations
 import ctypes
 from array import array
 from collections.abc import Hashable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from carecost.session import stored
 
 PORTION_BYTES = 4 << 20
 ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+LETTERS = 64 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -50,18 +51,20 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 class WordIds:
     """Remembers the ids of words, one after another in one array.
 
-    Subclasses say in ``learn`` what the ids of new words are. About ``capacity`` words are
-    remembered before all are forgotten.
+    Subclasses say in ``learn`` what the ids of new words are. About ``capacity`` words, or
+    ``LETTERS`` bytes of them, are remembered before all are forgotten.
     """
 
     def __init__(self, capacity: int = 700_000):
         self.capacity = capacity
         self.forget()
 
-    def forget(self) -> None:
-        self.known: dict[Hashable, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+    def forget(self, keep: int = 0) -> None:
+        """Forget all words but the first ``keep``; common words are among the first."""
+        self.known: dict[Hashable, int] = dict(islice(self.known.items(), keep)) if keep else {}
+        self.letters = sum(map(len, self.known))
+        self.ends = self.ends[:len(self.known) + 1].copy() if keep else np.zeros(1, np.int64)
+        self.ids = self.ids[:self.ends[-1]].copy() if keep else np.zeros(1 << 16, np.uint32)
 
     def learn(self, words: list) -> tuple[array, list[int]]:
         """The ids of all ``words`` in a row, and how many each word has."""
@@ -70,11 +73,12 @@ class WordIds:
     def look_up(self, split: list[list]) -> list[np.ndarray]:
         """One array of ids for each list of words."""
         words = list(chain.from_iterable(split))
-        if len(self.known) > self.capacity:
+        if len(self.known) > self.capacity or self.letters > LETTERS:
             self.forget()
         if new := list(set(words).difference(self.known)):
             flat, sizes = self.learn(new)
             used = self.ends[-1]
+            self.letters += sum(map(len, new))
             if used + len(flat) > len(self.ids):
                 self.ids = np.concatenate([self.ids[:used], np.zeros(used + len(flat), np.uint32)])
             self.ids[used:used + len(flat)] = flat

@@ -24,8 +24,8 @@ SAMPLES = 32
 # How often two unrelated texts agree at a sampled step.
 CHANCE = 0.1
 COINS = 4096
-# Digits that two fingerprints must share to be compared.
-BAND = 6
+# Digits that two fingerprints must share to be compared, at least.
+BAND = 8
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -195,16 +195,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
         yield pa.Table.from_batches(waiting)
 
 
-def bands(rows: np.ndarray, least: float) -> np.ndarray:
+def bands(rows: np.ndarray, least: float, width: int = BAND) -> np.ndarray:
     """Keys of each fingerprint (rows); two that are alike by ``least`` or more share one.
 
-    A key is ``BAND`` digits, drawn from all blocks by the steps they stand for. The draws depend
+    A key is ``width`` digits, drawn from all blocks by the steps they stand for. The draws depend
     on the length up to which both walks must go, so a text has keys for its own level of length
-    and for the next lower one. There are so many that one such pair in 500 is missed at most,
-    also if all differences lie in the shorter part. ``least`` has to be over 0.6.
+    and for the next lower one. There are so many that one such pair in 100 is missed at most,
+    also if all differences lie in the shorter part and the likeness is just ``least``. ``least`` has to be over 0.6.
     """
     share = CHANCE + (1 - CHANCE) * least
-    count = int(np.ceil(np.log(0.002) / np.log(1 - (2 - 1 / share) ** BAND)))
+    count = int(np.ceil(np.log(0.01) / np.log(1 - (2 - 1 / share) ** width)))
     blocks = rows.shape[1] // SAMPLES
     weight = np.repeat([1 << max(0, block - 1) for block in range(blocks)], SAMPLES)
     order = np.argsort(np.concatenate([sampled_steps(block) for block in range(blocks)]), kind="stable")
@@ -213,12 +213,12 @@ def bands(rows: np.ndarray, least: float) -> np.ndarray:
     keys = np.zeros((len(rows), 2, count), np.int64)
     for at in np.unique([level, level - 1]).tolist():
         end = max(1, int(np.searchsorted(reach, share ** -at, "right")))
-        chance = _mixed(np.arange(count * BAND, dtype=np.uint64) + np.uint64((at + 2) << 16)) / 2.0 ** 64
+        chance = _mixed(np.arange(count * width, dtype=np.uint64) + np.uint64((at + 2) << 16)) / 2.0 ** 64
         drawn = order[np.minimum(end - 1, np.searchsorted(reach, chance * reach[end - 1], "right"))]
         for lower in (0, 1):
             own = np.flatnonzero(level - lower == at)
-            digits = rows[own][:, drawn].reshape(-1, count, BAND).astype(np.int64) @ (1 << 4 * np.arange(BAND))
-            keys[own, lower] = digits + (((at + 2) * count + np.arange(count)) << 4 * BAND)
+            digits = rows[own][:, drawn].reshape(-1, count, width).astype(np.int64) @ (1 << 4 * np.arange(width))
+            keys[own, lower] = digits + (((at + 2) * count + np.arange(count)) << 4 * width)
     return keys.reshape(len(rows), 2 * count)
 
 
@@ -255,12 +255,14 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     ``prints`` has ``doc_id`` and ``fingerprint``. Fingerprints that share a key (see ``bands``)
     are compared by their likeness over the whole length until all like ones among them are
     linked. Keys shared by the same fingerprints count once. ``near_id`` is the smallest id reached.
+    The more fingerprints there are, the longer the keys, so that few share one by chance.
     """
     values = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "edit-values")
+    width = max(BAND, len(str(values.count())) + 2)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "fingerprint", limit=1 << 20):
-            keys = bands(from_hex(batch.column("fingerprint").to_pylist()), least)
+            keys = bands(from_hex(batch.column("fingerprint").to_pylist()), least, width)
             nodes = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["band", "node"])
 
@@ -277,13 +279,13 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             node = table["node"].to_numpy()
-            one, other = links(table["bucket"].to_numpy(), from_hex(table["fingerprint"].to_pylist()), least)
+            one, other = links(table["bucket"].to_numpy(), from_hex([digits.hex() for digits in table["digits"].to_pylist()]), least)
             yield pa.RecordBatch.from_arrays([pa.array(node[one]), pa.array(node[other])], ["node", "loc"])
 
     banded = values.where("node IS NOT NULL").mapInArrow(keyed, "band long, node long")
     buckets = banded.repartition("band").sortWithinPartitions("band").mapInArrow(shared, "bucket long, node long").distinct()
-    members = stored(buckets, "edit-buckets").join(values, "node").repartition("bucket").sortWithinPartitions("bucket")
-    alike = stored(members.select("bucket", "node", "fingerprint").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")
+    members = stored(buckets, "edit-buckets").join(values.select("node", F.unhex("fingerprint").alias("digits")), "node").repartition("bucket").sortWithinPartitions("bucket")
+    alike = stored(members.select("bucket", "node", "digits").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")
     labels = connected_components(alike.unionByName(alike.select(F.col("loc").alias("node"), "loc")).distinct())
     groups = values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
     return prints.select("doc_id", "fingerprint").join(groups, "fingerprint").where("doc_id > near_id").select(

@@ -56,7 +56,7 @@ class WordEncoder(WordIds):
 
 @functools.cache
 def word_encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker. Tasks forget its words at their end."""
+    """One encoder for each Python worker. Common words stay known from task to task."""
     return WordEncoder(path)
 
 
@@ -74,7 +74,7 @@ def token_spans(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id
                          for at in range(0, len(ids), length) for piece in [ids[at:at + length]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-        encoder.forget()
+        encoder.forget(keep=200_000)
 
     return identified(docs, id_col, text_col).mapInArrow(cut, SPANS)
 
@@ -108,9 +108,10 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
 
     Offsets in a sequence have no gaps. A null or empty text is the end mark alone. Rows that
     repeat an id, or have none, are packed like any other. An empty table gives no rows.
-    ``group_chars`` bounds the text whose spans are packed together.
+    ``group_chars`` bounds the text whose spans are packed together; a document counts as 100
+    characters besides its own, so that very short ones don't fill a group with spans.
     """
-    chars = docs.agg(F.sum(F.length(F.col(text_col).cast("string")) + 1)).first()[0] or 0
+    chars = docs.agg(F.sum(F.coalesce(F.length(F.col(text_col).cast("string")), F.lit(0)) + 100)).first()[0] or 0
     groups = 1 + chars // group_chars
 
     def fill(table: pa.Table) -> pa.Table:
