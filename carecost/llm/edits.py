@@ -284,7 +284,7 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
     banded = values.where("node IS NOT NULL").mapInArrow(keyed, "band long, node long")
     buckets = banded.repartition("band").sortWithinPartitions("band").mapInArrow(shared, "bucket long, node long").distinct()
-    members = stored(buckets, "edit-buckets").join(values.select("node", F.unhex("fingerprint").alias("digits")), "node").repartition("bucket").sortWithinPartitions("bucket")
+    members = stored(buckets, "edit-buckets").join(values.select("node", F.unhex("fingerprint").alias("digits")), "node").repartition("bucket").sortWithinPartitions("bucket", "node")
     alike = stored(members.select("bucket", "node", "digits").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")
     labels = connected_components(alike.unionByName(alike.select(F.col("loc").alias("node"), "loc")).distinct())
     groups = values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
