@@ -2,7 +2,7 @@
 
 Each stage gets the documents that the one before it kept, written as Parquet and read again,
 so a stage can be repeated by itself. Every stage but the last returns the columns of
-``documents``. Rows that share an id stay or go together.
+``documents``. Every row is judged by itself, also rows that share an id or have none.
 """
 
 from __future__ import annotations
@@ -19,17 +19,30 @@ from carecost.llm.packing import pack
 from carecost.llm.passages import remove_repeated_passages
 from carecost.llm.queries import tokenizer_file
 from carecost.llm.simhash import near_duplicates
+from carecost.operators.ranking import global_rank
 from carecost.sources.tables import read_table
 
 
+def _with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share, in the order of their ids.
+
+    That is the id itself where ids are unique. Otherwise rows are numbered, those without an id
+    first, and written, so that a row has the same number on every use.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if repeated.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return stored(global_rank(docs, ["doc_id"], "row_key"), "keyed")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in ``rejected``.
+    """``docs``, which have keys, without the rows whose key is the ``doc_id`` of ``rejected``.
 
-    The ids are written first: Spark then knows whether they are few enough to be sent to the
+    The keys are written first: Spark then knows whether they are few enough to be sent to the
     documents, or whether both have to be shuffled.
     """
-    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["rejected_id"]), "left_anti")
+    keys = stored(rejected.select(F.col("doc_id").alias("row_key")), "rejected")
+    return docs.join(keys, "row_key", "left_anti").drop("row_key")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,19 +50,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     All others stay, also if there are no labels to tell their language by.
     """
-    found = identify_language(docs, docs.where(~held_out("doc_id")))
-    return _without(docs, found.where(F.col("score") == 0))
+    keyed = _with_keys(docs)
+    found = identify_language(keyed, docs.where(~held_out("doc_id")), id_col="row_key")
+    return _without(keyed, found.where(F.col("score") == 0))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group with equal texts: the one with the largest id."""
-    return _without(docs, exact_groups(docs).where(~F.col("kept")))
+    keyed = _with_keys(docs)
+    return _without(keyed, exact_groups(keyed, id_col="row_key").where(~F.col("kept")))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id."""
-    groups = near_duplicates(docs, shingle=3, distance=2)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    keyed = _with_keys(docs)
+    groups = near_duplicates(keyed, shingle=3, distance=2, id_col="row_key")
+    return _without(keyed, groups.where("doc_id != component_id"))
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
