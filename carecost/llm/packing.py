@@ -61,7 +61,7 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def token_spans(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", remembered: int = 600_000) -> DataFrame:
     """The pieces of every document: where each starts, its length and a checksum of its ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +74,7 @@ def token_spans(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id
                          for at in range(0, len(ids), length) for piece in [ids[at:at + length]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                              ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-        encoder.forget(keep=200_000)
+        encoder.forget(keep=remembered)
 
     return identified(docs, id_col, text_col).mapInArrow(cut, SPANS)
 
@@ -103,13 +103,14 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 
 def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int = 2, group_chars: int = 32_000_000,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", remembered: int = 600_000) -> DataFrame:
     """Place every piece of every document: ``sequence_id`` and ``offset`` next to its span.
 
     Offsets in a sequence have no gaps. A null or empty text is the end mark alone. Rows that
     repeat an id, or have none, are packed like any other. An empty table gives no rows.
     ``group_chars`` bounds the text whose spans are packed together; a document counts as 100
-    characters besides its own, so that very short ones don't fill a group with spans.
+    characters besides its own, so that very short ones don't fill a group with spans. Workers
+    keep the ids of about ``remembered`` words from task to task, at some 150 bytes each.
     """
     chars = docs.agg(F.sum(F.coalesce(F.length(F.col(text_col).cast("string")), F.lit(0)) + 100)).first()[0] or 0
     groups = 1 + chars // group_chars
@@ -121,6 +122,6 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id: int =
         placed = table.drop_columns(["deal"])
         return placed.append_column("sequence_id", pa.array(first + bins)).append_column("offset", pa.array(offsets))
 
-    spans = token_spans(docs, tokenizer_path, length, end_id, id_col, text_col)
+    spans = token_spans(docs, tokenizer_path, length, end_id, id_col, text_col, remembered)
     dealt = spans.withColumn("deal", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
     return dealt.groupBy("deal").applyInArrow(fill, PLACED)
