@@ -286,7 +286,9 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     buckets = banded.repartition("band").sortWithinPartitions("band").mapInArrow(shared, "bucket long, node long").distinct()
     members = stored(buckets, "edit-buckets").join(values.select("node", F.unhex("fingerprint").alias("digits")), "node").repartition("bucket").sortWithinPartitions("bucket", "node")
     alike = stored(members.select("bucket", "node", "digits").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")
-    labels = connected_components(alike.unionByName(alike.select(F.col("loc").alias("node"), "loc")).distinct())
+    # All that a node is linked to hangs together, so one link from each to the smallest of them is enough.
+    least_of = alike.groupBy("node").agg(F.min("loc").alias("loc"), F.collect_set("loc").alias("linked"))
+    labels = connected_components(least_of.select(F.explode(F.array_append("linked", F.col("node"))).alias("node"), "loc").distinct())
     groups = values.join(labels, "node", "left").select("fingerprint", F.coalesce("label", "node").alias("near_id"))
     return prints.select("doc_id", "fingerprint").join(groups, "fingerprint").where("doc_id > near_id").select(
         "doc_id", "near_id").distinct()
