@@ -82,7 +82,7 @@ def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document's pieces in training sequences of 4096 tokens."""
-    return pack(docs, tokenizer_file("word_bpe_49k.json"))
+    return pack(docs, tokenizer_file("word_bpe_49k.json"), remembered=100_000)  # workers still hold memory of earlier stages
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
