@@ -1,47 +1,69 @@
 """Remove passages that an earlier document already has.
 
-Every run of ``window`` words is counted in a count-min sketch: tasks send the counters they
-touch, slice by slice, and the slices are merged. The sketch may overestimate a count but never
-underestimates it, so a window it has seen once cannot be repeated. A second pass groups only
-the other windows, by two hashes with 95 bits together, and finds the smallest document id of each. What
-each document has first is joined back to it, and its other repeated windows are removed.
-
-The sketch has a fixed largest size. Beyond it, more windows reach the exact grouping, which
-costs time but changes no result.
+Texts are written in portions, each in the order of its ids. A portion knows the first place of
+every run of ``window`` words in its own texts; what remains is to ask which of them other
+portions have, too.
+
+A count-min sketch answers for most. Its counters are dealt over partitions, and each portion
+sends the counters that it touches. A partition merges these partial sketches and tells each
+portion which of its counters were touched by others. The sketch may overestimate how often a
+window occurs but never underestimates it, so a window that was counted once cannot be repeated.
+Only the others are grouped, exactly, by two hashes with 95 bits together. Each portion learns which
+of them start in a document with a smaller id elsewhere.
+
+The number of partitions grows with the texts. So neither a sketch, nor a table of windows, nor a
+list of one document's windows is ever in one place as a whole.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Iterator
+import sys
+import uuid
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from carecost.llm.batches import identified, portions, pressed, text_bytes, unpressed
+from carecost.llm import batches as shared
+from carecost.llm.batches import portions, stored, text_bytes, use_small_batches
+
+# Python workers may not have this package on their path, so functions are sent by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(shared)
 
 # An odd multiplier gives powers that can be undone modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 UNBASE = pow(BASE, -1, 1 << 64)
+SPREAD = 0xD6E8FEB86659FD93
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
-ROWS = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
-SLICE_BITS = 22
-FLUSH_WINDOWS = 1_000_000
-PORTION = 800_000  # bytes of text hashed at a time
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-POWERS = functools.cache(lambda size: (_powers(BASE, size), _powers(UNBASE, size)))
+ROWS = (1, 0xA0761D6478BD642F)
+SLICE_BITS = 25  # log2 of the counters that a partition has of one row
+PORTION_TEXT = 8 << 20
+BLOCK_TEXT = 800_000  # bytes of text hashed at a time
+BREAK = b"\xff"  # no UTF-8 text has this byte
+NO_ID = (1 << 63) - 1
+POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``size`` powers of the base and of its inverse."""
+    if size not in POWERS:
+        both = []
+        for base in (BASE, UNBASE):
+            factors = np.full(size, base, np.uint64)
+            factors[0] = 1
+            both.append(np.cumprod(factors, dtype=np.uint64))
+        POWERS.clear()
+        POWERS[size] = both[0], both[1]
+    return POWERS[size]
 
 
 class Windows:
@@ -66,171 +88,275 @@ class Windows:
         if not len(self.at):
             self.hashes = np.zeros(0, np.uint64)
             return
-        powers, inverse = POWERS(1 << max(20, len(codes).bit_length()))
+        powers, inverse = _powers(1 << max(20, len(codes).bit_length()))
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum((codes + np.uint64(1)) * powers[:len(codes)], out=sums[1:])
         begins = self.starts[self.at]
         raw = (sums[self.ends[self.at + window - 1]] - sums[begins]) * inverse[begins]
-        self.hashes = raw ^ (raw >> np.uint64(32))
+        self.hashes = (raw ^ (raw >> np.uint64(32))) * np.uint64(SPREAD)
 
     def digests(self, which: np.ndarray) -> np.ndarray:
-        """A second hash, 32 bits and of another kind, of some of the windows."""
+        """A second hash, 31 bits and of another kind, of some of the windows."""
         at = self.at[which]
         spans = zip(self.starts[at].tolist(), self.ends[at + self.window - 1].tolist())
         return np.fromiter((xxhash.xxh3_64_intdigest(self.text[a:b]) & 0x7FFFFFFF for a, b in spans), np.int32, len(at))
 
+    def without(self, gone: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """How many words each text loses if the windows ``gone`` go, and the text of its others."""
+        edges = np.zeros(len(self.ends) + 1, np.int64)
+        edges[self.at[gone]] += 1
+        edges[self.at[gone] + self.window] -= 1
+        covered = np.cumsum(edges[:-1]) > 0
+        removed = np.diff(np.append(0, np.cumsum(covered))[self.first])
+        kept = []
+        for a, b, n in zip(self.first[:-1].tolist(), self.first[1:].tolist(), removed.tolist()):
+            words = self.text[self.starts[a]:self.ends[b - 1]] if a < b else b""
+            if n:
+                split = words.split(b" ")
+                words = b" ".join([split[w] for w in np.flatnonzero(~covered[a:b]).tolist()])
+            kept.append(words.decode())
+        return removed, kept
+
+
+class Portion:
+    """All windows of a portion. ``keys`` has the distinct hashes in order.
+
+    ``first`` is where each of them occurs first, and ``which`` has the number in ``keys`` of
+    every window. ``owners`` is the id of the document that a window is in.
+    """
 
-def _counters(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
-    return (hashes * np.uint64(ROWS[row])) >> np.uint64(64 - bits)
+    def __init__(self, texts: list[list[bytes]], ids: np.ndarray, window: int):
+        self.blocks = [Windows(block, window) for block in texts]
+        self.edges = np.cumsum([0, *(len(block.at) for block in self.blocks)])
+        self.keys, self.first, self.which = np.unique(
+            np.concatenate([block.hashes for block in self.blocks]), return_index=True, return_inverse=True)
+        owners, start = [], 0
+        for block in self.blocks:
+            owners.append(ids[start + np.searchsorted(block.first, block.at, "right") - 1])
+            start += len(block.first) - 1
+        self.owners = np.concatenate(owners)
 
+    def digests(self, keys: np.ndarray) -> np.ndarray:
+        """The second hash of some of the keys."""
+        places = self.first[keys]
+        out = np.zeros(len(places), np.int32)
+        for block, start, end in zip(self.blocks, self.edges[:-1], self.edges[1:]):
+            here = np.flatnonzero((places >= start) & (places < end))
+            out[here] = block.digests(places[here] - start)
+        return out
 
-class Sketch:
-    """The merged sketch: for each row, a bit for each of 2**bits counters that reached two.
 
-    Few of the bits are set, so it travels compressed.
-    """
+def _press(values: np.ndarray) -> bytes:
+    """Numbers, compressed with their first bytes together, then their second bytes, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpress(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """From each of the ordered ``values`` to the next; their running sum gives them back."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _parts_of(counters: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """The partitions of ordered counters, each with its place there."""
+    own = (counters >> np.uint64(SLICE_BITS)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(own, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(own)]):
+        yield int(own[start]), slice(start, end)
+
+
+def _counters(keys: np.ndarray, row: int, bits: int) -> np.ndarray:
+    """The counter of each key in a row of 2**bits. In the first row they are in the keys' order."""
+    return (keys * np.uint64(ROWS[row])) >> np.uint64(64 - bits)
+
+
+def _batch(columns: dict[str, list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(map(pa.array, columns.values())), list(columns))
+
+
+def _marks(answers: list[dict] | None) -> dict[int, np.ndarray]:
+    return {answer["part"]: np.unpackbits(np.frombuffer(answer["marks"], np.uint8)) for answer in answers or []}
+
+
+def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Portions of the documents of a task, in the order of their ids, with compressed texts."""
+    press = zstandard.ZstdCompressor(level=3)
+
+    def portion(held: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        rows = rows.take(pc.sort_indices(rows["doc_id"])).combine_chunks()
+        texts = list(chain.from_iterable(map(text_bytes, rows.to_batches())))
+        block = np.cumsum(list(map(len, texts))) // BLOCK_TEXT
+        starts = np.flatnonzero(np.diff(block, prepend=-1)).tolist()
+        blocks = [press.compress(BREAK.join(texts[a:b])) for a, b in zip(starts, [*starts[1:], len(texts)])]
+        whole = lambda name: pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()),
+                                                      pa.concat_arrays(rows[name].chunks))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([uuid.uuid4().hex]), pa.array([size], pa.int64()), whole("doc_id"), whole("kept"),
+             pa.array([blocks], pa.list_(pa.binary()))], ["portion", "bytes", "ids", "kept", "texts"])
+
+    held, size = [], 0
+    for batch in portions(batches, limit=PORTION_TEXT // 4):
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
+        if size >= PORTION_TEXT:
+            yield portion(held, size)
+            held, size = [], 0
+    if held:
+        yield portion(held, size)
+
+
+def _texts(row: dict) -> list[list[bytes]]:
+    reader = zstandard.ZstdDecompressor()
+    return [reader.decompress(block).split(BREAK) for block in row["texts"]]
+
+
+def _ids(row: dict) -> np.ndarray:
+    return np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
+
+
+def _sketch(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send the counters that each portion touches to their partitions."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            keys = np.unique(np.concatenate([Windows(texts, window).hashes for texts in _texts(row)]))
+            for number in range(len(ROWS)):
+                counters = np.unique(_counters(keys, number, bits))
+                sent = [(part, _press(_steps(counters[own].astype(np.uint32) & np.uint32((1 << SLICE_BITS) - 1))))
+                        for part, own in _parts_of(counters)]
+                if sent:
+                    parts, seen = zip(*sent)
+                    yield _batch({"row": [number] * len(sent), "part": parts, "portion": [row["portion"]] * len(sent),
+                                  "seen": seen})
+
+    return send
+
+
+def _merge(sent: pa.Table) -> pa.Table:
+    """Merge the partial sketches of one partition; mark the counters that several portions touch."""
+    own = [np.cumsum(_unpress(seen.as_py(), np.uint32), dtype=np.uint32) for seen in sent["seen"]]
+    counters, touched = np.unique(np.concatenate(own), return_counts=True)
+    shared_counters = counters[touched > 1]
+    marks = [np.packbits(np.isin(seen, shared_counters)).tobytes() for seen in own]
+    return pa.table({"portion": sent["portion"], "row": sent["row"], "part": sent["part"], "marks": marks})
 
-    def __init__(self, packed: list[bytes], bits: int):
-        self.rows, self.bits = [np.frombuffer(zstandard.decompress(row), np.uint8) for row in packed], bits
-
-    def __reduce__(self):
-        return Sketch, ([zstandard.compress(row.data, 1) for row in self.rows], self.bits)
-
-    def maybe_repeated(self, hashes: np.ndarray) -> np.ndarray:
-        """The places of all hashes that were counted twice or more, and of a few others."""
-        found = np.ones(len(hashes), bool)
-        for number, row in enumerate(self.rows):
-            at = _counters(hashes, number, self.bits).astype(np.int64)
-            found &= (row[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
-        return np.flatnonzero(found)
-
-
-def repeated_counters(texts: DataFrame, window: int, bits: int) -> Sketch:
-    """Count all windows of ``texts``: each task sends slices of its sketch, which are merged."""
-    slice_bits = min(bits, SLICE_BITS)
-
-    blocks = 1 << max(0, slice_bits - 8)
-
-    def send(pending: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        hashes = np.concatenate(pending)
-        for row in range(len(ROWS)):
-            at, counts = np.unique(_counters(hashes, row, bits), return_counts=True)
-            part = (at >> np.uint64(slice_bits)).astype(np.int64)
-            edges = np.flatnonzero(np.diff(part, prepend=-1))
-            slices, seen = [], []
-            for a, b in zip(edges, [*edges[1:], len(at)]):
-                inside = (at[a:b] & np.uint64((1 << slice_bits) - 1)).astype(np.int64)
-                # A counter is its last byte, in order, with the number of them in each block of 256.
-                sizes = np.bincount(inside >> 8, minlength=blocks).astype("<u2")
-                slices.append((row << (bits - slice_bits)) + int(part[a]))
-                seen.append(zstandard.compress(sizes.tobytes() + np.packbits(counts[a:b] > 1).tobytes()
-                                               + (inside & 255).astype(np.uint8).tobytes(), 1))
-            yield pa.RecordBatch.from_arrays([pa.array(slices, pa.int64()), pa.array(seen, pa.binary())], ["slice", "seen"])
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[np.ndarray] = []
-        for batch in portions(batches, limit=PORTION):
-            pending.append(Windows(text_bytes(batch), window).hashes)
-            if sum(map(len, pending)) >= FLUSH_WINDOWS:
-                yield from send(pending)
-                pending = []
-        if sum(map(len, pending)):
-            yield from send(pending)
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged: dict[int, np.ndarray] = {}
+
+def _candidates(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Send the windows that other portions may have, with the smallest id here, to be grouped."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            own = Portion(_texts(row), _ids(row), window)
+            found = np.ones(len(own.keys), bool)
+            for number in range(len(ROWS)):
+                marks = _marks([answer for answer in row["answers"] or [] if answer["row"] == number])
+                counters, which = np.unique(_counters(own.keys, number, bits), return_inverse=True)
+                for part, here in _parts_of(counters):
+                    marks[part] = marks[part][:here.stop - here.start]
+                if len(counters):
+                    found &= np.concatenate([marks[part] for part in sorted(marks)])[which] == 1
+            for part, here in _parts_of(_counters(own.keys, 0, bits)):
+                sent = here.start + np.flatnonzero(found[here])
+                if len(sent):
+                    yield _batch({"part": [part], "portion": [row["portion"]], "sent": [np.packbits(found[here]).tobytes()],
+                                  "keys": [_press(_steps(own.keys[sent]))], "checks": [_press(own.digests(sent))],
+                                  "ids": [_press(own.owners[own.first[sent]])]})
+
+    return send
+
+
+def _settle(sent: pa.Table) -> pa.Table:
+    """Group equal windows, and mark those that start in a document with a smaller id elsewhere."""
+    columns = [[_unpress(value.as_py(), kind) for value in sent[name]]
+               for name, kind in (("keys", np.uint64), ("checks", np.int32), ("ids", np.int64))]
+    keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in columns[0]])
+    checks, ids = map(np.concatenate, columns[1:])
+    order = np.lexsort((ids, checks, keys))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
+    smallest = ids[order][new][np.cumsum(new) - 1]
+    later = np.zeros(len(order), bool)
+    later[order] = ids[order] > smallest
+    marks, start = [], 0
+    for among, steps in zip(sent["sent"], columns[0]):
+        all_here = np.unpackbits(np.frombuffer(among.as_py(), np.uint8))
+        all_here[all_here == 1] = later[start:start + len(steps)]
+        start += len(steps)
+        marks.append(np.packbits(all_here).tobytes())
+    return pa.table({"portion": sent["portion"], "part": sent["part"], "marks": marks})
+
+
+def _remove(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Remove the windows that an earlier document has, in this portion or elsewhere."""
+
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, seen in zip(batch.column("slice").to_pylist(), batch.column("seen").to_pylist()):
-                data = np.frombuffer(zstandard.decompress(seen), np.uint8)
-                sizes = data[:2 * blocks].view("<u2").astype(np.int64)
-                inside = data[len(data) - sizes.sum():] + 256 * np.repeat(np.arange(blocks), sizes)
-                twice = np.unpackbits(data[2 * blocks:len(data) - len(inside)], count=len(inside)).astype(bool)
-                if number not in merged:
-                    merged[number] = np.zeros((2, 1 << slice_bits), bool)
-                once_before, twice_before = merged[number]
-                twice_before[inside] |= twice | once_before[inside]
-                once_before[inside] = True
-        yield pa.RecordBatch.from_arrays([
-            pa.array(list(merged), pa.int64()),
-            pa.array([zstandard.compress(np.packbits(own[1]).tobytes(), 1) for own in merged.values()], pa.binary()),
-        ], ["slice", "seen"])
-
-    slices = len(ROWS) << (bits - slice_bits)
-    kind = "slice long, seen binary"
-    partial = texts.mapInArrow(count, kind)
-    whole = partial.repartition(min(slices, 64), "slice").mapInArrow(merge, kind)
-    sketch = np.zeros((slices, max(1, (1 << slice_bits) // 8)), np.uint8)
-    for row in whole.collect():
-        sketch[row["slice"]] = np.frombuffer(zstandard.decompress(row["seen"]), np.uint8)
-    return Sketch([zstandard.compress(row.data, 1) for row in sketch.reshape(len(ROWS), -1)], bits)
-
-
-def sketch_bits(text_chars: int, largest: int) -> int:
-    """log2 of the counters in a row: about four for every word, ``largest`` at most."""
-    return max(12, min(largest, int(text_chars * 2 // 3).bit_length()))
-
-
-def remove_repeated_passages(docs: DataFrame, window: int = 13, largest_bits: int = 28, id_col: str = "doc_id",
-                             text_col: str = "text", keep: list[str | Column] | None = None) -> DataFrame:
+            for number, row in enumerate(batch.select(["texts", "ids", "answers"]).to_pylist()):
+                texts, carried = _texts(row), batch.column("kept")[number].values
+                own = Portion(texts, _ids(row), window)
+                elsewhere, marks = np.zeros(len(own.keys), bool), _marks(row["answers"])
+                for part, here in _parts_of(_counters(own.keys, 0, bits)):
+                    if part in marks:
+                        elsewhere[here] = marks[part][:here.stop - here.start]
+                gone = elsewhere[own.which] | (own.owners > own.owners[own.first][own.which])
+                start = 0
+                for block, words, a, b in zip(texts, own.blocks, own.edges[:-1], own.edges[1:]):
+                    removed, kept = words.without(gone[a:b])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row["ids"][start:start + len(block)], pa.int64()),
+                         pa.array([text.decode() for text in block], pa.string()), pa.array(np.diff(words.first)),
+                         pa.array(removed), pa.array(kept, pa.string()), carried.slice(start, len(block))],
+                        ["doc_id", "text", "n_words", "n_removed", "kept_text", "kept"])
+                    start += len(block)
+
+    return remove
+
+
+def sketch_bits(text_size: int) -> int:
+    """log2 of the counters in a row of the sketch: twelve or more for every word of six bytes."""
+    return max(SLICE_BITS, int(text_size * 2).bit_length())
+
+
+def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
+                             keep: list[str | Column] | None = None) -> DataFrame:
     """Remove each word covered by a window that also starts in a document with a smaller id.
 
-    Returns ``doc_id``, the whole ``text``, ``n_words``, ``n_removed``, ``kept_text`` and the struct ``kept``, which
-    carries the columns in ``keep`` (by default the id). ``kept_text`` has the kept words joined
-    by one space. A null text counts as empty. A null
-    id counts as larger than any other; rows with the same id remove nothing from each other.
-    ``largest_bits`` bounds the sketch to two rows of that many counters (as a power of two),
-    one bit each, in every task.
+    Returns ``doc_id``, the whole ``text``, ``n_words``, ``n_removed``, ``kept_text`` and the
+    struct ``kept``, which carries the columns in ``keep`` (by default the id). ``kept_text`` has
+    the kept words joined by one space. A null text counts as empty. A null id counts as larger
+    than any other; rows with the same id, or without one, remove nothing from each other. An
+    empty table gives no rows.
     """
-    spark = docs.sparkSession
-    texts = identified(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    bits = sketch_bits(docs.agg(F.sum(F.length(F.col(text_col).cast("string")))).first()[0] or 0, largest_bits)
-    sketch = spark.sparkContext.broadcast(repeated_counters(texts, window, bits))
-
-    def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, limit=PORTION):
-            own = Windows(text_bytes(batch), window)
-            which = sketch.value.maybe_repeated(own.hashes)
-            ids = np.repeat(batch.column("doc_id").to_numpy(), np.diff(own.first))[own.at[which]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own.hashes[which].view(np.int64)), pa.array(own.digests(which)), pa.array(ids)],
-                ["hash", "check", "doc_id"])
-
-    firsts = (texts.mapInArrow(candidates, "hash long, check int, doc_id long")
-                   .groupBy("hash", "check").agg(F.min("doc_id").alias("first_id"))
-                   .groupBy("first_id").agg(F.collect_list("hash").alias("first_here")))
-
-    def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, limit=PORTION):
-            texts_here = unpressed(batch)
-            own = Windows(texts_here, window)
-            which = sketch.value.maybe_repeated(own.hashes)
-            edges = np.zeros(len(own.ends) + 1, np.int64)
-            # ``which`` is in the order of the texts, so each has a range of it.
-            ranges = np.searchsorted(own.at[which], own.first)
-            for i, (a, b) in enumerate(zip(ranges[:-1].tolist(), ranges[1:].tolist())):
-                if a < b:
-                    here = batch.column("first_here")[i]
-                    known = here.values.to_numpy() if here.is_valid else np.zeros(0, np.int64)
-                    gone = which[a:b][~np.isin(own.hashes[which[a:b]].view(np.int64), known)]
-                    edges[own.at[gone]] += 1
-                    edges[own.at[gone] + window] -= 1
-            covered = np.cumsum(edges[:-1]) > 0
-            removed = np.diff(np.append(0, np.cumsum(covered))[own.first])
-            kept = []
-            for a, b, n in zip(own.first[:-1].tolist(), own.first[1:].tolist(), removed.tolist()):
-                words = own.text[own.starts[a]:own.ends[b - 1]] if a < b else b""
-                if n:
-                    split = words.split(b" ")
-                    words = b" ".join([split[w] for w in np.flatnonzero(~covered[a:b]).tolist()])
-                kept.append(words.decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([text.decode() for text in texts_here], pa.string()), pa.array(np.diff(own.first)), pa.array(removed), pa.array(kept, pa.string()),
-                 batch.column("kept")], ["doc_id", "text", "n_words", "n_removed", "kept_text", "kept"])
-
-    carried = F.struct(*(keep or [id_col]))
-    whole = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit((1 << 63) - 1)).alias("first_id"),
-                        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                        carried.alias("kept"))
-    joined = pressed(whole).join(firsts, "first_id", "left").drop("first_id")
-    kept_type = whole.schema["kept"].dataType.simpleString()
-    return joined.mapInArrow(remove, f"doc_id long, text string, n_words long, n_removed long, kept_text string, kept {kept_type}")
+    use_small_batches(docs.sparkSession)
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
+                       F.struct(*(keep or [id_col])).alias("kept"))
+    kept_type = rows.schema["kept"].dataType
+    portion_type = T.StructType([
+        T.StructField("portion", T.StringType()), T.StructField("bytes", T.LongType()),
+        T.StructField("ids", T.ArrayType(T.LongType())), T.StructField("kept", T.ArrayType(kept_type)),
+        T.StructField("texts", T.ArrayType(T.BinaryType()))])
+    kept = stored(rows.mapInArrow(_gather, portion_type), "passage-texts")
+    bits = sketch_bits(kept.agg(F.sum("bytes")).first()[0] or 0)
+
+    def answered(answers: DataFrame, fields: list[str], columns: list[str]) -> DataFrame:
+        """The portions with what partitions answered them; only the short answers are held in memory."""
+        own = answers.groupBy("portion").agg(F.collect_list(F.struct(*fields)).alias("answers"))
+        return kept.join(own.hint("shuffle_hash"), "portion", "left").select(*columns, "answers")
+
+    touched = kept.select("portion", "texts").mapInArrow(
+        _sketch(window, bits), "row long, part long, portion string, seen binary")
+    counted = touched.groupBy("row", "part").applyInArrow(_merge, "portion string, row long, part long, marks binary")
+    sent = answered(counted, ["row", "part", "marks"], ["portion", "ids", "texts"]).mapInArrow(
+        _candidates(window, bits), "part long, portion string, sent binary, keys binary, checks binary, ids binary")
+    settled = sent.groupBy("part").applyInArrow(_settle, "portion string, part long, marks binary")
+    result = T.StructType([
+        T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
+        T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
+        T.StructField("kept_text", T.StringType()), T.StructField("kept", kept_type)])
+    return answered(stored(settled, "passage-marks"), ["part", "marks"], ["ids", "texts", "kept"]).mapInArrow(
+        _remove(window, bits), result)

@@ -125,21 +125,40 @@ def test_links_of_crowded_and_other_keys(spark, crowd):
     assert got == {(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2}
 
 
-def test_repeated_passages(docs, rows, none):
+def without_repeated_passages(rows: list[tuple]) -> list[tuple]:
+    """Brute force: each row's id, number of words, number of removed words and kept words."""
+    order = lambda i: float("inf") if i is None else i
+    split = [(i, (t or "").encode().split()) for i, t, *_ in rows]
     first: dict = {}
-    split = {i: (t or "").encode().split() for i, t, *_ in rows}
-    for i in sorted(split):
-        for k in range(len(split[i]) - 12):
-            first.setdefault(tuple(split[i][k:k + 13]), i)
-    want = {}
-    for i, words in split.items():
-        gone = {k + d for k in range(len(words) - 12) if first[tuple(words[k:k + 13])] < i for d in range(13)}
-        want[i] = (len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode())
+    for i, words in sorted(split, key=lambda row: order(row[0])):
+        for k in range(len(words) - 12):
+            first.setdefault(tuple(words[k:k + 13]), order(i))
+    want = []
+    for i, words in split:
+        gone = {k + d for k in range(len(words) - 12) if first[tuple(words[k:k + 13])] < order(i) for d in range(13)}
+        want.append((i, len(words), len(gone), b" ".join(w for k, w in enumerate(words) if k not in gone).decode()))
+    return sorted(want, key=str)
+
+
+def test_repeated_passages(docs, rows, none):
     cut = passages.remove_repeated_passages(docs, keep=["kept"])
-    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in cut.collect()} == want
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in cut.collect()), key=str) == without_repeated_passages(rows)
     assert passages.remove_repeated_passages(none).count() == 0
 
 
+def test_repeated_passages_over_many_small_partitions(spark, rows, monkeypatch):
+    monkeypatch.setattr(passages, "SLICE_BITS", 14)
+    monkeypatch.setattr(passages, "PORTION_TEXT", 20_000)
+    monkeypatch.setattr(passages, "BLOCK_TEXT", 3_000)
+    # Rows without an id, and rows that share one, also with equal texts.
+    odd = rows + [(None, t, 1, "y") for _, t, *_ in rows[40:60]] + rows[45:70] + [(61, t, 1, "z") for _, t, *_ in rows[:9]]
+    docs = spark.createDataFrame(odd, SCHEMA).repartition(3)
+    cut = passages.remove_repeated_passages(docs, keep=["kept", "text"]).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in cut), key=str) == without_repeated_passages(odd)
+    assert sorted((str(r.doc_id), r.text, r.kept.kept) for r in cut) == sorted((str(i), t or "", k) for i, t, _, k in odd)
+    assert all((r.kept.text or "") == r.text for r in cut)
+
+
 def test_language(spark, none):
     rng = random.Random(2)
     parts = {"aa": ["ka", "lo", "mi", "ta"], "bb": ["kä", "lör", "mun", "st"]}  # two invented languages
