@@ -156,6 +156,12 @@ def _unpress(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting: ``np.unique`` hashes them, which is slow for millions."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def _steps(values: np.ndarray) -> np.ndarray:
     """From each of the ordered ``values`` to the next; their running sum gives them back."""
     return np.diff(values, prepend=values.dtype.type(0))
@@ -224,9 +230,9 @@ def _sketch(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            keys = np.unique(np.concatenate([Windows(texts, window).hashes for texts in _texts(row)]))
+            keys = _distinct(np.concatenate([Windows(texts, window).hashes for texts in _texts(row)]))
             for number in range(len(ROWS)):
-                counters = np.unique(_counters(keys, number, bits))
+                counters = _distinct(_counters(keys, number, bits))
                 sent = [(part, _press(_steps(counters[own].astype(np.uint32) & np.uint32((1 << SLICE_BITS) - 1))))
                         for part, own in _parts_of(counters)]
                 if sent:
