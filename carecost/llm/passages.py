@@ -246,9 +246,9 @@ def _sketch(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iter
 def _merge(sent: pa.Table) -> pa.Table:
     """Merge the partial sketches of one partition; mark the counters that several portions touch."""
     own = [np.cumsum(_unpress(seen.as_py(), np.uint32), dtype=np.uint32) for seen in sent["seen"]]
-    counters, touched = np.unique(np.concatenate(own), return_counts=True)
-    shared_counters = counters[touched > 1]
-    marks = [np.packbits(np.isin(seen, shared_counters)).tobytes() for seen in own]
+    _, which, touched = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+    several = np.split(touched[which] > 1, np.cumsum(list(map(len, own)))[:-1])
+    marks = [np.packbits(here).tobytes() for here in several]
     return pa.table({"portion": sent["portion"], "row": sent["row"], "part": sent["part"], "marks": marks})
 
 
