@@ -256,7 +256,8 @@ def _candidates(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]],
     """Send the windows that other portions may have, with the smallest id here, to be grouped."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+        needed = ["portion", "ids", "texts", "answers"]
+        for row in chain.from_iterable(batch.select(needed).to_pylist() for batch in batches):
             own = Portion(_texts(row), _ids(row), window)
             found = np.ones(len(own.keys), bool)
             for number in range(len(ROWS)):
@@ -349,20 +350,22 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     kept = stored(rows.mapInArrow(_gather, portion_type), "passage-texts")
     bits = sketch_bits(kept.agg(F.sum("bytes")).first()[0] or 0)
 
-    def answered(answers: DataFrame, fields: list[str], columns: list[str]) -> DataFrame:
-        """The portions with what partitions answered them; only the short answers are held in memory."""
+    def answered(answers: DataFrame, fields: list[str]) -> DataFrame:
+        """The portions with what partitions answered them; only the short answers are held in memory.
+
+        Every use takes the same columns of the portions, so that Spark moves the texts only once.
+        """
         own = answers.groupBy("portion").agg(F.collect_list(F.struct(*fields)).alias("answers"))
-        return kept.join(own.hint("shuffle_hash"), "portion", "left").select(*columns, "answers")
+        return kept.drop("bytes").join(own.hint("shuffle_hash"), "portion", "left")
 
     touched = kept.select("portion", "texts").mapInArrow(
         _sketch(window, bits), "row long, part long, portion string, seen binary")
     counted = touched.groupBy("row", "part").applyInArrow(_merge, "portion string, row long, part long, marks binary")
-    sent = answered(counted, ["row", "part", "marks"], ["portion", "ids", "texts"]).mapInArrow(
+    sent = answered(counted, ["row", "part", "marks"]).mapInArrow(
         _candidates(window, bits), "part long, portion string, sent binary, keys binary, checks binary, ids binary")
     settled = sent.groupBy("part").applyInArrow(_settle, "portion string, part long, marks binary")
     result = T.StructType([
         T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType()),
         T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
         T.StructField("kept_text", T.StringType()), T.StructField("kept", kept_type)])
-    return answered(stored(settled, "passage-marks"), ["part", "marks"], ["ids", "texts", "kept"]).mapInArrow(
-        _remove(window, bits), result)
+    return answered(settled, ["part", "marks"]).mapInArrow(_remove(window, bits), result)
