@@ -22,14 +22,20 @@ LETTERS = 64 << 20
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
+def give_back() -> None:
+    """Return free memory to the system: Python workers live long and share a machine."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only the GNU library has it
+        trim(0)
+
+
 def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
              limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes at most in each part.
 
     A single longer value makes a part of its own. Empty batches are left out. Memory that is
-    free after a batch goes back to the system: Python workers live long and share a machine.
+    free after a batch goes back to the system.
     """
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,9 +44,7 @@ def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
         starts = np.flatnonzero(np.diff(part, prepend=part[0] - 1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
-        pa.default_memory_pool().release_unused()
-        if trim:
-            trim(0)
+        give_back()
 
 
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carecost.llm import batches as shared
-from carecost.llm.batches import portions, stored, text_bytes, use_small_batches
+from carecost.llm.batches import give_back, portions, stored, text_bytes, use_small_batches
 
 # Python workers may not have this package on their path, so functions are sent by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,7 +46,7 @@ SPREAD = 0xD6E8FEB86659FD93
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (1, 0xA0761D6478BD642F)
 SLICE_BITS = 25  # log2 of the counters that a partition has of one row
-PORTION_TEXT = 8 << 20
+PORTION_TEXT = 6 << 20
 BLOCK_TEXT = 800_000  # bytes of text hashed at a time
 BREAK = b"\xff"  # no UTF-8 text has this byte
 NO_ID = (1 << 63) - 1
@@ -225,22 +225,35 @@ def _ids(row: dict) -> np.ndarray:
     return np.array([NO_ID if i is None else i for i in row["ids"]], np.int64)
 
 
+def _one_by_one(work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]
+                ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Apply ``work`` to each portion; its memory is free again before the next one is read."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(batch.num_rows):
+                yield from work(batch.slice(number, 1))
+                give_back()
+
+    return run
+
+
 def _sketch(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Send the counters that each portion touches to their partitions."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
-            keys = _distinct(np.concatenate([Windows(texts, window).hashes for texts in _texts(row)]))
-            for number in range(len(ROWS)):
-                counters = _distinct(_counters(keys, number, bits))
-                sent = [(part, _press(_steps(counters[own].astype(np.uint32) & np.uint32((1 << SLICE_BITS) - 1))))
-                        for part, own in _parts_of(counters)]
-                if sent:
-                    parts, seen = zip(*sent)
-                    yield _batch({"row": [number] * len(sent), "part": parts, "portion": [row["portion"]] * len(sent),
-                                  "seen": seen})
+    def send(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        row = portion.to_pylist()[0]
+        keys = _distinct(np.concatenate([Windows(texts, window).hashes for texts in _texts(row)]))
+        for number in range(len(ROWS)):
+            counters = _distinct(_counters(keys, number, bits))
+            sent = [(part, _press(_steps(counters[own].astype(np.uint32) & np.uint32((1 << SLICE_BITS) - 1))))
+                    for part, own in _parts_of(counters)]
+            if sent:
+                parts, seen = zip(*sent)
+                yield _batch({"row": [number] * len(sent), "part": parts, "portion": [row["portion"]] * len(sent),
+                              "seen": seen})
 
-    return send
+    return _one_by_one(send)
 
 
 def _merge(sent: pa.Table) -> pa.Table:
@@ -255,26 +268,25 @@ def _merge(sent: pa.Table) -> pa.Table:
 def _candidates(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Send the windows that other portions may have, with the smallest id here, to be grouped."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = ["portion", "ids", "texts", "answers"]
-        for row in chain.from_iterable(batch.select(needed).to_pylist() for batch in batches):
-            own = Portion(_texts(row), _ids(row), window)
-            found = np.ones(len(own.keys), bool)
-            for number in range(len(ROWS)):
-                marks = _marks([answer for answer in row["answers"] or [] if answer["row"] == number])
-                counters, which = np.unique(_counters(own.keys, number, bits), return_inverse=True)
-                for part, here in _parts_of(counters):
-                    marks[part] = marks[part][:here.stop - here.start]
-                if len(counters):
-                    found &= np.concatenate([marks[part] for part in sorted(marks)])[which] == 1
-            for part, here in _parts_of(_counters(own.keys, 0, bits)):
-                sent = here.start + np.flatnonzero(found[here])
-                if len(sent):
-                    yield _batch({"part": [part], "portion": [row["portion"]], "sent": [np.packbits(found[here]).tobytes()],
-                                  "keys": [_press(_steps(own.keys[sent]))], "checks": [_press(own.digests(sent))],
-                                  "ids": [_press(own.owners[own.first[sent]])]})
-
-    return send
+    def send(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        row = portion.select(["portion", "ids", "texts", "answers"]).to_pylist()[0]
+        own = Portion(_texts(row), _ids(row), window)
+        found = np.ones(len(own.keys), bool)
+        for number in range(len(ROWS)):
+            marks = _marks([answer for answer in row["answers"] or [] if answer["row"] == number])
+            counters, which = np.unique(_counters(own.keys, number, bits), return_inverse=True)
+            for part, here in _parts_of(counters):
+                marks[part] = marks[part][:here.stop - here.start]
+            if len(counters):
+                found &= np.concatenate([marks[part] for part in sorted(marks)])[which] == 1
+        for part, here in _parts_of(_counters(own.keys, 0, bits)):
+            sent = here.start + np.flatnonzero(found[here])
+            if len(sent):
+                yield _batch({"part": [part], "portion": [row["portion"]], "sent": [np.packbits(found[here]).tobytes()],
+                              "keys": [_press(_steps(own.keys[sent]))], "checks": [_press(own.digests(sent))],
+                              "ids": [_press(own.owners[own.first[sent]])]})
+
+    return _one_by_one(send)
 
 
 def _settle(sent: pa.Table) -> pa.Table:
@@ -301,27 +313,26 @@ def _settle(sent: pa.Table) -> pa.Table:
 def _remove(window: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Remove the windows that an earlier document has, in this portion or elsewhere."""
 
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number, row in enumerate(batch.select(["texts", "ids", "answers"]).to_pylist()):
-                texts, carried = _texts(row), batch.column("kept")[number].values
-                own = Portion(texts, _ids(row), window)
-                elsewhere, marks = np.zeros(len(own.keys), bool), _marks(row["answers"])
-                for part, here in _parts_of(_counters(own.keys, 0, bits)):
-                    if part in marks:
-                        elsewhere[here] = marks[part][:here.stop - here.start]
-                gone = elsewhere[own.which] | (own.owners > own.owners[own.first][own.which])
-                start = 0
-                for block, words, a, b in zip(texts, own.blocks, own.edges[:-1], own.edges[1:]):
-                    removed, kept = words.without(gone[a:b])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(row["ids"][start:start + len(block)], pa.int64()),
-                         pa.array([text.decode() for text in block], pa.string()), pa.array(np.diff(words.first)),
-                         pa.array(removed), pa.array(kept, pa.string()), carried.slice(start, len(block))],
-                        ["doc_id", "text", "n_words", "n_removed", "kept_text", "kept"])
-                    start += len(block)
-
-    return remove
+    def remove(portion: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        row, carried = portion.select(["texts", "ids", "answers"]).to_pylist()[0], portion.column("kept").flatten()
+        texts = _texts(row)
+        own = Portion(texts, _ids(row), window)
+        elsewhere, marks = np.zeros(len(own.keys), bool), _marks(row["answers"])
+        for part, here in _parts_of(_counters(own.keys, 0, bits)):
+            if part in marks:
+                elsewhere[here] = marks[part][:here.stop - here.start]
+        gone = elsewhere[own.which] | (own.owners > own.owners[own.first][own.which])
+        start = 0
+        for block, words, a, b in zip(texts, own.blocks, own.edges[:-1], own.edges[1:]):
+            removed, kept = words.without(gone[a:b])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["ids"][start:start + len(block)], pa.int64()),
+                 pa.array([text.decode() for text in block], pa.string()), pa.array(np.diff(words.first)),
+                 pa.array(removed), pa.array(kept, pa.string()), carried.slice(start, len(block))],
+                ["doc_id", "text", "n_words", "n_removed", "kept_text", "kept"])
+            start += len(block)
+
+    return _one_by_one(remove)
 
 
 def sketch_bits(text_size: int) -> int:
