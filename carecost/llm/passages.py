@@ -46,7 +46,7 @@ SPREAD = 0xD6E8FEB86659FD93
 # Multipliers that spread a window's hash over the counters, one for each row of the sketch.
 ROWS = (1, 0xA0761D6478BD642F)
 SLICE_BITS = 25  # log2 of the counters that a partition has of one row
-PORTION_TEXT = 6 << 20
+PORTION_TEXT = 4 << 20
 BLOCK_TEXT = 800_000  # bytes of text hashed at a time
 BREAK = b"\xff"  # no UTF-8 text has this byte
 NO_ID = (1 << 63) - 1
