@@ -9,6 +9,9 @@ from carecost.operators.geo import zips_within
 from carecost.operators.lookup import distinct_requests
 from carecost.schema import ALLOWED, CODE, NPI, PATIENT, SERVICES, SRC_LINE, STREET, ZIP
 
+# Tasks that count pairs of codes. The code system bounds the pairs: some 50 million for 10,000 codes.
+PAIR_TASKS = 200
+
 
 def patient_spending(rows: DataFrame) -> DataFrame:
     """Estimated patient spending per procedure, ranked, with its share of all spending.
@@ -35,17 +38,21 @@ def related_procedures(rows: DataFrame, k: int = 10, min_shared: int = 3) -> Dat
 
     ``similarity`` is the share of providers offering both among those offering either. Codes
     with fewer than ``min_shared`` providers can't qualify and are dropped before codes meet.
-    What a provider adds is bounded by the codes it offers, not by its rows, and pairs are
-    counted inside the map tasks.
+    What a provider adds is bounded by the codes it offers, not by its rows. Each of its codes
+    goes, with those that come after it, to the task that counts all pairs of that first code.
+    So a task holds the pairs of its own codes only, however many providers there are.
     """
     offers = rows.select(NPI, CODE).distinct()
     sizes = offers.groupBy(CODE).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_shared)
-    offers = offers.join(sizes, CODE)
-    one = offers.select(NPI, F.col(CODE).alias("_a"), F.col("_size").alias("_size_a"))
-    other = offers.select(NPI, F.col(CODE).alias("_b"), F.col("_size").alias("_size_b"))
-    shared = (one.join(other, NPI).where(F.col("_a") < F.col("_b"))
-                 .groupBy("_a", "_b", "_size_a", "_size_b").agg(F.count(F.lit(1)).alias("n_shared"))
+    codes = (offers.join(sizes, CODE, "left_semi").where(F.col(NPI).isNotNull())
+                   .groupBy(NPI).agg(F.sort_array(F.collect_list(CODE)).alias("_codes")))
+    after = F.slice("_codes", F.col("_at") + 2, F.size("_codes"))
+    firsts = codes.select("_codes", F.posexplode("_codes").alias("_at", "_a")).select("_a", after.alias("_after"))
+    shared = (firsts.where(F.size("_after") > 0).repartition(PAIR_TASKS, "_a").select("_a", F.explode("_after").alias("_b"))
+                 .groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("n_shared"))
                  .where(F.col("n_shared") >= min_shared)
+                 .join(sizes.select(F.col(CODE).alias("_a"), F.col("_size").alias("_size_a")), "_a")
+                 .join(sizes.select(F.col(CODE).alias("_b"), F.col("_size").alias("_size_b")), "_b")
                  .withColumn("similarity", F.col("n_shared") / (F.col("_size_a") + F.col("_size_b") - F.col("n_shared"))))
     directions = F.array(F.struct(F.col("_a").alias(CODE), F.col("_b").alias("related_code")),
                          F.struct(F.col("_b").alias(CODE), F.col("_a").alias("related_code")))

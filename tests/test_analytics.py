@@ -11,9 +11,10 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from carecost.operators import sites
+from carecost.operators import guide, sites
 from carecost.plans import queries as q
 from carecost.plans import reference_sql as sql
+from carecost.schema import CODE, NPI
 from tests.oracle import duckdb_rows
 
 
@@ -153,3 +154,13 @@ def test_estimates_cover_every_unpriced_request(spark, small_dir):
     for r in rows:
         assert r.method in {"nearby", "national", "similar_codes", "none"}
         assert (r.Avg_Sbmtd_Chrg is None) == (r.method == "none")
+
+
+def test_each_task_counts_the_pairs_of_its_own_codes(spark):
+    """Pairs go to the task of their first code before they are counted, so no task holds all of them."""
+    offers = [(npi, code) for npi in range(4) for code in ("A1", "B2", "C3")] + [(None, "A1"), (0, "A1"), (9, "D4")]
+    found = guide.related_procedures(spark.createDataFrame(offers, f"{NPI} long, {CODE} string"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [_a" in plan
+    assert [tuple(r) for r in found.where(F.col(CODE) == "A1").orderBy("rank").collect()] == [
+        ("A1", 1, "B2", 4, 0.8), ("A1", 2, "C3", 4, 0.8)]
