@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from carecost.schema import ALLOWED, CHARGE, CODE, PAYMENT, SRC_LINE, STATE
 from carecost.session import checkpoint_dir
 
+# Training rows that one task holds at most, at some 220 bytes each while the trees grow.
+TASK_ROWS = 250_000
+
 
 def _code_stats(train: DataFrame) -> DataFrame:
     return train.groupBy(CODE).agg(
@@ -40,6 +43,12 @@ def _with_code_stats(df: DataFrame, stats: DataFrame, overall: tuple[float, floa
     )
 
 
+def _spread(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with its ``rows`` dealt over as many tasks as they need; a small one stays as it is."""
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks) if tasks > df.sparkSession.sparkContext.defaultParallelism else df
+
+
 def _mean_errors(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Mean absolute error of each predictor column, in one pass."""
     return df.agg(*[F.avg(F.abs(F.col(c) - F.col("label"))).alias(c) for c in columns]).first().asDict()
@@ -69,11 +78,12 @@ def predict_patient_cost(rows: DataFrame, holdout_mod: int = 10, seed: int = 11,
     def fit_and_score(fit: DataFrame, target: DataFrame) -> DataFrame:
         stats = _code_stats(fit)
         row = fit.agg(F.avg("label"), F.percentile_approx("label", 0.5, 10_000),
-                      F.percentile_approx("log_charge", 0.5, 10_000)).first()
+                      F.percentile_approx("log_charge", 0.5, 10_000), F.count(F.lit(1))).first()
         overall = (float(row[0] or 0.0), float(row[1] or 0.0), float(row[2] or 0.0))
         fit_x = _with_code_stats(fit, stats, overall)
         fit_x = fit_x.where(F.col("code_median") != 0).withColumn(
             "rel_label", F.col("label") / F.col("code_median"))
+        fit_x = _spread(fit_x.select("rel_charge", STATE, "rel_label"), row[3])
         indexer = StringIndexer(inputCol=STATE, outputCol="state_ix", handleInvalid="keep")
         assembler = VectorAssembler(inputCols=["rel_charge", "state_ix"], outputCol="features")
         gbt = GBTRegressor(featuresCol="features", labelCol="rel_label", predictionCol="rel_pred",

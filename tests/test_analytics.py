@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from carecost.operators import guide, sites
+from carecost.operators import guide, model, sites
 from carecost.plans import queries as q
 from carecost.plans import reference_sql as sql
 from carecost.schema import CODE, NPI
@@ -164,3 +164,11 @@ def test_each_task_counts_the_pairs_of_its_own_codes(spark):
     assert "RepartitionByExpression [_a" in plan
     assert [tuple(r) for r in found.where(F.col(CODE) == "A1").orderBy("rank").collect()] == [
         ("A1", 1, "B2", 4, 0.8), ("A1", 2, "C3", 4, 0.8)]
+
+
+def test_cost_model_deals_many_rows_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model, "TASK_ROWS", 100)
+    rows = spark.range(0, 5000, 1, 2)
+    sizes = model._spread(rows, 5000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 5000 and max(r["count"] for r in sizes) <= 150
+    assert model._spread(rows, 150).rdd.getNumPartitions() == 2
