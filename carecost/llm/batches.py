@@ -74,9 +74,8 @@ class WordIds:
         """The ids of all ``words`` in a row, and how many each word has."""
         raise NotImplementedError
 
-    def look_up(self, split: list[list]) -> list[np.ndarray]:
-        """One array of ids for each list of words."""
-        words = list(chain.from_iterable(split))
+    def find(self, words: list) -> np.ndarray:
+        """The place of each word among the known ones; new words are learned first."""
         if len(self.known) > self.capacity or self.letters > LETTERS:
             self.forget()
         if new := list(set(words).difference(self.known)):
@@ -88,14 +87,22 @@ class WordIds:
             self.ids[used:used + len(flat)] = flat
             self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
             self.ends = np.concatenate([self.ends, used + np.cumsum(sizes)])
-        at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def gather(self, at: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """One array of ids for each text: the first has the first ``counts[0]`` places of ``at``, and so on."""
         starts = self.ends[at]
         sizes = self.ends[at + 1] - starts
         ends = np.cumsum(sizes)
         flat = self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
-        bounds = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
+    def look_up(self, split: list[list]) -> list[np.ndarray]:
+        """One array of ids for each list of words."""
+        at = self.find(list(chain.from_iterable(split)))
+        return self.gather(at, np.fromiter(map(len, split), np.int64, len(split)))
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Give a session that has Spark's default of 64 MB in an Arrow batch 4 MB instead.

@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carecost.llm.batches import LOWER, WordIds, identified, portions, text_bytes
+from carecost.llm.batches import WordIds, identified, portions
 
 SPANS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = f"{SPANS}, sequence_id long, offset long"
@@ -32,7 +33,9 @@ class WordEncoder(WordIds):
     For tokenizers whose pre-tokenizer never joins characters across white space and drops it,
     a text's ids are those of its words in order. Words are cut at ASCII white space only, so
     any rarer space stays inside its word and is left to the tokenizer. The tokenizer ignores
-    case, so A-Z are made small first, but for texts that may hold a special token.
+    case and cuts between a letter or digit and a mark behind it. So A-Z are made small first and
+    words are cut there too, which leaves far fewer distinct ones, but for texts that may hold a
+    special token.
     """
 
     def __init__(self, path: str):
@@ -49,9 +52,17 @@ class WordEncoder(WordIds):
             sizes.append(len(ids))
         return flat, sizes
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """One array of ids for each text."""
-        return self.look_up([(text if b"<|" in text else text.translate(LOWER)).split() for text in texts])
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """One array of ids for each text; null is empty.
+
+        Arrow splits the texts and numbers their distinct words, so Python looks up each of those once.
+        """
+        texts = pc.fill_null(texts, "")
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([!-/:-@\[-`{-~])", r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, parted))
+        words = split.flatten().dictionary_encode()
+        at = self.find(words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        return self.gather(at[words.indices.to_numpy()], split.value_lengths().to_numpy())
 
 
 @functools.cache
@@ -68,8 +79,8 @@ def token_spans(docs: DataFrame, tokenizer_path: str, length: int = 4096, end_id
         encoder = word_encoder(tokenizer_path)
         for batch in portions(batches, limit=2 << 20):
             rows: list[tuple] = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(text_bytes(batch))):
-                ids = np.append(ids, end_id).astype("<u4")
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                 rows += [(doc_id, at, len(piece), zlib.crc32(piece.tobytes()), len(ids))
                          for at in range(0, len(ids), length) for piece in [ids[at:at + length]]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],

@@ -8,11 +8,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from carecost.llm import negatives, quality
 from carecost.llm.batches import held_out
+from carecost.llm.packing import word_encoder
 from carecost.sources.tables import read_table
 
 VECTORS = "vec_id long, embedding array<float>, label int, row string, codes int"
@@ -122,3 +124,13 @@ def test_quality_of_held_out_documents(spark, mid_dir):
     known = judged.join(labels.where(held_out("doc_id")), "doc_id").collect()
     right = [(r.score >= 0.5) == bool(r.quality) for r in known]
     assert len(right) > 50 and sum(right) / len(right) > 0.9
+
+
+def test_words_are_encoded_once_whatever_mark_follows():
+    encoder = word_encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    encoder.forget()
+    texts = ["Harbour harbour, harbour. (harbour!) harbour's harbour?!", None, "", "don't<|endoftext|> é, 3.5\x1fx\n"]
+    found = encoder.encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [
+        encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [word for word in encoder.known if b"harbour" in word and word[:1].isalpha()] == [b"harbour"]
