@@ -9,7 +9,8 @@ output at shared steps, as many in each doubling of the length, so texts of any
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ CHANCE = 0.1
 COINS = 4096
 # Digits that two fingerprints must share to be compared, at least.
 BAND = 8
+# Further digits that go with each key, and how many of them two fingerprints must share as well.
+CHECK, ENOUGH = 15, 10
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -196,36 +199,53 @@ def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.
 
 
 def bands(rows: np.ndarray, least: float, width: int = BAND) -> np.ndarray:
+    """The keys of ``checked_bands``."""
+    return checked_bands(rows, least, width)[0]
+
+
+def checked_bands(rows: np.ndarray, least: float, width: int = BAND) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each fingerprint (rows); two that are alike by ``least`` or more share one.
 
     A key is ``width`` digits, drawn from all blocks by the steps they stand for. The draws depend
     on the length up to which both walks must go, so a text has keys for its own level of length
-    and for the next lower one. There are so many that one such pair in 100 is missed at most,
-    also if all differences lie in the shorter part and the likeness is just ``least``. ``least`` has to be over 0.6.
+    and for the next lower one. Each key comes with ``CHECK`` more digits, drawn in the same way.
+    Like fingerprints share most of them, those that have the key in common by chance do not (see
+    ``agree``). There are so many keys that one such pair in 100 is missed at most, also if all
+    differences lie in the shorter part and the likeness is just ``least``. ``least`` has to be over 0.6.
     """
     share = CHANCE + (1 - CHANCE) * least
-    count = int(np.ceil(np.log(0.01) / np.log(1 - (2 - 1 / share) ** width)))
+    same = 2 - 1 / share
+    passed = sum(comb(CHECK, n) * same ** n * (1 - same) ** (CHECK - n) for n in range(ENOUGH, CHECK + 1))
+    count = int(np.ceil(np.log(0.01) / np.log(1 - same ** width * passed)))
     blocks = rows.shape[1] // SAMPLES
     weight = np.repeat([1 << max(0, block - 1) for block in range(blocks)], SAMPLES)
     order = np.argsort(np.concatenate([sampled_steps(block) for block in range(blocks)]), kind="stable")
     reach = np.cumsum(weight[order])
     level = np.floor(np.log(np.maximum(1, (rows > 0) @ weight)) / -np.log(share)).astype(np.int64)
-    keys = np.zeros((len(rows), 2, count), np.int64)
+    keys, checks = np.zeros((len(rows), 2, count), np.int64), np.zeros((len(rows), 2, count), np.int64)
     for at in np.unique([level, level - 1]).tolist():
         end = max(1, int(np.searchsorted(reach, share ** -at, "right")))
-        chance = _mixed(np.arange(count * width, dtype=np.uint64) + np.uint64((at + 2) << 16)) / 2.0 ** 64
+        chance = _mixed(np.arange(count * (width + CHECK), dtype=np.uint64) + np.uint64((at + 2) << 16)) / 2.0 ** 64
         drawn = order[np.minimum(end - 1, np.searchsorted(reach, chance * reach[end - 1], "right"))]
         for lower in (0, 1):
             own = np.flatnonzero(level - lower == at)
-            digits = rows[own][:, drawn].reshape(-1, count, width).astype(np.int64) @ (1 << 4 * np.arange(width))
-            keys[own, lower] = digits + (((at + 2) * count + np.arange(count)) << 4 * width)
-    return keys.reshape(len(rows), 2 * count)
+            for out, places, size in ((keys, drawn[:count * width], width), (checks, drawn[count * width:], CHECK)):
+                out[own, lower] = rows[own][:, places].reshape(-1, count, size).astype(np.int64) @ (1 << 4 * np.arange(size))
+            keys[own, lower] += ((at + 2) * count + np.arange(count)) << 4 * width
+    return keys.reshape(len(rows), 2 * count), checks.reshape(len(rows), 2 * count)
+
+
+def agree(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Whether the digits that go with a shared key (rows) let two fingerprints be alike."""
+    return (one == other).sum(1) >= ENOUGH
 
 
-def links(bucket: np.ndarray, rows: np.ndarray, least: float, most: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
+def links(bucket: np.ndarray, rows: np.ndarray, like: Callable[[np.ndarray, np.ndarray], np.ndarray],
+          most: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of like ``rows`` that connect all that any such pairs in their bucket connect.
 
-    ``bucket`` is sorted. In each bucket one row after another is compared with those that no
+    ``like`` says row by row which of two arrays are alike. ``bucket`` is sorted. No row comes first in
+    two pairs. In each bucket one row after another is compared with those that no
     link has reached yet; rows that were reached come first. So a bucket of copies costs one
     comparison for each, and only rows that are unlike are compared with each other.
     """
@@ -238,7 +258,7 @@ def links(bucket: np.ndarray, rows: np.ndarray, least: float, most: int = 20_000
         fresh[turn] = reached[turn] = False
         heads, rest = np.repeat(turn, sizes), fresh[at]
         one, other = at[rest], heads[rest]
-        near = [likeness(rows[one[i:i + most]], rows[other[i:i + most]]) >= least for i in range(0, len(one), most)]
+        near = [like(rows[one[i:i + most]], rows[other[i:i + most]]) for i in range(0, len(one), most)]
         if near:
             pairs = np.stack([one, other])[:, np.concatenate(near)]
             fresh[pairs[0]], reached[pairs[0]] = False, True
@@ -248,12 +268,33 @@ def links(bucket: np.ndarray, rows: np.ndarray, least: float, most: int = 20_000
     return tuple(np.concatenate(found, 1))
 
 
+def candidates(band: np.ndarray, check: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of nodes to compare: those that share a key and that chains of agreeing digits connect.
+
+    ``band`` is sorted. Returns a bucket's name, which is a hash of its nodes, and the node.
+    """
+    starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
+    sizes = np.diff(np.append(starts, len(band)))
+    several = np.repeat(sizes > 1, sizes)
+    band, check, node = band[several], check[several], node[several]
+    one, other = links(band, (check[:, None] >> 4 * np.arange(CHECK) & 15).astype(np.uint8), agree)
+    first = np.arange(len(band))
+    first[one] = other
+    while (further := first[first]).tolist() != first.tolist():
+        first = further
+    sizes = np.bincount(first, minlength=len(band))
+    names = np.zeros(len(band), np.uint64)
+    np.add.at(names, first, _mixed(node.astype(np.uint64) + np.uint64(1)))
+    met = sizes[first] > 1
+    return names[first][met].view(np.int64), node[met]
+
+
 def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose fingerprints are alike: ``doc_id`` and ``near_id``, for those with
     a smaller id in their group.
 
-    ``prints`` has ``doc_id`` and ``fingerprint``. Fingerprints that share a key (see ``bands``)
-    are compared by their likeness over the whole length until all like ones among them are
+    ``prints`` has ``doc_id`` and ``fingerprint``. Fingerprints that share a key, and not just by
+    chance (see ``checked_bands``), are compared by their likeness over the whole length until all like ones among them are
     linked. Keys shared by the same fingerprints count once. ``near_id`` is the smallest id reached.
     The more fingerprints there are, the longer the keys, so that few share one by chance.
     """
@@ -262,27 +303,23 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, "fingerprint", limit=1 << 20):
-            keys = bands(from_hex(batch.column("fingerprint").to_pylist()), least, width)
+            keys, checks = checked_bands(from_hex(batch.column("fingerprint").to_pylist()), least, width)
             nodes = np.repeat(batch.column("node").to_numpy(), keys.shape[1])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(nodes)], ["band", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(checks.ravel()), pa.array(nodes)], ["band", "check", "node"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A bucket for each set of nodes that share a key, named by a hash of the set."""
         for table in whole_groups(batches, "band"):
-            band, node = table["band"].to_numpy(), table["node"].to_numpy()
-            starts = np.flatnonzero(np.append(True, band[1:] != band[:-1]))
-            sizes = np.diff(np.append(starts, len(band)))
-            names = np.add.reduceat(_mixed(node.astype(np.uint64) + np.uint64(1)), starts).view(np.int64)
-            several = np.repeat(sizes > 1, sizes)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(names, sizes)[several]), pa.array(node[several])], ["bucket", "node"])
+            names, nodes = candidates(*[table[column].to_numpy() for column in ("band", "check", "node")])
+            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(nodes)], ["bucket", "node"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             node = table["node"].to_numpy()
-            one, other = links(table["bucket"].to_numpy(), from_hex([digits.hex() for digits in table["digits"].to_pylist()]), least)
+            rows = from_hex([digits.hex() for digits in table["digits"].to_pylist()])
+            one, other = links(table["bucket"].to_numpy(), rows, lambda a, b: likeness(a, b) >= least)
             yield pa.RecordBatch.from_arrays([pa.array(node[one]), pa.array(node[other])], ["node", "loc"])
 
-    banded = values.where("node IS NOT NULL").mapInArrow(keyed, "band long, node long")
+    banded = values.where("node IS NOT NULL").mapInArrow(keyed, "band long, check long, node long")
     buckets = banded.repartition("band").sortWithinPartitions("band").mapInArrow(shared, "bucket long, node long").distinct()
     members = stored(buckets, "edit-buckets").join(values.select("node", F.unhex("fingerprint").alias("digits")), "node").repartition("bucket").sortWithinPartitions("bucket", "node")
     alike = stored(members.select("bucket", "node", "digits").mapInArrow(verify, "node long, loc long").distinct(), "edit-links")

@@ -295,6 +295,23 @@ def test_like_fingerprints_share_a_key():
     assert near.sum() > 200 and np.mean(np.array(met)[near]) > 0.995
 
 
+def test_unlike_fingerprints_with_a_common_key_are_not_compared():
+    # Made-up fingerprints of uneven digits, so that many share keys by chance, and a like copy of each tenth.
+    rng = np.random.default_rng(10)
+    own = rng.choice(np.array([1, 2, 3, 4], np.uint8), (3000, 4 * edits.SAMPLES), p=[0.5, 0.3, 0.1, 0.1])
+    copies = np.where(rng.random((300, own.shape[1])) < 0.1, np.uint8(9), own[::10])
+    near = edits.likeness(own[::10], copies) >= 0.8
+    keys, checks = edits.checked_bands(np.concatenate([own, copies]), 0.8)
+    order = np.argsort(keys.ravel(), kind="stable")
+    band, node = keys.ravel()[order], np.repeat(np.arange(len(keys)), keys.shape[1])[order]
+    shared = np.isin(band, band[1:][band[1:] == band[:-1]])
+    names, nodes = edits.candidates(band, checks.ravel()[order], node)
+    buckets = [set(names[nodes == i].tolist()) for i in range(0, 3000, 10)], [set(names[nodes == i].tolist()) for i in range(3000, 3300)]
+    assert near.sum() > 200 and np.mean([bool(a & b) for a, b in zip(*buckets)], where=near) > 0.98
+    alone = lambda ids: np.sum((ids < 3000) & (ids % 10 > 0))
+    assert alone(node[shared]) > 5 * alone(nodes) > 0
+
+
 def test_subwords_equal_the_library(docs, rows, none):
     from sentencepiece import SentencePieceProcessor
 
