@@ -15,7 +15,6 @@ import functools
 import re
 from array import array
 from collections.abc import Iterator
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +57,7 @@ class Subwords(WordIds):
         self.names = [model.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.piece_ids = {self.names[i]: i for i in plain}
+        self.lengths = list(map(len, self.names))
         self.scores = [model.get_score(i) for i in range(size)]
         self.bytes = {int(self.names[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.unknown = model.unk_id()
@@ -126,35 +126,46 @@ class Subwords(WordIds):
         words.sort()
         flat, sizes = array("I"), []
         # For each end on the current path: the place there, the last piece (-1: a character
-        # without one), its length and the score up to there.
-        places, last, lengths, totals = [self.place("")], [-1], [0], [0.0]
-        previous, pairs, count = "", self.pairs, len(self.names)
+        # without one), and the score up to there, which merges don't need.
+        places, last, totals = [self.place("")], [-1], [0.0]
+        previous, pairs, count, lengths = "", self.pairs, len(self.names), self.lengths
         for word in words:
-            shared = len(commonprefix((previous, word)))
-            del places[shared + 1:], last[shared + 1:], lengths[shared + 1:], totals[shared + 1:]
-            place = places[shared]
-            for end, char in enumerate(word[shared:], shared + 1):
+            end = 0
+            for old, new in zip(previous, word):
+                if old != new:
+                    break
+                end += 1
+            del places[end + 1:], last[end + 1:], totals[end + 1:]
+            place = places[end]
+            for char in word[end:]:
+                end += 1
                 place = place[char]
-                best, length, total = -1, 1, totals[end - 1] - 100.0
+                best = -1
                 if self.merges:
                     for size, piece in place.pieces:
                         pair = last[end - size] * count + piece
                         if pair not in pairs:
                             pairs[pair] = self._stays(last[end - size], piece)
                         if pairs[pair]:
-                            best, length = piece, size
+                            best = piece
                             break
-                elif place.pieces:
-                    total, length, best = max((totals[end - size] + self.scores[piece], size, piece)
-                                              for size, piece in place.pieces)
+                else:
+                    total = totals[end - 1] - 100.0
+                    if place.pieces:
+                        total, _, best = max((totals[end - size] + self.scores[piece], size, piece)
+                                             for size, piece in place.pieces)
+                    totals.append(total)
                 places.append(place)
                 last.append(best)
-                lengths.append(length)
-                totals.append(total)
-            ids, end = [], len(word)
+            ids = []
             while end:
-                ids += [last[end]] if last[end] >= 0 else reversed(self._unseen(word[end - 1]))
-                end -= lengths[end]
+                piece = last[end]
+                if piece >= 0:
+                    ids.append(piece)
+                    end -= lengths[piece]
+                else:
+                    ids += reversed(self._unseen(word[end - 1]))
+                    end -= 1
             ids.reverse()
             flat.fromlist(ids)
             sizes.append(len(ids))
