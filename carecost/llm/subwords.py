@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -206,7 +207,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [subwords(model_path).decode(ids or []) for ids in batch.column("ids").to_pylist()]
+            sizes = pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+            ids, ends = batch.column("ids").flatten().to_numpy(zero_copy_only=False), np.cumsum(sizes)
+            texts = [subwords(model_path).decode(ids[start:end].tolist()) for start, end in zip(ends - sizes, ends)]
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(
